@@ -54,20 +54,25 @@ def dedup_export(export: DataFrame) -> DataFrame:
     ).select("row_id", *EXPORT_TEXTS, "n")
 
 
-def budget_filter(price=F.col("price"), upper: float = BUDGET_UPPER):
-    return price < F.lit(upper)
+def _col(c):
+    return F.col(c) if isinstance(c, str) else c
 
 
-def mid_filter(price=F.col("price"), lower: float = BUDGET_UPPER, upper: float = MID_UPPER):
+def budget_filter(price="price", upper: float = BUDGET_UPPER):
+    return _col(price) < F.lit(upper)
+
+
+def mid_filter(price="price", lower: float = BUDGET_UPPER, upper: float = MID_UPPER):
+    price = _col(price)
     return (price >= F.lit(lower)) & (price < F.lit(upper))
 
 
 def filter_budget(listings: DataFrame, upper: float = BUDGET_UPPER) -> DataFrame:
-    return listings.filter(budget_filter(F.col("price"), upper))
+    return listings.filter(budget_filter("price", upper))
 
 
 def filter_mid(listings: DataFrame, lower: float = BUDGET_UPPER, upper: float = MID_UPPER) -> DataFrame:
-    return listings.filter(mid_filter(F.col("price"), lower, upper))
+    return listings.filter(mid_filter("price", lower, upper))
 
 
 def complete(cols=MODEL_INPUTS):
@@ -88,7 +93,7 @@ def trainable(listings: DataFrame, segment: str = "budget") -> DataFrame:
     return listings.filter(seg & complete())
 
 
-def segment_name(price=F.col("price")):
+def segment_name(price="price"):
     return (
         F.when(budget_filter(price), F.lit("budget"))
         .when(mid_filter(price), F.lit("mid"))

@@ -399,8 +399,8 @@ WITH checks AS (
      CASE WHEN storage_spec IS NOT NULL AND NOT regexp_matches(storage_spec, {_BLANK})
                AND NOT regexp_matches(storage_spec, {_WHOLE}) THEN 'storage_invalid' END] AS a
   FROM listing_export)
-SELECT row_id, list_sort(list_filter(a, x -> x IS NOT NULL)) AS issues
-FROM checks WHERE len(list_filter(a, x -> x IS NOT NULL)) > 0"""
+SELECT row_id, list_sort(list_filter(a, lambda x: x IS NOT NULL)) AS issues
+FROM checks WHERE len(list_filter(a, lambda x: x IS NOT NULL)) > 0"""
 
 CSV_ROUNDTRIP_SQL = """
 SELECT row_id, NULLIF(mobile_name, '') AS mobile_name, NULLIF(prices, '') AS prices,

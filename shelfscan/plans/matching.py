@@ -24,9 +24,9 @@ CHECKPOINT_EVERY = 3
 NETWORK_TOKENS = r"\b(5g|4g|lte)\b"
 
 
-def model_core(title=F.col("title")):
+def model_core(title="title"):
     """Lower-cased title text before the first '(' or '|' (or ' - '), spaces collapsed."""
-    head = F.regexp_extract(F.lower(title), r"^(.*?)(?:\(|\||\s-\s|$)", 1)
+    head = F.regexp_extract(F.lower(F.col(title)), r"^(.*?)(?:\(|\||\s-\s|$)", 1)
     return F.trim(F.regexp_replace(head, r"[\s\p{Z}]+", " "))
 
 
