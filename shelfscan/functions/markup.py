@@ -65,8 +65,9 @@ def _class_test(class_attr: str):
 
 
 class _PageScanner(HTMLParser):
-    def __init__(self, selectors):
+    def __init__(self, selectors, text_fields=None):
         super().__init__(convert_charrefs=True)
+        self._text_fields = None if text_fields is None else frozenset(text_fields)
         self._by_tag: dict[str, list] = {}
         for sel in selectors:
             self._by_tag.setdefault(sel.tag.lower(), []).append((sel, _class_test(sel.class_attr)))
@@ -80,7 +81,7 @@ class _PageScanner(HTMLParser):
     # -- tree building ------------------------------------------------------
     def _pop_to(self, index: int) -> None:
         for _tag, elem in self._stack[index:]:
-            if elem >= 0:
+            if elem >= 0 and self._texts[elem] is not None:
                 self._open.remove(elem)
         del self._stack[index:]
 
@@ -105,6 +106,7 @@ class _PageScanner(HTMLParser):
         if class_value is None:
             return -1
         elem = -1
+        wants_text = False
         for sel, test in candidates:
             if test(class_value):
                 if elem < 0:
@@ -113,6 +115,9 @@ class _PageScanner(HTMLParser):
                 pos = self._counts.get(sel.selector_id, 0)
                 self._counts[sel.selector_id] = pos + 1
                 self._hits.append((sel.selector_id, sel.field, pos, elem))
+                wants_text = wants_text or self._text_fields is None or sel.field in self._text_fields
+        if elem >= 0 and not wants_text:
+            self._texts[elem] = None
         return elem
 
     def handle_starttag(self, tag, attrs):
@@ -130,7 +135,7 @@ class _PageScanner(HTMLParser):
         if tag in VOID_ELEMENTS:
             return
         self._stack.append((tag, elem))
-        if elem >= 0:
+        if elem >= 0 and self._texts[elem] is not None:
             self._open.append(elem)
 
     def handle_startendtag(self, tag, attrs):
@@ -162,14 +167,16 @@ class _PageScanner(HTMLParser):
             # A tag or comment cut off by the end of input: nothing of it is text.
             self.rawdata = ""
         self.close()
-        return [
-            Match(sid, field, pos, elem, "".join(self._texts[elem]))
-            for sid, field, pos, elem in self._hits
-        ]
+        texts = ["".join(parts) if parts is not None else None for parts in self._texts]
+        return [Match(sid, field, pos, elem, texts[elem]) for sid, field, pos, elem in self._hits]
 
 
-def find_matches(html: str | None, selectors) -> list[Match]:
-    """All matches of ``selectors`` in ``html``, in document order of start tags."""
+def find_matches(html: str | None, selectors, text_fields=None) -> list[Match]:
+    """All matches of ``selectors`` in ``html``, in document order of start tags.
+
+    Text is collected for elements of ``text_fields`` only (all when None);
+    other matches carry None, which spares building a container's whole text.
+    """
     if not html or not selectors:
         return []
-    return _PageScanner(selectors).scan(html)
+    return _PageScanner(selectors, text_fields).scan(html)

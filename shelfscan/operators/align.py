@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscan import workspace
 from shelfscan.operators.layouts import FIELDS
 
 # Pages per block of the two-level running sum over page ids.
@@ -94,7 +95,13 @@ def _page_offsets(fields: DataFrame) -> DataFrame:
 
 
 def align_by_position(fields: DataFrame) -> DataFrame:
-    """Row n holds the n-th value of each field (layout order, then page_id, then pos)."""
+    """Row n holds the n-th value of each field (layout order, then page_id, then pos).
+
+    The values are read twice (counts, then numbering), so they are first
+    checkpointed to the shared checkpoint folder instead of being recomputed.
+    """
+    workspace.shared_dir(fields.sparkSession)
+    fields = fields.select("field", "layout", "page_id", "pos", "value").checkpoint()
     offsets = _page_offsets(fields)
     numbered = fields.join(offsets, ["field", "layout", "page_id"]).select(
         (F.col("offset") + F.col("pos")).cast("bigint").alias("row_id"), "field", "value"

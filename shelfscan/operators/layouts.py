@@ -29,6 +29,10 @@ FIELD_COLUMNS = ["page_id", "layout", "field", "pos", "elem_pos", "value"]
 
 INTENDED, LITERAL, RAW = "intended", "literal", "raw"
 
+# Selector fields whose element text the field rules read; containers such as
+# the results box or a spec block are matched but their text is never needed.
+TEXT_FIELDS = ("name", "price", "rating", "specs")
+
 
 def _pair(field: str, value: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), value.alias("value"))

@@ -10,6 +10,7 @@ positions, alignment) reuses that one partitioning.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 import pandas as pd
@@ -55,7 +56,7 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
     return grouped
 
 
-def _scan_batches(batches):
+def _scan_batches(batches, text_fields=None):
     columns = ELEMENT_SCHEMA_COLUMNS
     for pdf in batches:
         out = {c: [] for c in columns}
@@ -70,7 +71,7 @@ def _scan_batches(batches):
                     for s in sels
                 ]
                 cache[layout] = selectors
-            for m in find_matches(html, selectors):
+            for m in find_matches(html, selectors, text_fields):
                 out["page_id"].append(page_id)
                 out["layout"].append(layout)
                 out["url"].append(url)
@@ -105,26 +106,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def scan_elements(pages: DataFrame, selectors: DataFrame) -> DataFrame:
+def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> DataFrame:
     """Every selector match on every usable page (copies of a page not yet removed).
 
     Pages of layouts without selectors are dropped by the join, before parsing.
+    ``text`` is filled for the fields in ``text_fields`` (all when None).
     """
     candidates = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
     joined = candidates.join(selectors_by_layout(selectors), "layout")
+    wanted = None if text_fields is None else tuple(text_fields)
     return joined.select(
         "page_id", "layout", "url", "fetched_at", "html", "selectors"
-    ).mapInPandas(_scan_batches, ELEMENT_SCHEMA)
+    ).mapInPandas(functools.partial(_scan_batches, text_fields=wanted), ELEMENT_SCHEMA)
 
 
-def page_elements(pages: DataFrame, selectors: DataFrame) -> DataFrame:
+def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> DataFrame:
     """Matches keyed by (page_id, selector_id, pos), one per element, clustered by page.
 
     The single shuffle by ``page_id`` both removes stored copies of a page and
     serves every per-page window and aggregate downstream.
     """
     return (
-        scan_elements(pages, selectors)
+        scan_elements(pages, selectors, text_fields)
         .repartition("page_id")
         .dropDuplicates(ELEMENT_KEY)
     )

@@ -38,18 +38,19 @@ def _pages(spark: SparkSession, tables_dir: str, layouts=None) -> DataFrame:
     return pages
 
 
-def elements(spark: SparkSession, tables_dir: str, layouts=None) -> DataFrame:
+def elements(spark: SparkSession, tables_dir: str, layouts=None, text_fields=None) -> DataFrame:
     """Selector matches on the usable pages of ``layouts`` (all when None), one per element."""
-    return M.page_elements(_pages(spark, tables_dir, layouts), read_selectors(spark, tables_dir))
+    return M.page_elements(_pages(spark, tables_dir, layouts), read_selectors(spark, tables_dir),
+                           text_fields)
 
 
 def fields(spark: SparkSession, tables_dir: str, layouts=("a", "b"), mode: str = L.INTENDED) -> DataFrame:
-    return L.extract_fields(elements(spark, tables_dir, layouts), layouts, mode)
+    return L.extract_fields(elements(spark, tables_dir, layouts, L.TEXT_FIELDS), layouts, mode)
 
 
 def harvest_rows(pages: DataFrame, selectors: DataFrame, literal: bool = False) -> DataFrame:
     """Listing texts from pages: anchor pairing, or the original positional pairing when literal."""
-    el = M.page_elements(pages.filter(F.col("layout").isin("a", "b")), selectors)
+    el = M.page_elements(pages.filter(F.col("layout").isin("a", "b")), selectors, L.TEXT_FIELDS)
     if literal:
         return A.align_by_position(L.extract_fields(el, ("a", "b"), L.LITERAL))
     return A.align_by_anchor(L.extract_fields(el, ("a", "b"), L.INTENDED))
@@ -94,7 +95,7 @@ def harvest_listings_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def html_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.html_select_all(elements(spark, tables_dir))
+    return M.html_select_all(elements(spark, tables_dir, text_fields=()))
 
 
 def html_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def html_select_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir, ["a"])
     selectors = read_selectors(spark, tables_dir)
-    return M.join_fragments(pages, selectors, M.page_elements(pages, selectors), "a", "name")
+    return M.join_fragments(pages, selectors, M.page_elements(pages, selectors, ("name",)), "a", "name")
 
 
 def fields_layout_a(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
     ``passed_path`` for harvesting.  Returns the quarantined table."""
     meta = C.fetch_meta(pages)
     name_counts = (
-        M.page_elements(pages, selectors)
+        M.page_elements(pages, selectors, ())
         .filter(F.col("field") == anchor)
         .groupBy("page_id").agg(F.count(F.lit(1)).alias("n_names"))
     )

@@ -33,7 +33,7 @@ def _harvest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def harvest_with_time(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Harvest rows plus the fetch time of their page."""
-    el = M.page_elements(pages.filter(F.col("layout").isin(*LAYOUTS)), selectors)
+    el = M.page_elements(pages.filter(F.col("layout").isin(*LAYOUTS)), selectors, H.L.TEXT_FIELDS)
     return A.align_by_anchor(H.L.extract_fields(el, LAYOUTS, H.L.INTENDED),
                              carry=("layout", "url", "fetched_at"))
 
