@@ -2,14 +2,17 @@
 
 This is the only Python that runs per row: Spark hands pages to it in Arrow
 batches (see ``shelfscan.operators.markup``) and everything after the match
-list is native Spark.  Built on the standard library's ``html.parser``:
+list is native Spark.  Pages are read with one compiled regular expression
+that splits them into comments, raw-text elements, tags and text; attributes
+are read only for tags some selector names, which keeps the scan fast.
 
 * comments and the contents of ``script``/``style`` hold no elements or text;
 * void elements (``img``, ``br``...) have no end tag;
 * an end tag closes everything opened after its element; a stray end tag is
   ignored; ``<p>`` and ``<li>`` are closed implicitly as HTML prescribes;
 * elements still open at the end of input end there, and a tag cut off by the
-  end of input is dropped, so a truncated page keeps what began before the cut.
+  end of input is dropped, so a truncated page keeps what began before the cut;
+* character references in text and attribute values are decoded.
 
 A selector is a tag name (ASCII case ignored) plus a class value: one token
 matches any element having it among its classes; several tokens must equal the
@@ -19,15 +22,13 @@ element's whole class value.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-# Elements whose content is raw text, never markup.
-RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 # Start tags that close an open <p> (HTML's implied end tag for paragraphs).
 CLOSES_P = frozenset(
     "address article aside blockquote details dialog div dl fieldset figcaption figure "
@@ -38,6 +39,18 @@ CLOSES_P = frozenset(
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template button".split())
 LIST_BOUNDARY = SCOPE_BOUNDARY | frozenset(("ul", "ol"))
 
+_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"  # comment (an unclosed one runs to the end)
+    r"|<(?P<raw>script|style)(?=[\s/>])" + _ATTRS + r">.*?(?:</(?P=raw)\s*>|\Z)"  # raw text
+    r"|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*)[^>]*>"  # end tag
+    r"|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*)(?P<attrs>" + _ATTRS + r")>"  # start tag
+    r"|<[!?][^>]*>",  # doctype, processing instruction
+    re.S | re.I,
+)
+# The start of a tag or comment that the end of input cut off.
+_CUT_TAG = re.compile(r"<[A-Za-z/!?]")
+_ATTR = re.compile(r"""([^\s/>"'=][^\s/>"'=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -53,32 +66,41 @@ class Match(NamedTuple):
     field: str
     pos: int  # order among this selector's matches on the page
     elem_pos: int  # order among all matched elements on the page
-    text: str
+    text: str | None
 
 
 def _class_test(class_attr: str):
+    """A test of (class value, its tokens) for one selector's class."""
     tokens = _ASCII_WS.split(class_attr.strip())
     if len(tokens) > 1:
-        return lambda value: value == class_attr
+        return lambda value, _tokens: value == class_attr
     token = tokens[0]
-    return lambda value: token in _ASCII_WS.split(value)
+    return lambda _value, value_tokens: token in value_tokens
+
+
+def _class_value(attrs: str) -> str | None:
+    """The first ``class`` attribute's value (decoded), or None when there is none."""
+    for found in _ATTR.finditer(attrs):
+        if found.group(1).lower() == "class":
+            value = found.group(2) or ""
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            return unescape(value) if "&" in value else value
+    return None
 
 
-class _PageScanner(HTMLParser):
+class _PageScanner:
     def __init__(self, selectors, text_fields=None):
-        super().__init__(convert_charrefs=True)
         self._text_fields = None if text_fields is None else frozenset(text_fields)
         self._by_tag: dict[str, list] = {}
         for sel in selectors:
             self._by_tag.setdefault(sel.tag.lower(), []).append((sel, _class_test(sel.class_attr)))
         self._counts: dict[int, int] = {}
         self._stack: list[tuple[str, int]] = []  # (tag, element index or -1)
-        self._open: list[int] = []  # indices of matched elements still open
-        self._texts: list[list[str]] = []
+        self._open: list[int] = []  # matched elements still open whose text is kept
+        self._texts: list[list[str] | None] = []
         self._hits: list[tuple] = []  # (selector_id, field, pos, element index)
-        self._raw = 0
 
-    # -- tree building ------------------------------------------------------
     def _pop_to(self, index: int) -> None:
         for _tag, elem in self._stack[index:]:
             if elem >= 0 and self._texts[elem] is not None:
@@ -94,21 +116,14 @@ class _PageScanner(HTMLParser):
             if tag in boundary:
                 return
 
-    def _match(self, tag: str, attrs) -> int:
-        candidates = self._by_tag.get(tag)
-        if not candidates:
-            return -1
-        class_value = None
-        for key, value in attrs:
-            if key == "class":
-                class_value = value or ""
-                break
+    def _match(self, candidates, attrs: str) -> int:
+        class_value = _class_value(attrs)
         if class_value is None:
             return -1
-        elem = -1
-        wants_text = False
+        elem, wants_text = -1, False
+        tokens = _ASCII_WS.split(class_value)
         for sel, test in candidates:
-            if test(class_value):
+            if test(class_value, tokens):
                 if elem < 0:
                     elem = len(self._texts)
                     self._texts.append([])
@@ -120,7 +135,7 @@ class _PageScanner(HTMLParser):
             self._texts[elem] = None
         return elem
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attrs: str) -> None:
         if tag in CLOSES_P:
             self._close_in_scope("p", SCOPE_BOUNDARY)
         if tag == "li":
@@ -128,45 +143,47 @@ class _PageScanner(HTMLParser):
         elif tag in ("dd", "dt"):
             self._close_in_scope("dd", LIST_BOUNDARY)
             self._close_in_scope("dt", LIST_BOUNDARY)
-        elem = self._match(tag, attrs)
-        if tag in RAW_TEXT_ELEMENTS:
-            self._raw += 1
-            return
+        candidates = self._by_tag.get(tag)
+        elem = self._match(candidates, attrs) if candidates else -1
         if tag in VOID_ELEMENTS:
             return
         self._stack.append((tag, elem))
         if elem >= 0 and self._texts[elem] is not None:
             self._open.append(elem)
 
-    def handle_startendtag(self, tag, attrs):
-        # '<div/>' does not close a div in HTML; only void elements are empty.
-        self.handle_starttag(tag, attrs)
-        if tag in RAW_TEXT_ELEMENTS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if tag in RAW_TEXT_ELEMENTS:
-            self._raw = max(0, self._raw - 1)
-            return
+    def _end(self, tag: str) -> None:
         for i in range(len(self._stack) - 1, -1, -1):
             if self._stack[i][0] == tag:
                 self._pop_to(i)
                 return
 
-    def handle_data(self, data):
-        if self._raw or not self._open:
-            return
-        for elem in self._open:
-            self._texts[elem].append(data)
+    def _text(self, data: str) -> None:
+        if data and self._open:
+            if "&" in data:
+                data = unescape(data)
+            for elem in self._open:
+                self._texts[elem].append(data)
 
-    # -- driver ---------------------------------------------------------------
     def scan(self, html: str) -> list[Match]:
-        self.feed(html)
-        tail = self.rawdata
-        if len(tail) > 1 and tail[0] == "<" and (tail[1].isalpha() or tail[1] in "/!?"):
-            # A tag or comment cut off by the end of input: nothing of it is text.
-            self.rawdata = ""
-        self.close()
+        at = 0
+        for token in _TOKEN.finditer(html):
+            if token.start() > at:
+                self._text(html[at:token.start()])
+            at = token.end()
+            kind = token.lastgroup
+            if kind == "attrs":
+                self._start(token.group("start").lower(), token.group("attrs"))
+            elif kind == "end":
+                self._end(token.group("end").lower())
+            elif kind == "raw":
+                raw = token.group("raw")
+                # A raw-text element can match a selector; it holds no text or elements.
+                candidates = self._by_tag.get(raw.lower())
+                if candidates:
+                    self._match(candidates, token.group(0)[len(raw) + 1:].split(">", 1)[0])
+        tail = html[at:]
+        cut = _CUT_TAG.search(tail)
+        self._text(tail if cut is None else tail[:cut.start()])
         texts = ["".join(parts) if parts is not None else None for parts in self._texts]
         return [Match(sid, field, pos, elem, texts[elem]) for sid, field, pos, elem in self._hits]
 

@@ -36,8 +36,11 @@ FOREST_PARAMS = dict(
     subsamplingRate=1.0,
     seed=42,
 )
-# Fixed so the model does not change with cluster size; raise for very large segments.
+# Training input is laid out in a fixed number of partitions so the model does
+# not change with cluster size.  Large segments set a larger number through the
+# session setting below; the model is then repeatable for that setting.
 TRAIN_PARTITIONS = 16
+TRAIN_PARTITIONS_SETTING = "spark.shelfscan.trainPartitions"
 
 
 def split_column(key: str = "row_id", seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT):
@@ -67,8 +70,13 @@ def assemble_features(rows: DataFrame, cols=FEATURES) -> DataFrame:
     )
 
 
-def training_input(rows: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+def train_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(TRAIN_PARTITIONS_SETTING, str(TRAIN_PARTITIONS)))
+
+
+def training_input(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows laid out the same way whatever their source partitioning."""
+    partitions = partitions or train_partitions(rows.sparkSession)
     return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
@@ -79,7 +87,7 @@ def forest_pipeline(features=FEATURES, **overrides) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def forest_fit(train_rows: DataFrame, features=FEATURES, partitions: int = TRAIN_PARTITIONS,
+def forest_fit(train_rows: DataFrame, features=FEATURES, partitions: int | None = None,
                **overrides) -> PipelineModel:
     """Fit the forest pipeline; fitting no rows is an error."""
     columns = list(dict.fromkeys(["row_id", *features, LABEL]))
@@ -143,7 +151,7 @@ def score(model: PipelineModel, requests: DataFrame, features=FEATURES) -> DataF
 
 
 def cv_tuning(train_rows: DataFrame, num_trees=(20, 50), max_depths=(5, 8), folds: int = 3,
-              partitions: int = TRAIN_PARTITIONS, parallelism: int = 4):
+              partitions: int | None = None, parallelism: int = 4):
     """k-fold cross-validation over tree count and depth with hash-assigned folds.
 
     Returns (grid, mean_rmse) pairs in grid order; folds come from the row key,

@@ -40,9 +40,13 @@ def title_keys(titles: DataFrame) -> DataFrame:
 
 
 def connected_titles(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(title, label): the smallest title reachable through shared keys."""
+    """(title, label): the smallest key reachable from the title through shared keys.
+
+    Labels start at each title's own smallest key, which already unites titles
+    whose normalisations meet, so few rounds are needed.
+    """
     workspace.shared_dir(spark)
-    labels = edges.select("title").distinct().withColumn("label", F.col("title"))
+    labels = edges.groupBy("title").agg(F.min("key").alias("label"))
     rounds, previous = 0, None
     while True:
         key_labels = edges.join(labels, "title").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -76,18 +80,19 @@ def titles_with_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_models_across_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct title with its cluster (the cluster's smallest title)."""
-    titles = titles_with_sources(spark, tables_dir)
-    labels = connected_titles(spark, title_keys(titles))
+    """One row per distinct title with its cluster (named by the cluster's smallest title)."""
+    workspace.shared_dir(spark)
+    # Both are read in every propagation round: materialise them once.
+    titles = titles_with_sources(spark, tables_dir).checkpoint()
+    labels = connected_titles(spark, title_keys(titles).checkpoint())
     clusters = labels.groupBy("label").agg(
-        F.count(F.lit(1)).alias("cluster_titles"),
+        F.min("title").alias("cluster"), F.count(F.lit(1)).alias("cluster_titles")
     )
     return (
         titles.join(labels, "title", "left")
-        .withColumn("label", F.coalesce("label", "title"))
         .join(clusters, "label", "left")
         .select(
-            F.col("label").alias("cluster"),
+            F.coalesce("cluster", "title").alias("cluster"),
             "title",
             "sources",
             F.col("n_rows").cast("bigint"),
