@@ -21,20 +21,16 @@ _LOCAL_SCRATCH: dict[int, str] = {}
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; also registers it for ``checkpoint()``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_SCRATCH.get(id(context))
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        key = id(spark.sparkContext)
-        if key not in _LOCAL_SCRATCH:
-            _LOCAL_SCRATCH[key] = tempfile.mkdtemp(prefix="shelfscan-")
-        path = _LOCAL_SCRATCH[key]
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+        path = _LOCAL_SCRATCH[id(context)] = tempfile.mkdtemp(prefix="shelfscan-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
 
 
