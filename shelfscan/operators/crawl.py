@@ -133,3 +133,23 @@ def quarantine_reasons(meta: DataFrame, selectors: DataFrame, name_counts: DataF
         .join(name_counts, "page_id", "left")
         .select("page_id", "url", "layout", "http_status", reason.alias("reason"))
     )
+
+
+def crawl_target_progress(targets: DataFrame, manifest: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per crawl target: pages asked for, pages fetched at all, pages with a usable fetch,
+    pages still missing one, and the share done (null for an empty range)."""
+    per_url = meta.groupBy("url").agg(F.count_if("usable").alias("n_usable"))
+    pages = manifest.join(per_url, "url", "left").groupBy("target_id").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count("n_usable").alias("n_fetched"),
+        F.count_if(F.col("n_usable") > 0).alias("n_done"),
+    )
+    return targets.select("target_id", "layout").join(pages, "target_id", "left").select(
+        "target_id",
+        "layout",
+        F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
+        F.coalesce("n_fetched", F.lit(0)).cast("bigint").alias("n_fetched"),
+        F.coalesce("n_done", F.lit(0)).cast("bigint").alias("n_usable"),
+        (F.coalesce("n_pages", F.lit(0)) - F.coalesce("n_done", F.lit(0))).cast("bigint").alias("n_missing"),
+        F.when(F.col("n_pages") > 0, F.col("n_done") / F.col("n_pages")).alias("done_share"),
+    )

@@ -134,6 +134,18 @@ def export_quality_summary(export: DataFrame) -> DataFrame:
     )
 
 
+def listing_presence(export: DataFrame) -> DataFrame:
+    """Per distinct listing (five texts, nulls equal): first and last export run it is in,
+    how many runs and rows carry it, and its first row.  One aggregate, combined map-side."""
+    return export.groupBy(*EXPORT_TEXTS).agg(
+        F.min("row_id").alias("first_row_id"),
+        F.min("export_id").alias("first_export_id"),
+        F.max("export_id").alias("last_export_id"),
+        F.countDistinct("export_id").alias("n_exports"),
+        F.count(F.lit(1)).alias("n_rows"),
+    ).select("first_row_id", *EXPORT_TEXTS, "first_export_id", "last_export_id", "n_exports", "n_rows")
+
+
 def approx_distinct_titles(export: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null titles per export run."""
     return export.groupBy("export_id").agg(

@@ -31,6 +31,13 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.fetch_status_summary(C.fetch_meta(read_search_pages(spark, tables_dir)))
 
 
+def crawl_target_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each crawl target is: pages asked for, fetched, usable, missing, share done."""
+    targets = read_targets(spark, tables_dir)
+    return C.crawl_target_progress(targets, C.page_manifest(targets),
+                                   C.fetch_meta(read_search_pages(spark, tables_dir)))
+
+
 _USABLE = "http_status = 200 AND length(html) > 0"
 
 MANIFEST_SQL = """
@@ -73,3 +80,16 @@ SELECT layout, http_status, count(*) AS n_fetches, count(DISTINCT url) AS n_urls
        count(*) FILTER (WHERE html IS NULL OR html = '') AS n_empty,
        min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM fetches GROUP BY layout, http_status"""
+
+TARGET_PROGRESS_SQL = f"""
+WITH manifest AS ({MANIFEST_SQL}),
+fetches AS (SELECT DISTINCT * FROM search_pages),
+per_url AS (SELECT url, count(*) FILTER (WHERE {_USABLE}) AS n_usable FROM fetches GROUP BY url),
+pages AS (
+  SELECT m.target_id, count(*) AS n_pages, count(p.url) AS n_fetched,
+         count(*) FILTER (WHERE p.n_usable > 0) AS n_done
+  FROM manifest m LEFT JOIN per_url p USING (url) GROUP BY m.target_id)
+SELECT t.target_id, t.layout, COALESCE(n_pages, 0) AS n_pages, COALESCE(n_fetched, 0) AS n_fetched,
+       COALESCE(n_done, 0) AS n_usable, COALESCE(n_pages, 0) - COALESCE(n_done, 0) AS n_missing,
+       CASE WHEN n_pages > 0 THEN n_done / n_pages END AS done_share
+FROM crawl_targets t LEFT JOIN pages USING (target_id)"""

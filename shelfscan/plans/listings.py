@@ -189,6 +189,11 @@ def export_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.export_quality_summary(export(spark, tables_dir))
 
 
+def listing_export_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which export runs each distinct listing appears in: first, last, how many."""
+    return P.listing_presence(export(spark, tables_dir))
+
+
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_distinct_titles(export(spark, tables_dir))
 
@@ -406,3 +411,9 @@ CSV_ROUNDTRIP_SQL = """
 SELECT row_id, NULLIF(mobile_name, '') AS mobile_name, NULLIF(prices, '') AS prices,
        NULLIF(reviews, '') AS reviews, NULLIF(ram_spec, '') AS ram_spec, NULLIF(storage_spec, '') AS storage_spec
 FROM listing_export"""
+
+LISTING_PRESENCE_SQL = """
+SELECT min(row_id) AS first_row_id, mobile_name, prices, reviews, ram_spec, storage_spec,
+       min(export_id) AS first_export_id, max(export_id) AS last_export_id,
+       count(DISTINCT export_id) AS n_exports, count(*) AS n_rows
+FROM listing_export GROUP BY mobile_name, prices, reviews, ram_spec, storage_spec"""

@@ -13,6 +13,7 @@ CASES = [
     (crawl.latest_page_fetch, crawl.LATEST_USABLE_FETCH_SQL),
     (crawl.crawl_gaps, crawl.CRAWL_GAPS_SQL),
     (crawl.fetch_status_summary, crawl.FETCH_STATUS_SUMMARY_SQL),
+    (crawl.crawl_target_progress, crawl.TARGET_PROGRESS_SQL),
     (listings.parse_price, listings.PARSED_PRICES_SQL),
     (listings.repair_rating, listings.REPAIRED_RATINGS_SQL),
     (listings.fill_ram, listings.FILLED_RAM_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (listings.rating_distribution, listings.RATING_DISTRIBUTION_SQL),
     (listings.model_listing_counts, listings.TITLE_COUNTS_SQL),
     (listings.export_quality_summary, listings.EXPORT_QUALITY_SQL),
+    (listings.listing_export_presence, listings.LISTING_PRESENCE_SQL),
     (listings.validate_listing_rows, listings.LISTING_ISSUES_SQL),
     (listings.listings_csv_roundtrip, listings.CSV_ROUNDTRIP_SQL),
 ]
