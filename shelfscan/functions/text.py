@@ -35,7 +35,7 @@ RUPEE_GARBLED = "â‚¹"
 PRICE_PATTERN = "(?:" + RUPEE + "|" + RUPEE_GARBLED + r")[\s\p{Z}]*([0-9,]+)"
 PRICE_PATTERN_LITERAL = RUPEE_GARBLED + r"[\s\p{Z}]*([0-9,]+)"
 
-# Fallbacks the original scraper used when a pattern missed.
+# Fallback values the compatibility rules emit when a pattern misses.
 DEFAULT_RAM = "8"
 DEFAULT_STORAGE = "64"
 DEFAULT_RATING = "8"

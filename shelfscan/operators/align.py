@@ -5,7 +5,7 @@ name it follows on its page.  It needs one window per page and one aggregate per
 (page, slot), both on the page partitioning of the element scan, so it adds no
 shuffle.
 
-``align_by_position`` reproduces the original scraper's padded lists: row n
+``align_by_position`` pairs values the way padded per-field lists do: row n
 holds the n-th value of every field in one global order.  A global row number
 would put all values in one task; instead values are counted per page, the
 page counts get an exclusive running sum in two levels (page blocks, then pages

@@ -6,7 +6,7 @@ sets exist:
 
 * ``intended``: what the extraction means.  Misses emit nothing, ratings keep
   decimals, both forms of the rupee sign are read, specs come from each title.
-* ``literal``: what the original scraper computed, quirks included: digit-only
+* ``literal``: the compatibility rules, quirks included: digit-only
   ratings with fallback '8', prices only after the mis-decoded rupee sign (else
   '8000'), page-wide layout-a specs, no layout-b RAM, one storage per bullet.
 * ``raw``: the layout-b diagnostic: texts verbatim and a RAM and storage value,

@@ -25,7 +25,7 @@ LABEL = "rating"
 SPLIT_SEED = 42
 TRAIN_PERCENT = 70
 
-# The original job's forest: library defaults with a fixed seed.
+# The forest's settings: library defaults with a fixed seed.
 FOREST_PARAMS = dict(
     numTrees=20,
     maxDepth=5,

@@ -49,7 +49,7 @@ def fields(spark: SparkSession, tables_dir: str, layouts=("a", "b"), mode: str =
 
 
 def harvest_rows(pages: DataFrame, selectors: DataFrame, literal: bool = False) -> DataFrame:
-    """Listing texts from pages: anchor pairing, or the original positional pairing when literal."""
+    """Listing texts from pages: anchor pairing, or global positional pairing when literal."""
     el = M.page_elements(pages.filter(F.col("layout").isin("a", "b")), selectors, L.TEXT_FIELDS)
     if literal:
         return A.align_by_position(L.extract_fields(el, ("a", "b"), L.LITERAL))
@@ -87,7 +87,7 @@ def harvest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def harvest_listings_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original scraper's table: literal field rules and global positional pairing."""
+    """The compatibility table: literal field rules and global positional pairing."""
     out = workspace.job_dir(spark, tables_dir, "harvest_listings_literal")
     return run_harvest(spark, os.path.join(tables_dir, "search_pages.parquet"),
                        os.path.join(tables_dir, "shop_selectors.parquet"), out, literal=True).select(

@@ -224,7 +224,7 @@ def listings_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing CSV read back with inferred column types, as the original job read it."""
+    """The listing CSV read back with column types inferred by the reader."""
     path = workspace.job_dir(spark, tables_dir, "listings_csv_inferred")
     write_export_csv(spark, tables_dir, path)
     return csvfiles.csv_scan(spark, path, None)

@@ -106,7 +106,8 @@ def rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_report_label_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's variant: the rating label is also a feature (a leak, kept to compare)."""
+    """Variant with the rating label also among the features: a label leak, kept only so older
+    reports built that way can be compared."""
     return run_rating_report(spark, os.path.join(tables_dir, "listing_export.parquet"),
                              _report_dir(spark, tables_dir, "budget", MD.FEATURES_WITH_LABEL),
                              "budget", MD.FEATURES_WITH_LABEL)

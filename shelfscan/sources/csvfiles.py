@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Column headers of the listing CSV as the original scraper wrote them; the
-# first (index) column has an empty name.
+# Column headers of the listing CSV format; the first (index) column has an
+# empty name.
 CSV_HEADERS = ["", "Mobile Name", "Prices", "Reviews", "RAM Specifications", "Storage Specifications"]
 
 _DIALECT = dict(quote='"', escape='"')
