@@ -34,7 +34,6 @@ ELEMENT_SCHEMA = (
     "page_id long, layout string, url string, fetched_at timestamp, selector_id long, "
     "field string, pos int, elem_pos int, text string"
 )
-ELEMENT_KEY = ["page_id", "selector_id", "pos"]
 
 
 def usable(pages: DataFrame) -> DataFrame:
@@ -124,13 +123,12 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> D
     """Matches keyed by (page_id, selector_id, pos), one per element, clustered by page.
 
     The single shuffle by ``page_id`` both removes stored copies of a page and
-    serves every per-page window and aggregate downstream.
+    serves every per-page window and aggregate downstream.  Copies of a page are
+    identical in every column, so they yield identical match rows and a
+    whole-row ``distinct`` (a hash aggregate on the page partitioning) removes
+    exactly them.
     """
-    return (
-        scan_elements(pages, selectors, text_fields)
-        .repartition("page_id")
-        .dropDuplicates(ELEMENT_KEY)
-    )
+    return scan_elements(pages, selectors, text_fields).repartition("page_id").distinct()
 
 
 def html_select_all(elements: DataFrame) -> DataFrame:
