@@ -16,6 +16,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from shelfscan import __version__
+
 _LOCAL_SCRATCH: dict[int, str] = {}
 
 
@@ -35,11 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str) -> str:
-    """A folder, under the shared folder, that belongs to one input dataset."""
+    """A folder, under the shared folder, that belongs to one input dataset.
+
+    The library version is part of the name, so saved models, stream checkpoints
+    and versioned tables written by another version are never picked up.
+    """
     norm = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
     slug = re.sub(r"[^A-Za-z0-9.]+", "_", norm.rstrip("/").split("/")[-1])[:40]
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    return os.path.join(shared_dir(spark), "shelfscan", f"{slug}-{digest}")
+    return os.path.join(shared_dir(spark), "shelfscan", f"{slug}-{digest}-v{__version__}")
 
 
 def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
