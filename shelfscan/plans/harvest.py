@@ -159,28 +159,28 @@ def align_by_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_specs_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAM and storage (with fallbacks) from every layout b spec bullet."""
     specs = T.extract_specs_spaced(F.col("text"))
-    return L.element_values(elements(spark, tables_dir, ["b"]), "b", "specs", specs, "s").select(
+    return L.element_values(elements(spark, tables_dir, ["b"], ("specs",)), "b", "specs", specs, "s").select(
         "page_id", "pos", "s.ram_gb", "s.storage_gb"
     )
 
 
 def extract_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.element_values(elements(spark, tables_dir, ["a"]), "a", "rating",
+    return L.element_values(elements(spark, tables_dir, ["a"], ("rating",)), "a", "rating",
                             T.extract_rating(F.col("text")), "rating")
 
 
 def extract_rating_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.element_values(elements(spark, tables_dir, ["a"]), "a", "rating",
+    return L.element_values(elements(spark, tables_dir, ["a"], ("rating",)), "a", "rating",
                             T.extract_rating(F.col("text"), literal=True), "rating")
 
 
 def extract_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.element_values(elements(spark, tables_dir, ["b"]), "b", "price",
+    return L.element_values(elements(spark, tables_dir, ["b"], ("price",)), "b", "price",
                             T.extract_price(F.col("text")), "price")
 
 
 def extract_price_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.element_values(elements(spark, tables_dir, ["b"]), "b", "price",
+    return L.element_values(elements(spark, tables_dir, ["b"], ("price",)), "b", "price",
                             T.extract_price(F.col("text"), literal=True), "price")
 
 
