@@ -1,6 +1,6 @@
 """Selector matching over a pages table, as Spark jobs.
 
-Each page is parsed exactly once, in a ``mapInPandas`` task, for all selectors of
+Each page is parsed exactly once, in a ``mapInArrow`` task, for all selectors of
 its layout.  Pages are never shuffled: selectors are joined to pages with a
 broadcast of the (size-checked) selector table, parsing is narrow, and only the
 small match rows are shuffled afterwards, by ``page_id``, which also removes the
@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,37 +56,48 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
 
 
 def _scan_batches(batches, text_fields=None):
-    columns = ELEMENT_SCHEMA_COLUMNS
-    for pdf in batches:
-        out = {c: [] for c in columns}
+    """Arrow batches of pages -> Arrow batches of matches.
+
+    Page columns are carried over by row index (``take``), so only the HTML and
+    the match values pass through Python objects.
+    """
+    for batch in batches:
+        layouts = batch.column("layout").to_pylist()
+        htmls = batch.column("html").to_pylist()
+        selector_lists = batch.column("selectors")
+        string_type = batch.schema.field("layout").type
         cache: dict[str, list] = {}
-        for page_id, layout, url, fetched_at, html, sels in zip(
-            pdf["page_id"], pdf["layout"], pdf["url"], pdf["fetched_at"], pdf["html"], pdf["selectors"]
-        ):
+        rows, sids, fields, positions, elems, texts = [], [], [], [], [], []
+        for i, (layout, html) in enumerate(zip(layouts, htmls)):
             selectors = cache.get(layout)
             if selectors is None:
                 selectors = [
                     Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "")
-                    for s in sels
+                    for s in selector_lists[i].as_py()
                 ]
                 cache[layout] = selectors
             for m in find_matches(html, selectors, text_fields):
-                out["page_id"].append(page_id)
-                out["layout"].append(layout)
-                out["url"].append(url)
-                out["fetched_at"].append(fetched_at)
-                out["selector_id"].append(m.selector_id)
-                out["field"].append(m.field)
-                out["pos"].append(m.pos)
-                out["elem_pos"].append(m.elem_pos)
-                out["text"].append(m.text)
-        frame = pd.DataFrame(out, columns=columns)
-        frame["page_id"] = frame["page_id"].astype("int64")
-        frame["selector_id"] = frame["selector_id"].astype("int64")
-        frame["pos"] = frame["pos"].astype("int32")
-        frame["elem_pos"] = frame["elem_pos"].astype("int32")
-        frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
-        yield frame
+                rows.append(i)
+                sids.append(m.selector_id)
+                fields.append(m.field)
+                positions.append(m.pos)
+                elems.append(m.elem_pos)
+                texts.append(m.text)
+        index = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("page_id").take(index),
+                batch.column("layout").take(index),
+                batch.column("url").take(index),
+                batch.column("fetched_at").take(index),
+                pa.array(sids, pa.int64()),
+                pa.array(fields, string_type),
+                pa.array(positions, pa.int32()),
+                pa.array(elems, pa.int32()),
+                pa.array(texts, string_type),
+            ],
+            names=ELEMENT_SCHEMA_COLUMNS,
+        )
 
 
 ELEMENT_SCHEMA_COLUMNS = [part.split()[0] for part in ELEMENT_SCHEMA.split(", ")]
@@ -116,7 +127,7 @@ def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> D
     wanted = None if text_fields is None else tuple(text_fields)
     return joined.select(
         "page_id", "layout", "url", "fetched_at", "html", "selectors"
-    ).mapInPandas(functools.partial(_scan_batches, text_fields=wanted), ELEMENT_SCHEMA)
+    ).mapInArrow(functools.partial(_scan_batches, text_fields=wanted), ELEMENT_SCHEMA)
 
 
 def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> DataFrame:
