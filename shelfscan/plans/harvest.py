@@ -186,8 +186,9 @@ def extract_price_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame,
                      quarantine_path: str, passed_path: str, anchor: str = "name") -> DataFrame:
-    """Split stored fetches: failing ones (with a reason) to ``quarantine_path``, the rest to
-    ``passed_path`` for harvesting.  Returns the quarantined table."""
+    """Split stored fetches: failing ones (one row per distinct fetch, with its first failing
+    check) to ``quarantine_path``, the rest to ``passed_path`` for harvesting (stored copies
+    are left for the harvest to collapse).  Returns the quarantined table."""
     meta = C.fetch_meta(pages)
     name_counts = (
         M.page_elements(pages, selectors, ())
@@ -195,14 +196,22 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
         .groupBy("page_id").agg(F.count(F.lit(1)).alias("n_names"))
     )
     reasons = C.quarantine_reasons(meta, selectors, name_counts, anchor)
-    reasons.write.mode("overwrite").parquet(quarantine_path + "_reasons")
-    decided = spark.read.parquet(quarantine_path + "_reasons")
-    bad = decided.filter(F.col("reason").isNotNull())
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    good_ids = decided.filter(F.col("reason").isNull()).select("page_id")
-    pages.join(good_ids, "page_id", "left_semi").dropDuplicates(["page_id"]).write.mode(
-        "overwrite").parquet(passed_path)
-    return spark.read.parquet(quarantine_path)
+    reasons.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    quarantined = spark.read.parquet(quarantine_path)
+    # Every check but 'no_listings' looks at the fetch row alone, so passing pages
+    # are a filter on the scan; only the (usually few) pages without listings are
+    # removed by an anti-join, and page bodies are never shuffled for it.
+    known = selectors.select("layout").distinct()
+    if selectors.count() <= M.MAX_BROADCAST_SELECTORS:
+        known = F.broadcast(known)
+    no_listings = quarantined.filter(F.col("reason") == "no_listings").select("page_id")
+    (
+        M.usable(pages)
+        .join(known, "layout", "left_semi")
+        .join(no_listings, "page_id", "left_anti")
+        .write.mode("overwrite").parquet(passed_path)
+    )
+    return quarantined
 
 
 def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

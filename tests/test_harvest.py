@@ -142,3 +142,15 @@ def test_harvest_is_stable_across_partitionings(spark, sf001):
     one = H.harvest_rows(pages.repartition(3), selectors)
     two = H.harvest_rows(pages.repartition(11), selectors)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_quarantine_gives_one_reason_per_fetch_and_passes_the_rest(spark, scratch):
+    pages = sample_pages(spark).unionByName(pages_frame(spark, [
+        (7, 9, "b", 3, "u-b3", T0, 200, "<html><body><p>No results</body></html>"),
+    ]))
+    selectors = spark.createDataFrame(SELECTORS, SHOP_SELECTORS)
+    bad = H.quarantine_pages(spark, pages, selectors, f"{scratch}/bad", f"{scratch}/passed")
+    assert sorted((r.page_id, r.reason) for r in bad.collect()) == [
+        (3, "http_error"), (4, "empty"), (5, "unknown_layout"), (6, "timeout"), (7, "no_listings")]
+    passed = spark.read.parquet(f"{scratch}/passed")
+    assert sorted(set(r.page_id for r in passed.collect())) == [1, 2]
