@@ -130,18 +130,6 @@ def eval_r2(predictions: DataFrame) -> DataFrame:
     return stats.select("n", _r2_column(F.col("n"), F.col("sse"), F.col("sst")).alias("r2"))
 
 
-def eval_metrics(predictions: DataFrame) -> DataFrame:
-    """n, rmse and r2 in one pass over the predictions."""
-    err = F.pow(F.col(LABEL) - F.col("prediction"), 2)
-    stats = predictions.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(err)).alias("rmse"),
-        F.sum(err).alias("sse"),
-        (F.var_pop(LABEL) * F.count(F.lit(1))).alias("sst"),
-    )
-    return stats.select("n", "rmse", _r2_column(F.col("n"), F.col("sse"), F.col("sst")).alias("r2"))
-
-
 def score(model: PipelineModel, requests: DataFrame, features=FEATURES) -> DataFrame:
     """Predictions for requests whose features are all present."""
     cond = F.lit(True)

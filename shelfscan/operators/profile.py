@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions import text as T
-from shelfscan.operators.clean import EXPORT_TEXTS, LISTING_COLUMNS, MODEL_INPUTS, filter_budget
+from shelfscan.operators.clean import EXPORT_TEXTS, MODEL_INPUTS, filter_budget
 
 SPLITS = ("train", "test")
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -188,7 +188,3 @@ def spec_rating_means(train_rows: DataFrame) -> DataFrame:
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-
-
-def listing_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LISTING_COLUMNS)

@@ -26,10 +26,6 @@ from shelfscan.sources.tables import read_requests
 REPORT_COLUMNS = ["n_train", "n_test", "rmse", "r2"]
 
 
-def _model_dir(spark: SparkSession, tables_dir: str, segment: str) -> str:
-    return workspace.job_dir(spark, tables_dir, "models", f"{segment}_forest")
-
-
 def report_metrics(scored: DataFrame) -> DataFrame:
     """n_train, n_test, and the test RMSE and R squared, from split rows with predictions."""
     is_test = F.col("split") == "test"
