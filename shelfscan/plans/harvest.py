@@ -20,7 +20,7 @@ from shelfscan.operators import crawl as C
 from shelfscan.operators import layouts as L
 from shelfscan.operators import markup as M
 from shelfscan.schemas import SEARCH_PAGES, SHOP_SELECTORS
-from shelfscan.sources import csvfiles
+from shelfscan.sources import csvfiles, snapshots
 from shelfscan.sources.tables import read_search_pages, read_selectors
 
 LISTING_ROW_COLUMNS = ["page_id", "slot", "layout", "url", *A.LISTING_TEXT_COLUMNS]
@@ -60,19 +60,19 @@ def run_harvest(spark: SparkSession, pages_path: str, selectors_path: str, outpu
                 literal: bool = False) -> DataFrame:
     """Harvest stored pages into ``output_dir``: ``table`` (parquet) and ``csv`` (the export).
 
-    Both are replaced on rerun.  Returns the written table.
+    Each run publishes a new version of both, which replaces the previous one for
+    readers (``snapshots.read_latest``); nothing is deleted.  Returns the table.
     """
     pages = spark.read.schema(SEARCH_PAGES).parquet(pages_path)
     selectors = spark.read.schema(SHOP_SELECTORS).parquet(selectors_path)
-    rows = harvest_rows(pages, selectors, literal)
-    table = os.path.join(output_dir, "table")
-    rows.write.mode("overwrite").parquet(table)
-    written = spark.read.parquet(table)
+    written = snapshots.publish(harvest_rows(pages, selectors, literal), os.path.join(output_dir, "table"))
+    csv_root = os.path.join(output_dir, "csv")
     if literal:
-        csvfiles.csv_sink(written.orderBy("row_id"), os.path.join(output_dir, "csv"),
-                          csvfiles.CSV_HEADERS)
+        export, headers = written.orderBy("row_id"), csvfiles.CSV_HEADERS
     else:
-        csvfiles.csv_sink(written, os.path.join(output_dir, "csv"))
+        export, headers = written, None
+    snapshots.write_attempt(spark, csv_root, snapshots.next_version(spark, csv_root),
+                            lambda path: csvfiles.csv_sink(export, path, headers))
     return written
 
 
@@ -196,8 +196,7 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
         .groupBy("page_id").agg(F.count(F.lit(1)).alias("n_names"))
     )
     reasons = C.quarantine_reasons(meta, selectors, name_counts, anchor)
-    reasons.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path)
+    quarantined = snapshots.publish(reasons.filter(F.col("reason").isNotNull()), quarantine_path)
     # Every check but 'no_listings' looks at the fetch row alone, so passing pages
     # are a filter on the scan; only the (usually few) pages without listings are
     # removed by an anti-join, and page bodies are never shuffled for it.
@@ -205,12 +204,8 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
     if selectors.count() <= M.MAX_BROADCAST_SELECTORS:
         known = F.broadcast(known)
     no_listings = quarantined.filter(F.col("reason") == "no_listings").select("page_id")
-    (
-        M.usable(pages)
-        .join(known, "layout", "left_semi")
-        .join(no_listings, "page_id", "left_anti")
-        .write.mode("overwrite").parquet(passed_path)
-    )
+    passed = M.usable(pages).join(known, "layout", "left_semi").join(no_listings, "page_id", "left_anti")
+    snapshots.publish(passed, passed_path)
     return quarantined
 
 

@@ -22,7 +22,7 @@ from shelfscan.operators import clean as CL
 from shelfscan.operators import model as MD
 from shelfscan.operators import profile as P
 from shelfscan.schemas import LISTING_EXPORT
-from shelfscan.sources import csvfiles
+from shelfscan.sources import csvfiles, snapshots
 from shelfscan.sources.tables import read_export, read_requests
 
 # -- reusable building blocks ---------------------------------------------------
@@ -43,10 +43,10 @@ def split_rows(spark: SparkSession, tables_dir: str, segment: str = "budget") ->
 
 def run_clean_listings(spark: SparkSession, export_path: str, output_path: str,
                        literal: bool = False) -> DataFrame:
-    """Clean the export at ``export_path`` into a parquet table at ``output_path`` (replaced)."""
+    """Clean the export at ``export_path`` into the table at ``output_path``; each run
+    publishes a new version that replaces the previous one for readers."""
     raw = spark.read.schema(LISTING_EXPORT).parquet(export_path)
-    CL.clean_listings(raw, literal).write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    return snapshots.publish(CL.clean_listings(raw, literal), output_path)
 
 
 # -- entry points: parsing single columns ---------------------------------------
@@ -121,22 +121,25 @@ def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.segment_counts(cleaned(spark, tables_dir))
 
 
-def write_segments(listings: DataFrame, output_dir: str) -> None:
-    """One folder per segment (``segment=budget``, ``segment=mid``), each readable alone."""
-    CL.segments(listings).write.mode("overwrite").partitionBy("segment").parquet(output_dir)
+def write_segments(listings: DataFrame, output_dir: str) -> str:
+    """A new version of ``output_dir`` with one folder per segment (``segment=budget``,
+    ``segment=mid``), each readable alone.  Returns the version's folder."""
+    spark = listings.sparkSession
+    return snapshots.write_attempt(
+        spark, output_dir, snapshots.next_version(spark, output_dir),
+        lambda path: CL.segments(listings).write.partitionBy("segment").parquet(path),
+    )
 
 
 def write_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = workspace.job_dir(spark, tables_dir, "price_segments")
-    write_segments(cleaned(spark, tables_dir), out)
+    out = write_segments(cleaned(spark, tables_dir), workspace.job_dir(spark, tables_dir, "price_segments"))
     return spark.read.parquet(out).select("row_id", "segment", *CL.LISTING_VALUES)
 
 
 def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows failing a check, with their issues; written to a quarantine table."""
     out = workspace.job_dir(spark, tables_dir, "listing_quarantine")
-    CL.validate_export(export(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return snapshots.publish(CL.validate_export(export(spark, tables_dir)), out)
 
 
 # -- entry points: profiles and reports -----------------------------------------
@@ -211,22 +214,22 @@ def sample_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 CSV_SCHEMA = "row_id long, mobile_name string, prices string, reviews string, ram_spec string, storage_spec string"
 
 
-def write_export_csv(spark: SparkSession, tables_dir: str, path: str) -> None:
+def write_export_csv(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """A new version of the raw listing rows as a CSV folder under ``root``; returns its folder."""
     rows = export(spark, tables_dir).select("row_id", *CL.EXPORT_TEXTS)
-    csvfiles.csv_sink(rows, path, csvfiles.CSV_HEADERS)
+    return snapshots.write_attempt(spark, root, snapshots.next_version(spark, root),
+                                   lambda path: csvfiles.csv_sink(rows, path, csvfiles.CSV_HEADERS))
 
 
 def listings_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write raw listing rows as a CSV folder in the scraper's dialect and read them back."""
-    path = workspace.job_dir(spark, tables_dir, "listings_csv")
-    write_export_csv(spark, tables_dir, path)
+    """Write raw listing rows as a CSV folder in the listing CSV format and read them back."""
+    path = write_export_csv(spark, tables_dir, workspace.job_dir(spark, tables_dir, "listings_csv"))
     return csvfiles.csv_scan(spark, path, CSV_SCHEMA)
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing CSV read back with column types inferred by the reader."""
-    path = workspace.job_dir(spark, tables_dir, "listings_csv_inferred")
-    write_export_csv(spark, tables_dir, path)
+    path = write_export_csv(spark, tables_dir, workspace.job_dir(spark, tables_dir, "listings_csv"))
     return csvfiles.csv_scan(spark, path, None)
 
 

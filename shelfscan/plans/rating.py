@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from shelfscan.operators import model as MD
 from shelfscan.plans import harvest as H
 from shelfscan.plans import listings as LS
 from shelfscan.schemas import LISTING_EXPORT
+from shelfscan.sources import snapshots
 from shelfscan.sources.tables import read_requests
 
 REPORT_COLUMNS = ["n_train", "n_test", "rmse", "r2"]
@@ -44,21 +44,36 @@ def report_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def train_and_report(spark: SparkSession, listings: DataFrame, output_dir: str,
-                     segment: str = "budget", features=MD.FEATURES) -> DataFrame:
-    """Fit on the segment's train split, save the model under ``output_dir/model``,
-    write the split predictions and the metrics row; returns the metrics row."""
-    rows_path = os.path.join(output_dir, "split_rows")
-    MD.train_test_split(CL.trainable(listings, segment)).write.mode("overwrite").parquet(rows_path)
+# A report version is finished once its metrics are written (the last step).
+REPORT_MARKER = "metrics/_SUCCESS"
+
+
+def _write_report(spark: SparkSession, listings: DataFrame, path: str, segment: str, features) -> None:
+    rows_path = os.path.join(path, "split_rows")
+    MD.train_test_split(CL.trainable(listings, segment)).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     model = MD.forest_fit(rows.filter(F.col("split") == "train"), features)
-    model.write().overwrite().save(os.path.join(output_dir, "model"))
-    scored_path = os.path.join(output_dir, "predictions")
-    model.transform(rows).select("row_id", "split", MD.LABEL, "prediction").write.mode(
-        "overwrite").parquet(scored_path)
-    metrics_path = os.path.join(output_dir, "metrics")
-    report_metrics(spark.read.parquet(scored_path)).write.mode("overwrite").parquet(metrics_path)
-    return spark.read.parquet(metrics_path).select(*REPORT_COLUMNS)
+    model.save(os.path.join(path, "model"))
+    scored_path = os.path.join(path, "predictions")
+    model.transform(rows).select("row_id", "split", MD.LABEL, "prediction").write.parquet(scored_path)
+    report_metrics(spark.read.parquet(scored_path)).write.parquet(os.path.join(path, "metrics"))
+
+
+def train_and_report(spark: SparkSession, listings: DataFrame, output_dir: str,
+                     segment: str = "budget", features=MD.FEATURES) -> DataFrame:
+    """Fit on the segment's train split and publish a new report version under
+    ``output_dir``: split rows, the saved model, predictions and the metrics row.
+    Returns the metrics row."""
+    path = snapshots.write_attempt(
+        spark, output_dir, snapshots.next_version(spark, output_dir),
+        lambda p: _write_report(spark, listings, p, segment, features), marker=REPORT_MARKER,
+    )
+    return spark.read.parquet(os.path.join(path, "metrics")).select(*REPORT_COLUMNS)
+
+
+def latest_report(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest finished report under ``output_dir``."""
+    return snapshots.latest_path(spark, output_dir, marker=REPORT_MARKER)
 
 
 def run_rating_report(spark: SparkSession, export_path: str, output_dir: str,
@@ -68,25 +83,18 @@ def run_rating_report(spark: SparkSession, export_path: str, output_dir: str,
     return train_and_report(spark, CL.clean_listings(raw), output_dir, segment, features)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _report_dir(spark, tables_dir, segment, features=MD.FEATURES) -> str:
     tag = "" if tuple(features) == tuple(MD.FEATURES) else "_label_feature"
     return workspace.job_dir(spark, tables_dir, f"{segment}_rating_report{tag}")
 
 
 def _ensure_report(spark, tables_dir, segment="budget", features=MD.FEATURES) -> str:
+    """The newest finished report of a segment, produced first if there is none yet."""
     out = _report_dir(spark, tables_dir, segment, features)
-    if not _table_exists(spark, os.path.join(out, "metrics")):
+    if snapshots.latest(spark, out, marker=REPORT_MARKER) is None:
         run_rating_report(spark, os.path.join(tables_dir, "listing_export.parquet"), out,
                           segment, features)
-    return out
+    return latest_report(spark, out)
 
 
 def load_model(spark: SparkSession, tables_dir: str, segment: str = "budget") -> PipelineModel:
@@ -118,13 +126,13 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (and save) the budget forest; one row per feature with its importance."""
     out = _report_dir(spark, tables_dir, "budget")
     run_rating_report(spark, os.path.join(tables_dir, "listing_export.parquet"), out)
-    model = PipelineModel.load(os.path.join(out, "model"))
+    model = PipelineModel.load(os.path.join(latest_report(spark, out), "model"))
     return MD.feature_importances(spark, model)
 
 
 def forest_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _ensure_report(spark, tables_dir, "budget")
-    return spark.read.parquet(os.path.join(out, "predictions")).filter(
+    report = _ensure_report(spark, tables_dir, "budget")
+    return spark.read.parquet(os.path.join(report, "predictions")).filter(
         F.col("split") == "test").select("row_id", MD.LABEL, "prediction")
 
 
@@ -146,8 +154,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every parseable request with the saved budget model; scores are written."""
     model = load_model(spark, tables_dir, "budget")
     out = workspace.job_dir(spark, tables_dir, "request_scores")
-    score_frame(model, read_requests(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return snapshots.publish(score_frame(model, read_requests(spark, tables_dir)), out)
 
 
 def score_by_segment_frame(budget: PipelineModel, mid: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -167,9 +174,7 @@ def score_requests_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame
     budget = load_model(spark, tables_dir, "budget")
     mid = load_model(spark, tables_dir, "mid")
     out = workspace.job_dir(spark, tables_dir, "request_scores_by_segment")
-    score_by_segment_frame(budget, mid, read_requests(spark, tables_dir)).write.mode(
-        "overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return snapshots.publish(score_by_segment_frame(budget, mid, read_requests(spark, tables_dir)), out)
 
 
 def forest_cv_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +204,9 @@ def run_pages_to_rating_report(spark: SparkSession, pages_path: str, selectors_p
                                output_dir: str) -> DataFrame:
     """Stored pages -> harvested listings -> cleaned listings -> model and metrics."""
     harvest = H.run_harvest(spark, pages_path, selectors_path, os.path.join(output_dir, "harvest"))
-    cleaned_path = os.path.join(output_dir, "cleaned")
-    CL.clean_listings(harvest_as_export(harvest)).write.mode("overwrite").parquet(cleaned_path)
-    return train_and_report(spark, spark.read.parquet(cleaned_path), os.path.join(output_dir, "report"))
+    cleaned = snapshots.publish(CL.clean_listings(harvest_as_export(harvest)),
+                                os.path.join(output_dir, "cleaned"))
+    return train_and_report(spark, cleaned, os.path.join(output_dir, "report"))
 
 
 def pages_to_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,17 +68,23 @@ def merge_latest(state: DataFrame | None, current: DataFrame | None,
 
 
 def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFrame, table_root: str) -> DataFrame:
-    """Upsert the listings of ``pages`` into the versioned table at ``table_root``."""
-    base = snapshots.latest(spark, os.path.join(table_root, "state"))
+    """Upsert the listings of ``pages`` into the versioned table at ``table_root``.
+
+    A version's listings are written before its state, so a finished state
+    version always has finished listings; a new run takes a version number
+    no earlier attempt has used.
+    """
+    state_root, listings_root = os.path.join(table_root, "state"), os.path.join(table_root, "listings")
+    base = snapshots.latest(spark, state_root)
     state = current = None
     if base is not None:
-        state = snapshots.read_version(spark, os.path.join(table_root, "state"), base)
-        current = snapshots.read_version(spark, os.path.join(table_root, "listings"), base)
+        state = snapshots.read_version(spark, state_root, base)
+        current = snapshots.read_version(spark, listings_root, base)
     new_state, table = merge_latest(state, current, usable_fetches(pages), harvest_with_time(pages, selectors))
-    version = (base or 0) + 1
-    snapshots.write_version(table, os.path.join(table_root, "listings"), version)
-    snapshots.write_version(new_state, os.path.join(table_root, "state"), version)
-    return snapshots.read_version(spark, os.path.join(table_root, "listings"), version)
+    version = max(snapshots.next_version(spark, state_root), snapshots.next_version(spark, listings_root))
+    snapshots.write_version(table, listings_root, version)
+    snapshots.write_version(new_state, state_root, version)
+    return snapshots.read_version(spark, listings_root, version)
 
 
 def merge_recrawl_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +108,7 @@ def harvest_increment(spark: SparkSession, pages: DataFrame, selectors: DataFram
     todo = pages.filter(F.col("layout").isin(*LAYOUTS))
     earlier = [v for v in snapshots.committed(spark, runs_root) if v < version]
     if earlier:
-        done = spark.read.parquet(*[snapshots.version_path(runs_root, v) for v in earlier]).filter(
+        done = spark.read.parquet(*[snapshots.version_path(spark, runs_root, v) for v in earlier]).filter(
             F.col("slot") < 0).select("page_id")
         todo = todo.join(done, "page_id", "left_anti")
     rows = H.harvest_rows(todo, selectors)
@@ -118,22 +124,15 @@ def harvested_rows(spark: SparkSession, runs_root: str) -> DataFrame:
     finished = snapshots.committed(spark, runs_root)
     if not finished:
         return spark.createDataFrame([], H.harvest_schema())
-    return spark.read.parquet(*[snapshots.version_path(runs_root, v) for v in finished]).filter(
+    return spark.read.parquet(*[snapshots.version_path(spark, runs_root, v) for v in finished]).filter(
         F.col("slot") >= 0).select(*H.LISTING_ROW_COLUMNS)
 
 
 def run_resumable_harvest(spark: SparkSession, pages: DataFrame, selectors: DataFrame, root: str) -> DataFrame:
-    """Harvest only pages no committed run has done; a stopped run is redone under its
-    own number.  Returns all harvested rows so far."""
+    """Harvest only pages no finished run has done; a run that stopped before finishing
+    counts for nothing.  Returns all harvested rows so far."""
     runs_root = os.path.join(root, "runs")
-    all_runs = snapshots.versions(spark, runs_root)
-    if not all_runs:
-        run = 1
-    elif all_runs[-1][1]:
-        run = all_runs[-1][0] + 1
-    else:
-        run = all_runs[-1][0]
-    harvest_increment(spark, pages, selectors, runs_root, run)
+    harvest_increment(spark, pages, selectors, runs_root, snapshots.next_version(spark, runs_root))
     return harvested_rows(spark, runs_root)
 
 

@@ -19,12 +19,14 @@ _DIALECT = dict(quote='"', escape='"')
 
 
 def csv_sink(df: DataFrame, path: str, headers: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as a CSV folder; ``headers`` renames the columns in order."""
+    """Write ``df`` as a new CSV folder at ``path``; ``headers`` renames the columns in order.
+
+    The folder must not exist yet (jobs write each run to a fresh version folder).
+    """
     if headers is not None:
         df = df.toDF(*headers)
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .options(**_DIALECT)

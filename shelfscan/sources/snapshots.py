@@ -1,21 +1,33 @@
-"""Versioned table folders: ``<root>/<n>/`` holds version n, complete once Spark committed it.
-
-Jobs that update a table (upserts, resumable harvests, stream sinks) never
-overwrite the folder they read from: each update writes the next numbered
-folder and readers take the newest one that has Spark's ``_SUCCESS`` marker.
-A failed write leaves an incomplete folder that readers ignore and the next
-attempt of the same version replaces.  Paths go through Hadoop's FileSystem,
-so they may live on any store the cluster mounts.
+"""Versioned outputs: every write goes to a fresh folder, readers take the newest finished one.
+
+A table (or any job output) at ``<root>`` is a set of folders named
+``<version>-<attempt>``.  A version is finished when one of its attempts has
+its completion marker (Spark's ``_SUCCESS`` by default).  Writers never
+overwrite or delete anything: a rerun publishes the next version, and a retry
+of a version whose earlier attempt failed writes a new attempt beside it, so an
+unfinished write is never visible and never in the way.  Paths go through
+Hadoop's FileSystem, so they may live on any store the cluster mounts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_SUCCESS"
 
-def _fs(spark: SparkSession, path: str):
+
+def _jvm_path(spark: SparkSession, *parts: str):
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    path = jvm.org.apache.hadoop.fs.Path(parts[0])
+    for part in parts[1:]:
+        path = jvm.org.apache.hadoop.fs.Path(path, part)
+    return path
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = _jvm_path(spark, path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
@@ -29,37 +41,92 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    """(version, committed) for every numbered folder under ``root``, ascending."""
+def _attempts(spark: SparkSession, root: str, marker: str = MARKER) -> list[tuple[int, int, bool]]:
+    """(version, attempt, finished) for every attempt folder under ``root``."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.isdigit():
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(name), bool(done)))
+        version, _, attempt = name.partition("-")
+        if status.isDirectory() and version.isdigit() and attempt.isdigit():
+            done = fs.exists(_jvm_path(spark, status.getPath().toString(), marker))
+            out.append((int(version), int(attempt), bool(done)))
     return sorted(out)
 
 
-def committed(spark: SparkSession, root: str) -> list[int]:
-    return [v for v, done in versions(spark, root) if done]
+def _name(version: int, attempt: int) -> str:
+    return f"{version:010d}-{attempt:03d}"
+
+
+def committed(spark: SparkSession, root: str, marker: str = MARKER) -> list[int]:
+    """Finished versions, ascending."""
+    return sorted({v for v, _a, done in _attempts(spark, root, marker) if done})
 
 
-def latest(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed version (below ``before`` when given)."""
-    found = [v for v in committed(spark, root) if before is None or v < before]
+def latest(spark: SparkSession, root: str, before: int | None = None, marker: str = MARKER) -> int | None:
+    """The newest finished version (below ``before`` when given)."""
+    found = [v for v in committed(spark, root, marker) if before is None or v < before]
     return found[-1] if found else None
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{version:010d}"
+def next_version(spark: SparkSession, root: str) -> int:
+    """One above every version that exists, finished or not."""
+    return max((v for v, _a, _d in _attempts(spark, root)), default=0) + 1
+
+
+def version_path(spark: SparkSession, root: str, version: int, marker: str = MARKER) -> str:
+    """The folder of a finished version."""
+    for v, attempt, done in _attempts(spark, root, marker):
+        if v == version and done:
+            return f"{root.rstrip('/')}/{_name(v, attempt)}"
+    raise FileNotFoundError(f"no finished version {version} under {root}")
+
+
+def write_attempt(spark: SparkSession, root: str, version: int, write: Callable[[str], None],
+                  marker: str = MARKER) -> str:
+    """Run ``write(path)`` into a fresh attempt folder of ``version``; skip if it is finished.
+
+    Returns the folder of the finished version.
+    """
+    attempts = [(a, done) for v, a, done in _attempts(spark, root, marker) if v == version]
+    if any(done for _a, done in attempts):
+        return version_path(spark, root, version, marker)
+    attempt = max((a for a, _d in attempts), default=-1) + 1
+    path = f"{root.rstrip('/')}/{_name(version, attempt)}"
+    write(path)
+    return path
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as parquet version ``version`` of the table at ``root`` (idempotent)."""
+    return write_attempt(df.sparkSession, root, version, lambda path: df.write.parquet(path))
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of the parquet table at ``root`` and return it."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_version(df, root, next_version(spark, root)))
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+    return spark.read.parquet(version_path(spark, root, version))
+
+
+def read_latest(spark: SparkSession, root: str, schema: str | None = None,
+                marker: str = MARKER) -> DataFrame:
+    """The newest finished version of a parquet table (empty with ``schema`` when there is none)."""
+    version = latest(spark, root, marker=marker)
+    if version is None:
+        if schema is None:
+            raise FileNotFoundError(f"no finished version under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(spark, root, version, marker))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, version))
+def latest_path(spark: SparkSession, root: str, marker: str = MARKER) -> str:
+    version = latest(spark, root, marker=marker)
+    if version is None:
+        raise FileNotFoundError(f"no finished version under {root}")
+    return version_path(spark, root, version, marker)

@@ -71,13 +71,6 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     snapshots.write_version(merged, root, version)
 
 
-def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    version = snapshots.latest(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return snapshots.read_version(spark, root, version)
-
-
 # -- harvest as pages arrive ----------------------------------------------------------
 
 def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -119,7 +112,7 @@ def run_stream_latest_upsert(spark: SparkSession, tables_dir: str, root: str) ->
           os.path.join(root, "checkpoint"))
     schema = ("url string, slot int, page_id long, fetched_at timestamp, layout string, "
               "name string, price string, rating string, ram_gb string, storage_gb string")
-    return read_latest(spark, table_root, schema).select(*RC.CURRENT_COLUMNS)
+    return snapshots.read_latest(spark, table_root, schema).select(*RC.CURRENT_COLUMNS)
 
 
 def stream_latest_page_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +139,7 @@ def run_stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str, root: s
         ),
         os.path.join(root, "checkpoint"),
     )
-    return read_latest(spark, table_root,
+    return snapshots.read_latest(spark, table_root,
                        "layout string, hour_start timestamp, n_fetches long, n_usable long")
 
 
@@ -174,7 +167,7 @@ def run_stream_request_volume(spark: SparkSession, tables_dir: str, root: str,
         ),
         os.path.join(root, "checkpoint"),
     )
-    return read_latest(spark, table_root, "window_start timestamp, n long, n_scorable long")
+    return snapshots.read_latest(spark, table_root, "window_start timestamp, n long, n_scorable long")
 
 
 def stream_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +203,7 @@ def run_stream_clean_exports(spark: SparkSession, tables_dir: str, root: str) ->
         os.path.join(root, "checkpoint"),
     )
     schema = "row_id long, name string, price double, rating double, ram_gb int, storage_gb int"
-    return read_latest(spark, table_root, schema).select(*CL.LISTING_COLUMNS)
+    return snapshots.read_latest(spark, table_root, schema).select(*CL.LISTING_COLUMNS)
 
 
 def stream_clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

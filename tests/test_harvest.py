@@ -11,6 +11,7 @@ from shelfscan.operators import layouts as L
 from shelfscan.operators import markup as M
 from shelfscan.plans import harvest as H
 from shelfscan.schemas import SEARCH_PAGES, SHOP_SELECTORS
+from shelfscan.sources import snapshots
 
 SELECTORS = [
     (101, "a", "rating", "span", "rv-stars"),
@@ -152,5 +153,5 @@ def test_quarantine_gives_one_reason_per_fetch_and_passes_the_rest(spark, scratc
     bad = H.quarantine_pages(spark, pages, selectors, f"{scratch}/bad", f"{scratch}/passed")
     assert sorted((r.page_id, r.reason) for r in bad.collect()) == [
         (3, "http_error"), (4, "empty"), (5, "unknown_layout"), (6, "timeout"), (7, "no_listings")]
-    passed = spark.read.parquet(f"{scratch}/passed")
+    passed = snapshots.read_latest(spark, f"{scratch}/passed")
     assert sorted(set(r.page_id for r in passed.collect())) == [1, 2]

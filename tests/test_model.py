@@ -36,7 +36,7 @@ def test_report_beats_the_mean_and_is_repeatable(spark, sf001, scratch):
     first = R.run_rating_report(spark, export, os.path.join(scratch, "one")).first()
     again = R.run_rating_report(spark, export, os.path.join(scratch, "two")).first()
     assert first == again
-    scored = spark.read.parquet(os.path.join(scratch, "one", "predictions"))
+    scored = spark.read.parquet(os.path.join(R.latest_report(spark, os.path.join(scratch, "one")), "predictions"))
     train = scored.filter(F.col("split") == "train")
     test = scored.filter(F.col("split") == "test")
     mean = train.agg(F.avg("rating")).first()[0]

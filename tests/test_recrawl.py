@@ -35,7 +35,7 @@ def test_resumed_harvest_equals_one_harvest(spark, sf001, scratch):
     first_half = pages.filter(F.col("page_id") % 2 == 0)
     RC.run_resumable_harvest(spark, first_half, selectors, scratch)
     # A run that stopped before committing leaves an incomplete folder behind.
-    os.makedirs(os.path.join(scratch, "runs", "0000000002"))
+    os.makedirs(os.path.join(scratch, "runs", "0000000002-000"))
     done = RC.run_resumable_harvest(spark, pages, selectors, scratch)
     assert_same(done, want)
     again = RC.run_resumable_harvest(spark, pages, selectors, scratch)

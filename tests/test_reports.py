@@ -54,8 +54,9 @@ def test_csv_round_trip_keeps_awkward_texts(spark, scratch):
             (2, "two\nlines", "₹1,299", "8", None, None),
             (3, "Café Mocha X", "7,499.", " 4.3 ", "0", "64")]
     df = spark.createDataFrame(rows, LS.CSV_SCHEMA)
-    csvfiles.csv_sink(df, scratch, csvfiles.CSV_HEADERS)
-    back = csvfiles.csv_scan(spark, scratch, LS.CSV_SCHEMA)
+    path = f"{scratch}/csv"
+    csvfiles.csv_sink(df, path, csvfiles.CSV_HEADERS)
+    back = csvfiles.csv_scan(spark, path, LS.CSV_SCHEMA)
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(tuple(r) for r in back.collect()) == sorted(expected)
 
