@@ -80,19 +80,19 @@ def titles_with_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_models_across_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct title with its cluster (named by the cluster's smallest title)."""
+    """One row per distinct title with its cluster (named by the cluster's smallest trimmed title)."""
     workspace.shared_dir(spark)
     # Both are read in every propagation round: materialise them once.
     titles = titles_with_sources(spark, tables_dir).checkpoint()
     labels = connected_titles(spark, title_keys(titles).checkpoint())
     clusters = labels.groupBy("label").agg(
-        F.min("title").alias("cluster"), F.count(F.lit(1)).alias("cluster_titles")
+        F.min(F.trim("title")).alias("cluster"), F.count(F.lit(1)).alias("cluster_titles")
     )
     return (
         titles.join(labels, "title", "left")
         .join(clusters, "label", "left")
         .select(
-            F.coalesce("cluster", "title").alias("cluster"),
+            F.coalesce("cluster", F.trim("title")).alias("cluster"),
             "title",
             "sources",
             F.col("n_rows").cast("bigint"),
