@@ -19,15 +19,18 @@ def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_page_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page url with a usable fetch: the latest one (fetched_at, then page_id) and fetch counts."""
     return C.latest_page_fetch(C.fetch_meta(read_search_pages(spark, tables_dir)))
 
 
 def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest pages still lacking a usable fetch, with failed-fetch count and last status, for retries."""
     return C.crawl_gaps(page_manifest(spark, tables_dir),
                         C.fetch_meta(read_search_pages(spark, tables_dir)))
 
 
 def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl health per layout and HTTP status: fetches, distinct urls, empty bodies, time span."""
     return C.fetch_status_summary(C.fetch_meta(read_search_pages(spark, tables_dir)))
 
 

@@ -27,6 +27,7 @@ LISTING_ROW_COLUMNS = ["page_id", "slot", "layout", "url", *A.LISTING_TEXT_COLUM
 
 
 def harvest_schema() -> str:
+    """Schema of harvested listing rows, for empty results."""
     texts = ", ".join(f"{c} string" for c in A.LISTING_TEXT_COLUMNS)
     return f"page_id long, slot int, layout string, url string, {texts}"
 
@@ -45,6 +46,7 @@ def elements(spark: SparkSession, tables_dir: str, layouts=None, text_fields=Non
 
 
 def fields(spark: SparkSession, tables_dir: str, layouts=("a", "b"), mode: str = L.INTENDED) -> DataFrame:
+    """Field values of the usable pages of ``layouts`` under one rule set."""
     return L.extract_fields(elements(spark, tables_dir, layouts, L.TEXT_FIELDS), layouts, mode)
 
 
@@ -95,42 +97,51 @@ def harvest_listings_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def html_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every selector match on every usable page: page, selector, field and position."""
     return M.html_select_all(elements(spark, tables_dir, text_fields=()))
 
 
 def html_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded text of every selector match (comments, scripts and styles left out)."""
     return M.html_text(elements(spark, tables_dir))
 
 
 def html_select_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each selector's first match per usable page (null when none) and its match count."""
     pages = read_search_pages(spark, tables_dir)
     selectors = read_selectors(spark, tables_dir)
     return M.html_select_first(pages, selectors, M.page_elements(pages, selectors))
 
 
 def join_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable layout a page: its title texts in document order joined by single spaces."""
     pages = _pages(spark, tables_dir, ["a"])
     selectors = read_selectors(spark, tables_dir)
     return M.join_fragments(pages, selectors, M.page_elements(pages, selectors, ("name",)), "a", "name")
 
 
 def fields_layout_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout a values (name, price, rating, RAM, storage) under the intended rules."""
     return L.fields_output(fields(spark, tables_dir, ("a",), L.INTENDED))
 
 
 def fields_layout_a_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout a values under the compatibility rules (digit-only ratings, page-wide specs)."""
     return L.fields_output(fields(spark, tables_dir, ("a",), L.LITERAL))
 
 
 def fields_layout_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout b values under the intended rules (both rupee-sign forms, specs from bullets)."""
     return L.fields_output(fields(spark, tables_dir, ("b",), L.INTENDED))
 
 
 def fields_layout_b_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout b values under the compatibility rules (garbled-sign prices, no RAM)."""
     return L.fields_output(fields(spark, tables_dir, ("b",), L.LITERAL))
 
 
 def fields_layout_b_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout b values the diagnostic way: verbatim texts, RAM and storage for every bullet."""
     return L.fields_output(fields(spark, tables_dir, ("b",), L.RAW))
 
 
@@ -140,6 +151,7 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values per field over both shops, with the shortfall against the longest field."""
     return A.field_counts(fields(spark, tables_dir, ("a", "b"), L.INTENDED))
 
 
@@ -149,10 +161,12 @@ def layout_b_extraction_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows by global position, as padded per-field lists pair them."""
     return A.align_by_position(fields(spark, tables_dir, ("a", "b"), L.INTENDED))
 
 
 def align_by_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows by attaching each value to the product name it follows on its page."""
     return A.align_by_anchor(fields(spark, tables_dir, ("a", "b"), L.INTENDED))
 
 
@@ -165,21 +179,25 @@ def extract_specs_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decimal star rating of every layout a rating element ('8' when none)."""
     return L.element_values(elements(spark, tables_dir, ["a"], ("rating",)), "a", "rating",
                             T.extract_rating(F.col("text")), "rating")
 
 
 def extract_rating_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digit run before the star phrase of every layout a rating element ('8' when none)."""
     return L.element_values(elements(spark, tables_dir, ["a"], ("rating",)), "a", "rating",
                             T.extract_rating(F.col("text"), literal=True), "rating")
 
 
 def extract_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rupee amount of every layout b price element, either sign form ('8000' when none)."""
     return L.element_values(elements(spark, tables_dir, ["b"], ("price",)), "b", "price",
                             T.extract_price(F.col("text")), "price")
 
 
 def extract_price_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rupee amount after the garbled sign only, for every layout b price element."""
     return L.element_values(elements(spark, tables_dir, ["b"], ("price",)), "b", "price",
                             T.extract_price(F.col("text"), literal=True), "price")
 
@@ -210,6 +228,7 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
 
 
 def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored fetches that cannot yield listings, each with its first failing check."""
     out = workspace.job_dir(spark, tables_dir, "quarantine_bad_pages")
     return quarantine_pages(
         spark, read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir),

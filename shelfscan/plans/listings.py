@@ -29,10 +29,12 @@ from shelfscan.sources.tables import read_export, read_requests
 
 
 def export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported listing rows."""
     return read_export(spark, tables_dir)
 
 
 def cleaned(spark: SparkSession, tables_dir: str, literal: bool = False) -> DataFrame:
+    """Exported rows typed, filled, repaired and (unless literal) deduplicated."""
     return CL.clean_listings(read_export(spark, tables_dir), literal)
 
 
@@ -52,18 +54,22 @@ def run_clean_listings(spark: SparkSession, export_path: str, output_path: str,
 # -- entry points: parsing single columns ---------------------------------------
 
 def parse_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported price texts as numbers: commas removed, anything else not a number is null."""
     return export(spark, tables_dir).select("row_id", T.parse_price("prices").alias("price"))
 
 
 def repair_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported ratings as numbers, with values above five pulled back by four once."""
     return export(spark, tables_dir).select("row_id", T.repair_rating("reviews").alias("rating"))
 
 
 def fill_ram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported RAM as whole gigabytes, missing or malformed values filled with 4."""
     return export(spark, tables_dir).select("row_id", T.fill_ram("ram_spec").alias("ram_gb"))
 
 
 def extract_specs_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RAM and storage read from each exported title ('6GB RAM, 128GB Storage'), with fallbacks."""
     specs = T.extract_specs_compact(F.col("mobile_name"))
     return export(spark, tables_dir).select("row_id", specs.alias("s")).select(
         "row_id", "s.ram_gb", "s.storage_gb"
@@ -71,6 +77,7 @@ def extract_specs_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_requests_frame(requests: DataFrame) -> DataFrame:
+    """Scoring requests with price, RAM and storage parsed to numbers (bad text to null)."""
     return requests.select(
         "request_id",
         "requested_at",
@@ -81,38 +88,46 @@ def parse_requests_frame(requests: DataFrame) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating requests table typed for scoring."""
     return parse_requests_frame(read_requests(spark, tables_dir))
 
 
 # -- entry points: cleaning and segments ----------------------------------------
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, deduplicated listings, published as a table."""
     out = workspace.job_dir(spark, tables_dir, "clean_listings", "listings")
     return run_clean_listings(spark, os.path.join(tables_dir, "listing_export.parquet"), out).select(
         *CL.LISTING_COLUMNS)
 
 
 def clean_listings_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported row typed, filled and repaired, repeats kept."""
     return cleaned(spark, tables_dir, literal=True)
 
 
 def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct exported listing (five texts), with its first row id and size."""
     return CL.dedup_export(export(spark, tables_dir))
 
 
 def filter_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings priced below 10,000."""
     return CL.filter_budget(cleaned(spark, tables_dir))
 
 
 def filter_mid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings priced from 10,000 up to but excluding 40,000."""
     return CL.filter_mid(cleaned(spark, tables_dir))
 
 
 def drop_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings whose model inputs and label are all present."""
     return CL.drop_nulls(cleaned(spark, tables_dir))
 
 
 def project_model_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget listings narrowed to the model's features and label."""
     return CL.project_model_columns(CL.filter_budget(cleaned(spark, tables_dir)))
 
 
@@ -132,6 +147,7 @@ def write_segments(listings: DataFrame, output_dir: str) -> str:
 
 
 def write_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget and mid listings published with one readable folder per segment."""
     out = write_segments(cleaned(spark, tables_dir), workspace.job_dir(spark, tables_dir, "price_segments"))
     return spark.read.parquet(out).select("row_id", "segment", *CL.LISTING_VALUES)
 
@@ -145,50 +161,62 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- entry points: profiles and reports -----------------------------------------
 
 def describe_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each model column per split."""
     return P.describe_splits(spark, split_rows(spark, tables_dir))
 
 
 def preview_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty cleaned listings with the smallest row ids."""
     return P.preview(cleaned(spark, tables_dir), 20)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repeatable 70/30 split of trainable budget listings."""
     return split_rows(spark, tables_dir).select("row_id", "split")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget listings as [price, RAM, storage] feature lists next to the rating label."""
     return MD.assemble_features(CL.filter_budget(cleaned(spark, tables_dir)))
 
 
 def spec_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, min and max training rating per RAM and storage combination."""
     return P.spec_rating_means(split_rows(spark, tables_dir).filter(F.col("split") == "train"))
 
 
 def spec_config_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, priced listings, average price and rating per RAM and storage configuration."""
     return P.spec_config_counts(cleaned(spark, tables_dir))
 
 
 def cheapest_per_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest cleaned listing per RAM and storage configuration."""
     return P.cheapest_per_spec(cleaned(spark, tables_dir))
 
 
 def top_rated_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best-rated budget phones, cheapest first among equals."""
     return P.top_rated_budget(cleaned(spark, tables_dir), 20)
 
 
 def price_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and average rating per 5,000-rupee price band."""
     return P.price_band_counts(cleaned(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per repaired rating value, exposing leftover fallbacks."""
     return P.rating_distribution(cleaned(spark, tables_dir))
 
 
 def model_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, export runs and first export time per exact listing title."""
     return P.model_listing_counts(export(spark, tables_dir))
 
 
 def export_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export run: rows, padding, unpriced, unparseable prices and repeats."""
     return P.export_quality_summary(export(spark, tables_dir))
 
 
@@ -198,14 +226,17 @@ def listing_export_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct titles per export run (HyperLogLog++)."""
     return P.approx_distinct_titles(export(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated price quartiles and upper percentiles of cleaned listings."""
     return P.approx_price_quantiles(cleaned(spark, tables_dir))
 
 
 def sample_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of exported rows for manual review."""
     return P.sample_rows(export(spark, tables_dir), 0.01, 42)
 
 

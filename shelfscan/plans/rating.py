@@ -105,6 +105,7 @@ def load_model(spark: SparkSession, tables_dir: str, segment: str = "budget") ->
 # -- entry points -----------------------------------------------------------------
 
 def rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and evaluate the budget model from exported listings: sizes, RMSE, R squared."""
     return run_rating_report(spark, os.path.join(tables_dir, "listing_export.parquet"),
                              _report_dir(spark, tables_dir, "budget"))
 
@@ -118,6 +119,7 @@ def rating_report_label_feature(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def mid_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same model and metrics on the mid price segment (its model is saved too)."""
     return run_rating_report(spark, os.path.join(tables_dir, "listing_export.parquet"),
                              _report_dir(spark, tables_dir, "mid"), "mid")
 
@@ -131,20 +133,24 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the saved budget model for the held-out budget listings."""
     report = _ensure_report(spark, tables_dir, "budget")
     return spark.read.parquet(os.path.join(report, "predictions")).filter(
         F.col("split") == "test").select("row_id", MD.LABEL, "prediction")
 
 
 def eval_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root mean squared error of the budget model on its held-out listings."""
     return MD.eval_rmse(forest_predict(spark, tables_dir))
 
 
 def eval_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficient of determination of the budget model on its held-out listings."""
     return MD.eval_r2(forest_predict(spark, tables_dir))
 
 
 def score_frame(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Requests with all three inputs parsed, scored by ``model``."""
     return MD.score(model, LS.parse_requests_frame(requests)).select(
         "request_id", "price", "ram_gb", "storage_gb", "prediction"
     )
@@ -158,6 +164,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_by_segment_frame(budget: PipelineModel, mid: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Requests scored by the model of their own price segment; 'none' gets null."""
     parsed = LS.parse_requests_frame(requests).filter(
         F.col("price").isNotNull() & F.col("ram_gb").isNotNull() & F.col("storage_gb").isNotNull()
     ).withColumn("segment", CL.segment_name(F.col("price")))
@@ -171,6 +178,7 @@ def score_by_segment_frame(budget: PipelineModel, mid: PipelineModel, requests:
 
 
 def score_requests_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score requests with the saved model of their price segment; scores are published."""
     budget = load_model(spark, tables_dir, "budget")
     mid = load_model(spark, tables_dir, "mid")
     out = workspace.job_dir(spark, tables_dir, "request_scores_by_segment")
@@ -210,6 +218,7 @@ def run_pages_to_rating_report(spark: SparkSession, pages_path: str, selectors_p
 
 
 def pages_to_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow from stored pages to model metrics."""
     return run_pages_to_rating_report(
         spark, os.path.join(tables_dir, "search_pages.parquet"),
         os.path.join(tables_dir, "shop_selectors.parquet"),

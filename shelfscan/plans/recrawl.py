@@ -137,6 +137,7 @@ def run_resumable_harvest(spark: SparkSession, pages: DataFrame, selectors: Data
 
 
 def resume_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest stored pages restartably: a rerun finishes the work without losing or repeating rows."""
     root = workspace.job_dir(spark, tables_dir, "resumable_harvest")
     return run_resumable_harvest(spark, read_search_pages(spark, tables_dir),
                                  read_selectors(spark, tables_dir), root)
@@ -145,6 +146,7 @@ def resume_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports over harvested rows ---------------------------------------------------
 
 def parsed_price(c="price"):
+    """A harvested price text as a number (commas removed)."""
     return T.parse_price(c)
 
 
@@ -166,6 +168,7 @@ def price_changes(pages: DataFrame, selectors: DataFrame) -> DataFrame:
 
 
 def price_changes_on_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose price differs between a page's two latest usable fetches."""
     return price_changes(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir))
 
 
@@ -191,6 +194,7 @@ def model_key(name="name"):
 
 
 def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two shops' lowest prices for the same phone model, and which is cheaper."""
     rows = _harvest_rows(spark, tables_dir).select(
         "layout", model_key().alias("model"), parsed_price().alias("price")
     ).filter(F.col("price").isNotNull() & (F.length("model") > 0))

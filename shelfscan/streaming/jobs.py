@@ -74,6 +74,7 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
 # -- harvest as pages arrive ----------------------------------------------------------
 
 def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Harvest pages as they arrive into versioned batches under ``root``; returns all rows."""
     selectors = read_selectors(spark, tables_dir)
     runs_root = os.path.join(root, "runs")
 
@@ -93,6 +94,7 @@ def stream_harvest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- latest listings per url as pages arrive -----------------------------------------
 
 def run_stream_latest_upsert(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Keep each url's latest usable listings from the page stream; returns the table."""
     selectors = read_selectors(spark, tables_dir)
     state_root, table_root = os.path.join(root, "state"), os.path.join(root, "listings")
 
@@ -125,6 +127,7 @@ def stream_latest_page_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str, root: str,
                                    lateness: str = FETCH_LATENESS) -> DataFrame:
+    """Fetch counts per layout and hour from the page stream; returns the table."""
     pages = read_stream(spark, tables_dir, "search_pages").withWatermark("fetched_at", lateness)
     fetches = pages.select("page_id", "layout", "fetched_at", C.usable_flag().alias("usable")) \
         .dropDuplicatesWithinWatermark(["page_id"])
@@ -151,6 +154,7 @@ def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_stream_request_volume(spark: SparkSession, tables_dir: str, root: str,
                               lateness: str = REQUEST_LATENESS) -> DataFrame:
+    """Request counts per quarter hour from the request stream; returns the table."""
     requests = read_stream(spark, tables_dir, "rating_requests").withWatermark("requested_at", lateness)
     scorable = (
         T.parse_number("price").isNotNull() & T.parse_number("ram_gb").isNotNull()
@@ -179,6 +183,7 @@ def stream_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- scoring and cleaning -----------------------------------------------------------------
 
 def run_stream_score_requests(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Score arriving requests with the saved budget model; returns the scores."""
     model = R.load_model(spark, tables_dir, "budget")
     scores = R.score_frame(model, read_stream(spark, tables_dir, "rating_requests"))
     sink = os.path.join(root, "scores")
@@ -193,6 +198,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_clean_exports(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Cleaned, deduplicated listings from the export stream; returns the table."""
     typed = CL.type_listings(read_stream(spark, tables_dir, "listing_export"))
     firsts = typed.groupBy(*CL.LISTING_VALUES).agg(F.min("row_id").alias("row_id"))
     table_root = os.path.join(root, "listings")
