@@ -151,17 +151,25 @@ def parsed_price(c="price"):
 
 
 def price_changes(pages: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Listings whose price differs between a url's two latest usable fetches."""
+    """Listings whose price differs between a url's two latest usable fetches.
+
+    The two latest fetches per url come from a top-2 window (cut map-side before
+    the shuffle); both fetches' rows then meet in one aggregate per (url, name),
+    so the pages are parsed once and nothing is joined back.
+    """
     order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     ranked = usable_fetches(pages).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 2)
     rows = H.harvest_rows(pages, selectors).filter(F.col("name").isNotNull())
     per_name = rows.groupBy("page_id", "name").agg(F.min_by("price", "slot").alias("price"))
     tagged = per_name.join(ranked.select("page_id", "url", "rank"), "page_id")
-    new = tagged.filter(F.col("rank") == 1).select(
-        "url", "name", F.col("page_id").alias("new_page_id"), parsed_price().alias("new_price"))
-    old = tagged.filter(F.col("rank") == 2).select(
-        "url", "name", F.col("page_id").alias("old_page_id"), parsed_price().alias("old_price"))
-    return old.join(new, ["url", "name"]).filter(
+    newer, older = F.col("rank") == 1, F.col("rank") == 2
+    pairs = tagged.groupBy("url", "name").agg(
+        F.max(F.when(older, F.col("page_id"))).alias("old_page_id"),
+        F.max(F.when(newer, F.col("page_id"))).alias("new_page_id"),
+        F.max(F.when(older, parsed_price())).alias("old_price"),
+        F.max(F.when(newer, parsed_price())).alias("new_price"),
+    )
+    return pairs.filter(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
         & (F.col("old_price") != F.col("new_price"))
     ).select("url", "name", "old_page_id", "new_page_id", "old_price", "new_price")

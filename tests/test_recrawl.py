@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -42,7 +43,32 @@ def test_resumed_harvest_equals_one_harvest(spark, sf001, scratch):
     assert_same(again, want)
 
 
-def test_price_changes_compare_the_two_latest_fetches(spark, sf001):
-    got = RC.price_changes_on_refetch(spark, sf001)
-    assert got.filter(F.col("old_price") == F.col("new_price")).count() == 0
-    assert got.select("url", "name").distinct().count() == got.count()
+def _number(text):
+    if text is None:
+        return None
+    text = text.replace(",", "")
+    return float(text.strip()) if re.fullmatch(r"\s*[+-]?[0-9]+(\.[0-9]*)?\s*", text) else None
+
+
+def test_price_changes_equal_a_brute_force(spark, sf001):
+    pages = read_search_pages(spark, sf001)
+    selectors = read_selectors(spark, sf001)
+    fetches = {}
+    for m in RC.usable_fetches(pages).collect():
+        fetches.setdefault(m.url, []).append((m.fetched_at, m.page_id))
+    first_price = {}
+    for r in sorted(H.harvest_rows(pages, selectors).collect(), key=lambda r: r.slot):
+        if r.name is not None:
+            first_price.setdefault((r.page_id, r.name), r.price)
+    want = set()
+    for url, seen in fetches.items():
+        if len(seen) < 2:
+            continue
+        (_, new_id), (_, old_id) = sorted(seen, reverse=True)[:2]
+        for (page_id, name), price in first_price.items():
+            if page_id == old_id and (new_id, name) in first_price:
+                old, new = _number(price), _number(first_price[(new_id, name)])
+                if old is not None and new is not None and old != new:
+                    want.add((url, name, old_id, new_id, old, new))
+    got = {tuple(r) for r in RC.price_changes_on_refetch(spark, sf001).collect()}
+    assert got == want and len(got) > 0
