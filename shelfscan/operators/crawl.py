@@ -35,10 +35,21 @@ def page_manifest(targets: DataFrame) -> DataFrame:
 
 
 def page_scan(pages: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """Distinct stored fetches, restricted to manifest URLs when a manifest is given."""
+    """Distinct stored fetches, restricted to manifest URLs when a manifest is given.
+
+    The URL test runs on a narrow (page_id, url) projection; the fetches, bodies
+    included, are then shuffled once, by page_id, which serves both the filter
+    and the removal of stored copies.
+    """
     fetches = pages.select(*FETCH_COLUMNS)
     if manifest is not None:
-        fetches = fetches.join(manifest.select("url").distinct(), "url", "left_semi")
+        wanted = (
+            fetches.select("page_id", "url")
+            .join(manifest.select("url").distinct(), "url", "left_semi")
+            .select("page_id")
+            .distinct()
+        )
+        fetches = fetches.join(wanted, "page_id", "left_semi")
     return fetches.dropDuplicates(["page_id"]).select(*FETCH_COLUMNS)
 
 
