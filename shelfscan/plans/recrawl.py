@@ -180,9 +180,9 @@ def price_changes_on_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_changes(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir))
 
 
-def segment_counts_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layout_segment_counts(rows: DataFrame) -> DataFrame:
     """Harvested rows per layout and price segment: all six combinations, 0 allowed."""
-    rows = _harvest_rows(spark, tables_dir).withColumn("segment", segment_name(parsed_price()))
+    rows = rows.withColumn("segment", segment_name(parsed_price()))
     combos = [(lay, seg) for lay in LAYOUTS for seg in SEGMENTS]
     counts = rows.agg(*[
         F.count_if((F.col("layout") == lay) & (F.col("segment") == seg)).alias(f"{lay}_{seg}")
@@ -195,18 +195,23 @@ def segment_counts_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])).alias("c")).select("c.layout", "c.segment", "c.n")
 
 
+def segment_counts_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvested listings per shop layout and price segment."""
+    return layout_segment_counts(_harvest_rows(spark, tables_dir))
+
+
 def model_key(name="name"):
     """The phone model a title names: text before the first '(' or '|', trimmed, lower-cased."""
     head = F.regexp_extract(F.col(name), r"^([^(|]*)", 1)
     return F.lower(F.regexp_replace(head, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
-def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two shops' lowest prices for the same phone model, and which is cheaper."""
-    rows = _harvest_rows(spark, tables_dir).select(
+def compare_shop_prices(rows: DataFrame) -> DataFrame:
+    """Per phone model seen in both layouts: each shop's lowest price, row counts, the cheaper shop."""
+    priced = rows.select(
         "layout", model_key().alias("model"), parsed_price().alias("price")
     ).filter(F.col("price").isNotNull() & (F.length("model") > 0))
-    per_model = rows.groupBy("model").agg(
+    per_model = priced.groupBy("model").agg(
         F.min(F.when(F.col("layout") == "a", F.col("price"))).alias("min_price_a"),
         F.min(F.when(F.col("layout") == "b", F.col("price"))).alias("min_price_b"),
         F.count_if(F.col("layout") == "a").cast("bigint").alias("n_a"),
@@ -218,3 +223,8 @@ def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("same"))
     )
     return per_model.select("model", "min_price_a", "min_price_b", "n_a", "n_b", cheaper.alias("cheaper"))
+
+
+def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two shops' lowest prices for the same phone model, and which is cheaper."""
+    return compare_shop_prices(_harvest_rows(spark, tables_dir))
