@@ -228,3 +228,25 @@ def compare_shop_prices(rows: DataFrame) -> DataFrame:
 def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two shops' lowest prices for the same phone model, and which is cheaper."""
     return compare_shop_prices(_harvest_rows(spark, tables_dir))
+
+
+def utc_day(ts: str = "fetched_at"):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def model_price_history(rows: DataFrame) -> DataFrame:
+    """Per phone model, shop layout and UTC fetch day: the lowest price and the priced rows."""
+    priced = rows.select(
+        model_key().alias("model"), "layout", utc_day().alias("day"), parsed_price().alias("price")
+    ).filter(F.col("price").isNotNull() & (F.length("model") > 0))
+    return priced.groupBy("model", "layout", "day").agg(
+        F.min("price").alias("min_price"), F.count(F.lit(1)).alias("n_listings")
+    )
+
+
+def price_history_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lowest harvested price of each phone model in each shop, from every usable fetch."""
+    pages = read_search_pages(spark, tables_dir)
+    return model_price_history(harvest_with_time(pages, read_selectors(spark, tables_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,21 @@ def test_model_clusters_are_connected_components(spark):
     for title, label in labels.items():
         groups.setdefault(label, set()).add(title)
     assert sorted(len(g) for g in groups.values()) == [1, 2, 3]
+
+
+def test_price_history_equals_a_brute_force(spark, sf001):
+    rows = RC.harvest_with_time(RC.read_search_pages(spark, sf001), RC.read_selectors(spark, sf001)).collect()
+    want = {}
+    for r in rows:
+        if r.name is None or r.price is None:
+            continue
+        model = re.split(r"[(|]", r.name, maxsplit=1)[0].strip().lower()
+        text = r.price.replace(",", "")
+        if not model or not re.fullmatch(r"\s*[+-]?[0-9]+(\.[0-9]*)?\s*", text):
+            continue
+        key = (model, r.layout, r.fetched_at.date())
+        low, n = want.get(key, (float("inf"), 0))
+        want[key] = (min(low, float(text)), n + 1)
+    got = {(r.model, r.layout, r.day): (r.min_price, r.n_listings)
+           for r in RC.price_history_per_model(spark, sf001).collect()}
+    assert got == want and len(got) > 0
