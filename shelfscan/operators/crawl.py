@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.markup import MAX_BROADCAST_SELECTORS
+from shelfscan.operators import markup as M
 
 FETCH_COLUMNS = ["page_id", "layout", "page_no", "url", "fetched_at", "http_status", "html"]
 
@@ -129,8 +129,8 @@ def quarantine_reasons(meta: DataFrame, selectors: DataFrame, name_counts: DataF
     ``name_counts`` holds (page_id, n_names) for usable pages of known layouts.
     """
     layouts = selectors.select("layout").distinct().withColumn("known", F.lit(True))
-    if selectors.count() <= MAX_BROADCAST_SELECTORS:
-        layouts = F.broadcast(layouts)
+    M.checked_selector_count(selectors)
+    layouts = F.broadcast(layouts)
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), F.lit("timeout"))

@@ -26,8 +26,9 @@ from shelfscan.functions.markup import Selector, find_matches
 cloudpickle.register_pickle_by_value(markup_helper)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The selector table is configuration (a few rows per shop); beyond this many
-# rows it is joined without a broadcast.
+# The selector table is configuration (a few rows per shop).  Every page task
+# holds its layout's selectors, so the table is size-checked against this bound
+# before it is broadcast.
 MAX_BROADCAST_SELECTORS = 10_000
 
 ELEMENT_SCHEMA = (
@@ -41,8 +42,19 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("http_status") == 200) & (F.length("html") > 0))
 
 
+def checked_selector_count(selectors: DataFrame) -> int:
+    """The number of selectors, refusing tables too large to hand to every page task."""
+    n = selectors.count()
+    if n > MAX_BROADCAST_SELECTORS:
+        raise ValueError(
+            f"{n} selectors: more than the {MAX_BROADCAST_SELECTORS} each page task can hold"
+        )
+    return n
+
+
 def selectors_by_layout(selectors: DataFrame) -> DataFrame:
-    """One row per layout with its selectors as an array; broadcast when small."""
+    """One row per layout with its selectors as an array, broadcast (size checked first)."""
+    checked_selector_count(selectors)
     grouped = (
         selectors.filter(F.col("layout").isNotNull() & F.col("tag").isNotNull())
         .groupBy("layout")
@@ -50,9 +62,7 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
             F.collect_list(F.struct("selector_id", "field", "tag", "class_attr")).alias("selectors")
         )
     )
-    if selectors.count() <= MAX_BROADCAST_SELECTORS:
-        return F.broadcast(grouped)
-    return grouped
+    return F.broadcast(grouped)
 
 
 def _scan_batches(batches, text_fields=None):
@@ -153,9 +163,8 @@ def html_text(elements: DataFrame) -> DataFrame:
 def page_selector_pairs(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """(page_id, selector_id) for each distinct usable page and each selector of its layout."""
     metas = usable(pages).select("page_id", "layout").dropDuplicates(["page_id"])
-    sels = selectors.select("layout", "selector_id")
-    if selectors.count() <= MAX_BROADCAST_SELECTORS:
-        sels = F.broadcast(sels)
+    checked_selector_count(selectors)
+    sels = F.broadcast(selectors.select("layout", "selector_id"))
     return metas.join(sels, "layout").select("page_id", "selector_id")
 
 

@@ -155,3 +155,14 @@ def test_quarantine_gives_one_reason_per_fetch_and_passes_the_rest(spark, scratc
         (3, "http_error"), (4, "empty"), (5, "unknown_layout"), (6, "timeout"), (7, "no_listings")]
     passed = snapshots.read_latest(spark, f"{scratch}/passed")
     assert sorted(set(r.page_id for r in passed.collect())) == [1, 2]
+
+
+def test_oversized_selector_tables_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(M, "MAX_BROADCAST_SELECTORS", 3)
+    selectors = spark.createDataFrame(SELECTORS, SHOP_SELECTORS)
+    try:
+        M.selectors_by_layout(selectors)
+    except ValueError as err:
+        assert "9 selectors" in str(err)
+    else:
+        raise AssertionError("an oversized selector table was accepted")
