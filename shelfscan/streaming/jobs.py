@@ -27,6 +27,7 @@ from shelfscan import workspace
 from shelfscan.functions import text as T
 from shelfscan.operators import clean as CL
 from shelfscan.operators import crawl as C
+from shelfscan.plans import harvest as H
 from shelfscan.plans import rating as R
 from shelfscan.plans import recrawl as RC
 from shelfscan.schemas import TABLES
@@ -73,16 +74,27 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
 
 # -- harvest as pages arrive ----------------------------------------------------------
 
-def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Harvest pages as they arrive into versioned batches under ``root``; returns all rows."""
+def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str,
+                       lateness: str = FETCH_LATENESS) -> DataFrame:
+    """Harvest pages as they arrive into versioned batches under ``root``; returns all rows.
+
+    A stored copy of a page is dropped by the stream's own deduplication state
+    (page ids within the lateness bound, kept in the checkpoint), so each batch
+    costs only its own size; batch ``n`` is written as version ``n``, so a
+    replayed batch is skipped rather than written twice.
+    """
     selectors = read_selectors(spark, tables_dir)
     runs_root = os.path.join(root, "runs")
+    pages = (
+        read_stream(spark, tables_dir, "search_pages")
+        .withWatermark("fetched_at", lateness)
+        .dropDuplicatesWithinWatermark(["page_id"])
+    )
 
     def harvest_batch(batch: DataFrame, batch_id: int) -> None:
-        RC.harvest_increment(spark, batch, selectors, runs_root, batch_id + 1)
+        snapshots.write_version(H.harvest_rows(batch, selectors), runs_root, batch_id + 1)
 
-    drain(read_stream(spark, tables_dir, "search_pages").writeStream.foreachBatch(harvest_batch),
-          os.path.join(root, "checkpoint"))
+    drain(pages.writeStream.foreachBatch(harvest_batch), os.path.join(root, "checkpoint"))
     return RC.harvested_rows(spark, runs_root)
 
 
