@@ -81,3 +81,29 @@ def test_stream_scores_equal_batch_scores(spark, split_tables, scratch):
     from shelfscan.plans import rating as R
     want = R.score_frame(R.load_model(spark, split_tables), LS.read_requests(spark, split_tables))
     assert_same(got, want.toPandas())
+
+
+def _write_chunks(spark, source, target, parts, part_range):
+    ordered = spark.read.parquet(source).coalesce(1).withColumn("_order", F.monotonically_increasing_id())
+    total = ordered.count()
+    for i in part_range:
+        lo, hi = i * total // parts, (i + 1) * total // parts
+        ordered.filter((F.col("_order") >= lo) & (F.col("_order") < hi)).drop("_order") \
+            .coalesce(1).write.mode("append").parquet(target)
+
+
+def test_streams_resume_after_a_stop_and_take_new_input(spark, sf001, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "jobs")
+    for name in ("shop_selectors",):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    for name in ("search_pages", "listing_export"):
+        _write_chunks(spark, os.path.join(sf001, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"), 4, range(2))
+    J.run_stream_harvest(spark, tables, os.path.join(root, "harvest"))
+    J.run_stream_clean_exports(spark, tables, os.path.join(root, "clean"))
+    # More input arrives while the jobs are stopped.
+    for name in ("search_pages", "listing_export"):
+        _write_chunks(spark, os.path.join(sf001, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"), 4, range(2, 4))
+    harvested = J.run_stream_harvest(spark, tables, os.path.join(root, "harvest"))
+    cleaned = J.run_stream_clean_exports(spark, tables, os.path.join(root, "clean"))
+    assert_same(harvested, H.harvest_rows(H.read_search_pages(spark, sf001), H.read_selectors(spark, sf001)).toPandas())
+    assert_same(cleaned, LS.cleaned(spark, sf001).select(*CL.LISTING_COLUMNS).toPandas())
