@@ -54,11 +54,11 @@ def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=_sort_key)
 
 
-def _close(a, b) -> bool:
+def values_close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(values_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
@@ -69,4 +69,4 @@ def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = No
     got_rows, want_rows = rows(got, columns), rows(expected, columns)
     assert len(got_rows) == len(want_rows), f"{len(got_rows)} rows, expected {len(want_rows)}"
     for a, b in zip(got_rows, want_rows):
-        assert _close(a, b), f"{a} != {b}"
+        assert values_close(a, b), f"{a} != {b}"
