@@ -9,6 +9,8 @@ from html.parser import HTMLParser
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfscan.functions.markup import Selector, find_matches
 
@@ -106,3 +108,36 @@ def test_reader_matches_independent_reader(scale):
             continue
         ours = sorted((tuple(m) for m in find_matches(html, selectors)), key=lambda m: (m[3], m[0]))
         assert ours == TreeReader(selectors).matches(html)
+
+
+# Random pages built from markup pieces (made up for the test): nesting, stray and
+# missing end tags, comments, scripts, entities and quote styles, cut at any point.
+
+GEN_SELECTORS = [Selector(1, "name", "span", "t1"), Selector(2, "price", "div", "p1 p2"),
+                 Selector(3, "specs", "li", "s"), Selector(4, "box", "div", "box")]
+CLASSES = ["t1", "p1 p2", "p2 p1", "s", "box", "x t1", "other", "", "t1 ", "P1 p2"]
+
+
+def _start(tag, cls, quote):
+    if cls is None:
+        return f"<{tag}>"
+    return f"<{tag} class={quote}{cls}{quote}>" if quote else f"<{tag} class={cls.split()[0] if cls.strip() else 'z'}>"
+
+
+piece = st.one_of(
+    st.builds(_start, st.sampled_from(["span", "div", "li", "p", "ul", "SPAN", "b"]),
+              st.one_of(st.none(), st.sampled_from(CLASSES)), st.sampled_from(['"', "'", ""])),
+    st.sampled_from(["</span>", "</div>", "</li>", "</p>", "</ul>", "</b>", "</DIV>", "<br>", "<img src='a.png'>",
+                     "<!-- <span class=\"t1\">no</span> -->", "<script>var s='</div><span class=t1>';</script>",
+                     "<style>.t1{}</style>", "&amp;", "&#8377;", "&copy;", "&quot;", " 4.3 out of 5 stars ",
+                     "₹12,999", "6 GB RAM | 128 GB ROM", "text", " ", "\n", "x < y"]),
+)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(piece, max_size=40).map("".join), st.integers(min_value=0, max_value=2000))
+def test_reader_matches_independent_reader_on_random_pages(html, cut):
+    page = html[:cut]
+    ours = sorted((tuple(m) for m in find_matches(page, GEN_SELECTORS)), key=lambda m: (m[3], m[0]))
+    expected = TreeReader(GEN_SELECTORS).matches(page) if page else []
+    assert ours == expected
