@@ -130,6 +130,9 @@ piece = st.one_of(
     st.sampled_from(["</span>", "</div>", "</li>", "</p>", "</ul>", "</b>", "</DIV>", "<br>", "<img src='a.png'>",
                      "<!-- <span class=\"t1\">no</span> -->", "<script>var s='</div><span class=t1>';</script>",
                      "<style>.t1{}</style>", "&amp;", "&#8377;", "&copy;", "&quot;", " 4.3 out of 5 stars ",
+                     '<span id="a" CLASS="t1" class="s">', "<li data-x='1' class = \"s\">",
+                     '<div title="a > b" class="box">', "<span class=t1 class=x>", "<span class>",
+                     "<div class='p1 p2' class='box'>", "<li class=\"s\"/>",
                      "₹12,999", "6 GB RAM | 128 GB ROM", "text", " ", "\n", "x < y"]),
 )
 
