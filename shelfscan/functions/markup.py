@@ -97,17 +97,21 @@ class _PageScanner:
             self._by_tag.setdefault(sel.tag.lower(), []).append((sel, _class_test(sel.class_attr)))
         self._counts: dict[int, int] = {}
         self._stack: list[tuple[str, int]] = []  # (tag, element index or -1)
+        self._depth: dict[str, int] = {}  # open elements per tag name
         self._open: list[int] = []  # matched elements still open whose text is kept
         self._texts: list[list[str] | None] = []
         self._hits: list[tuple] = []  # (selector_id, field, pos, element index)
 
     def _pop_to(self, index: int) -> None:
-        for _tag, elem in self._stack[index:]:
+        for tag, elem in self._stack[index:]:
+            self._depth[tag] -= 1
             if elem >= 0 and self._texts[elem] is not None:
                 self._open.remove(elem)
         del self._stack[index:]
 
     def _close_in_scope(self, name: str, boundary) -> None:
+        if not self._depth.get(name):
+            return
         for i in range(len(self._stack) - 1, -1, -1):
             tag = self._stack[i][0]
             if tag == name:
@@ -148,10 +152,13 @@ class _PageScanner:
         if tag in VOID_ELEMENTS:
             return
         self._stack.append((tag, elem))
+        self._depth[tag] = self._depth.get(tag, 0) + 1
         if elem >= 0 and self._texts[elem] is not None:
             self._open.append(elem)
 
     def _end(self, tag: str) -> None:
+        if not self._depth.get(tag):
+            return
         for i in range(len(self._stack) - 1, -1, -1):
             if self._stack[i][0] == tag:
                 self._pop_to(i)
@@ -167,7 +174,7 @@ class _PageScanner:
     def scan(self, html: str) -> list[Match]:
         at = 0
         for token in _TOKEN.finditer(html):
-            if token.start() > at:
+            if self._open and token.start() > at:
                 self._text(html[at:token.start()])
             at = token.end()
             kind = token.lastgroup
