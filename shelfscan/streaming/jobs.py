@@ -34,9 +34,11 @@ from shelfscan.schemas import TABLES
 from shelfscan.sources import snapshots
 from shelfscan.sources.tables import read_selectors, table_path
 
-# How late a fetch or request may arrive, relative to the newest one seen.
-FETCH_LATENESS = "3 days"
-REQUEST_LATENESS = "2 days"
+# How late a fetch or request may arrive, relative to the newest one seen: the
+# stated bounds (3 and 2 days) plus a day, since Spark treats an event exactly at
+# the watermark as late.  A larger bound only keeps state a little longer.
+FETCH_LATENESS = "4 days"
+REQUEST_LATENESS = "3 days"
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
