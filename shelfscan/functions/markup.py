@@ -90,8 +90,9 @@ def _class_value(attrs: str) -> str | None:
 
 
 class _PageScanner:
-    def __init__(self, selectors, text_fields=None):
+    def __init__(self, selectors, text_fields=None, first_only=False):
         self._text_fields = None if text_fields is None else frozenset(text_fields)
+        self._first_only = first_only
         self._by_tag: dict[str, list] = {}
         for sel in selectors:
             self._by_tag.setdefault(sel.tag.lower(), []).append((sel, _class_test(sel.class_attr)))
@@ -134,7 +135,8 @@ class _PageScanner:
                 pos = self._counts.get(sel.selector_id, 0)
                 self._counts[sel.selector_id] = pos + 1
                 self._hits.append((sel.selector_id, sel.field, pos, elem))
-                wants_text = wants_text or self._text_fields is None or sel.field in self._text_fields
+                wanted = self._text_fields is None or sel.field in self._text_fields
+                wants_text = wants_text or (wanted and (pos == 0 or not self._first_only))
         if elem >= 0 and not wants_text:
             self._texts[elem] = None
         return elem
@@ -195,12 +197,13 @@ class _PageScanner:
         return [Match(sid, field, pos, elem, texts[elem]) for sid, field, pos, elem in self._hits]
 
 
-def find_matches(html: str | None, selectors, text_fields=None) -> list[Match]:
+def find_matches(html: str | None, selectors, text_fields=None, first_only=False) -> list[Match]:
     """All matches of ``selectors`` in ``html``, in document order of start tags.
 
-    Text is collected for elements of ``text_fields`` only (all when None);
-    other matches carry None, which spares building a container's whole text.
+    Text is collected for elements of ``text_fields`` only (all when None), and
+    with ``first_only`` only for each selector's first match; other matches
+    carry None, which spares building texts (a container's is a whole page).
     """
     if not html or not selectors:
         return []
-    return _PageScanner(selectors, text_fields).scan(html)
+    return _PageScanner(selectors, text_fields, first_only).scan(html)

@@ -65,7 +65,7 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
     return F.broadcast(grouped)
 
 
-def _scan_batches(batches, text_fields=None):
+def _scan_batches(batches, text_fields=None, first_only=False):
     """Arrow batches of pages -> Arrow batches of matches.
 
     Page columns are carried over by row index (``take``), so only the HTML and
@@ -86,7 +86,7 @@ def _scan_batches(batches, text_fields=None):
                     for s in selector_lists[i].as_py()
                 ]
                 cache[layout] = selectors
-            for m in find_matches(html, selectors, text_fields):
+            for m in find_matches(html, selectors, text_fields, first_only):
                 rows.append(i)
                 sids.append(m.selector_id)
                 fields.append(m.field)
@@ -126,21 +126,25 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> DataFrame:
+def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
+                  first_only: bool = False) -> DataFrame:
     """Every selector match on every usable page (copies of a page not yet removed).
 
     Pages of layouts without selectors are dropped by the join, before parsing.
-    ``text`` is filled for the fields in ``text_fields`` (all when None).
+    ``text`` is filled for the fields in ``text_fields`` (all when None), and with
+    ``first_only`` only for each selector's first match on a page.
     """
     candidates = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
     joined = candidates.join(selectors_by_layout(selectors), "layout")
     wanted = None if text_fields is None else tuple(text_fields)
     return joined.select(
         "page_id", "layout", "url", "fetched_at", "html", "selectors"
-    ).mapInArrow(functools.partial(_scan_batches, text_fields=wanted), ELEMENT_SCHEMA)
+    ).mapInArrow(functools.partial(_scan_batches, text_fields=wanted, first_only=first_only),
+                 ELEMENT_SCHEMA)
 
 
-def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> DataFrame:
+def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
+                  first_only: bool = False) -> DataFrame:
     """Matches keyed by (page_id, selector_id, pos), one per element, clustered by page.
 
     The single shuffle by ``page_id`` both removes stored copies of a page and
@@ -149,7 +153,7 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None) -> D
     whole-row ``distinct`` (a hash aggregate on the page partitioning) removes
     exactly them.
     """
-    return scan_elements(pages, selectors, text_fields).repartition("page_id").distinct()
+    return scan_elements(pages, selectors, text_fields, first_only).repartition("page_id").distinct()
 
 
 def html_select_all(elements: DataFrame) -> DataFrame:
@@ -173,6 +177,7 @@ def html_select_first(pages: DataFrame, selectors: DataFrame, elements: DataFram
     firsts = elements.groupBy("page_id", "selector_id").agg(
         F.min_by("text", "pos").alias("first_text"), F.count(F.lit(1)).alias("n_matches")
     )
+    # Only the first match's text is read, so elements may come from a first-only scan.
     return (
         page_selector_pairs(pages, selectors)
         .join(firsts, ["page_id", "selector_id"], "left")

@@ -110,7 +110,7 @@ def html_select_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each selector's first match per usable page (null when none) and its match count."""
     pages = read_search_pages(spark, tables_dir)
     selectors = read_selectors(spark, tables_dir)
-    return M.html_select_first(pages, selectors, M.page_elements(pages, selectors))
+    return M.html_select_first(pages, selectors, M.page_elements(pages, selectors, first_only=True))
 
 
 def join_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,9 @@ def test_element_with_no_text_gives_empty_string():
 def test_text_only_for_requested_fields():
     html = '<div class="grid main"><span class="stars">4</span></div>'
     assert found(html, text_fields=("rating",)) == [("box", 0, 0, None), ("rating", 0, 1, "4")]
+
+
+def test_first_only_keeps_each_selectors_first_text():
+    html = '<span class="stars">4</span><span class="stars">5</span><div class="pz">9</div>'
+    got = [(m.field, m.pos, m.text) for m in find_matches(html, [STARS, PRICE], None, first_only=True)]
+    assert got == [("rating", 0, "4"), ("rating", 1, None), ("price", 0, "9")]
