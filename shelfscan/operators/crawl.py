@@ -34,6 +34,16 @@ def page_manifest(targets: DataFrame) -> DataFrame:
     )
 
 
+def manifest_for(spark, layout: str, base_url: str, first_page: int, stop_page: int,
+                 target_id: int = 0) -> DataFrame:
+    """The manifest of one listing given by hand: pages first_page <= p < stop_page."""
+    target = spark.createDataFrame(
+        [(target_id, layout, base_url, first_page, stop_page)],
+        "target_id long, layout string, base_url string, first_page long, stop_page long",
+    )
+    return page_manifest(target)
+
+
 def page_scan(pages: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Distinct stored fetches, restricted to manifest URLs when a manifest is given.
 

@@ -56,3 +56,8 @@ def test_gaps_and_progress(spark):
     progress = {r.target_id: (r.n_pages, r.n_fetched, r.n_usable, r.n_missing, r.done_share)
                 for r in C.crawl_target_progress(targets(spark), manifest, meta).collect()}
     assert progress == {1: (2, 2, 2, 0, 1.0), 2: (2, 2, 1, 1, 0.5), 3: (0, 0, 0, 0, None), 4: (0, 0, 0, 0, None)}
+
+
+def test_manifest_for_one_listing(spark):
+    got = [tuple(r) for r in C.manifest_for(spark, "b", "https://b.example/s?page=", 2, 5).orderBy("page_no").collect()]
+    assert got == [(0, "b", p, f"https://b.example/s?page={p}") for p in (2, 3, 4)]
