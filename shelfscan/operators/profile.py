@@ -34,9 +34,11 @@ def describe_splits(spark: SparkSession, split_rows: DataFrame, cols=MODEL_INPUT
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    keys = spark.createDataFrame(
-        [(s, c) for s in SPLITS for c in cols], "split string, column_name string"
-    )
+    keys = spark.range(1).select(
+        F.explode(F.array(*[
+            F.struct(F.lit(s).alias("split"), F.lit(c).alias("column_name")) for s in SPLITS for c in cols
+        ])).alias("k")
+    ).select("k.split", "k.column_name")
     return keys.join(stats, ["split", "column_name"], "left").select(
         "split",
         "column_name",
