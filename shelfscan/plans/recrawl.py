@@ -25,6 +25,8 @@ from shelfscan.sources.tables import read_search_pages, read_selectors
 CURRENT_COLUMNS = ["url", "slot", "page_id", "fetched_at", "layout", *A.LISTING_TEXT_COLUMNS]
 SEGMENTS = ("budget", "mid", "none")
 LAYOUTS = ("a", "b")
+# Page ids (8 bytes each) are broadcast only up to this many.
+MAX_BROADCAST_PAGE_IDS = 2_000_000
 
 
 def _harvest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +112,13 @@ def harvest_increment(spark: SparkSession, pages: DataFrame, selectors: DataFram
     if earlier:
         done = spark.read.parquet(*[snapshots.version_path(spark, runs_root, v) for v in earlier]).filter(
             F.col("slot") < 0).select("page_id")
-        todo = todo.join(done, "page_id", "left_anti")
+        # Pages still to do are found on ids alone; when they are few (the usual
+        # rerun) they are broadcast, so page bodies are not shuffled for the filter.
+        todo_ids = todo.select("page_id").join(done, "page_id", "left_anti").distinct()
+        if todo_ids.count() <= MAX_BROADCAST_PAGE_IDS:
+            todo = todo.join(F.broadcast(todo_ids), "page_id", "left_semi")
+        else:
+            todo = todo.join(done, "page_id", "left_anti")
     rows = H.harvest_rows(todo, selectors)
     markers = M.usable(todo).select("page_id").distinct().select(
         "page_id", F.lit(-1).cast("int").alias("slot"),
