@@ -1,9 +1,10 @@
 """Crawl bookkeeping: page manifest, stored fetches, latest usable fetch, gaps, health.
 
 Stored fetches may repeat (a row stored twice is identical in every column, so
-equal page_ids are copies).  These reports only need a few small columns per
-fetch, so copies are removed on that narrow projection, never by shuffling
-page bodies; the body contributes a computed ``usable`` flag only.
+equal page_ids are copies).  The reports only need a few small columns per
+fetch, so copies are removed on that narrow projection and the body contributes
+a computed ``usable`` flag only; ``page_scan``, which returns the bodies,
+shuffles them once, by page id.
 """
 
 from __future__ import annotations

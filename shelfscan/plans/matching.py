@@ -3,9 +3,9 @@
 Titles are linked through shared model keys (the model part of the title,
 normalised several ways: case, spacing, the network suffix such as '5G',
 '+' versus 'plus').  Clusters are the connected components of that title-key
-graph, found by label propagation: every title starts with its own label, each
-round a key takes the smallest label among its titles and each title the
-smallest label among its keys, until no label changes.  Each round is one
+graph, found by label propagation: every title starts with its smallest key as
+its label, each round a key takes the smallest label among its titles and each
+title the smallest label among its keys, until no label changes.  Each round is one
 aggregate and one join, never a pairwise comparison; lineage is cut with
 ``checkpoint()`` every few rounds.
 """

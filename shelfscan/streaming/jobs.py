@@ -6,9 +6,10 @@ progress in a checkpoint under the shared folder, and runs with an
 from the checkpoint.  Sinks are written so a replayed micro-batch changes
 nothing:
 
-* append sinks write batch ``n`` to version folder ``n`` (a replay overwrites
-  it), or use Spark's exactly-once file sink;
-* upsert sinks merge each batch into the newest committed version below it and
+* append sinks write batch ``n`` as version ``n`` (a replay of a finished batch
+  is skipped; a batch whose write failed is written again as a new attempt), or
+  use Spark's exactly-once file sink;
+* upsert sinks merge each batch into the newest finished version below it and
   write the result as the batch's own version.
 
 Stateful operators (deduplication, windowed counts, per-listing minimum) keep
