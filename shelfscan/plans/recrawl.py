@@ -69,6 +69,23 @@ def merge_latest(state: DataFrame | None, current: DataFrame | None,
     return new_state, table.select(*CURRENT_COLUMNS)
 
 
+def newer_fetches(fetches: DataFrame, pages: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable fetches newer than their url's applied one, and only their pages.
+
+    Older fetches can never replace what a url holds, so they are neither parsed
+    nor merged; the comparison runs on the narrow fetch rows, and the pages to
+    parse are picked by a broadcast of their ids when a count check allows.
+    """
+    applied = state.select("url", F.struct("fetched_at", "page_id").alias("applied"))
+    newer = fetches.join(applied, "url", "left").filter(
+        F.col("applied").isNull() | (F.struct("fetched_at", "page_id") > F.col("applied"))
+    ).select("url", "page_id", "fetched_at")
+    ids = newer.select("page_id").distinct()
+    if ids.count() <= MAX_BROADCAST_PAGE_IDS:
+        ids = F.broadcast(ids)
+    return newer, pages.join(ids, "page_id", "left_semi")
+
+
 def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFrame, table_root: str) -> DataFrame:
     """Upsert the listings of ``pages`` into the versioned table at ``table_root``.
 
@@ -79,10 +96,12 @@ def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFram
     state_root, listings_root = os.path.join(table_root, "state"), os.path.join(table_root, "listings")
     base = snapshots.latest(spark, state_root)
     state = current = None
+    fetches = usable_fetches(pages)
     if base is not None:
         state = snapshots.read_version(spark, state_root, base)
         current = snapshots.read_version(spark, listings_root, base)
-    new_state, table = merge_latest(state, current, usable_fetches(pages), harvest_with_time(pages, selectors))
+        fetches, pages = newer_fetches(fetches, pages, state)
+    new_state, table = merge_latest(state, current, fetches, harvest_with_time(pages, selectors))
     version = max(snapshots.next_version(spark, state_root), snapshots.next_version(spark, listings_root))
     snapshots.write_version(table, listings_root, version)
     snapshots.write_version(new_state, state_root, version)

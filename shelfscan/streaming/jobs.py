@@ -117,11 +117,12 @@ def run_stream_latest_upsert(spark: SparkSession, tables_dir: str, root: str) ->
         version = batch_id + 1
         base = snapshots.latest(spark, state_root, before=version)
         state = current = None
+        fetches, pages = RC.usable_fetches(batch), batch
         if base is not None:
             state = snapshots.read_version(spark, state_root, base)
             current = snapshots.read_version(spark, table_root, base)
-        new_state, table = RC.merge_latest(state, current, RC.usable_fetches(batch),
-                                           RC.harvest_with_time(batch, selectors))
+            fetches, pages = RC.newer_fetches(fetches, batch, state)
+        new_state, table = RC.merge_latest(state, current, fetches, RC.harvest_with_time(pages, selectors))
         snapshots.write_version(table, table_root, version)
         snapshots.write_version(new_state, state_root, version)
 
