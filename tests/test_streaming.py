@@ -107,3 +107,26 @@ def test_streams_resume_after_a_stop_and_take_new_input(spark, sf001, tmp_path):
     cleaned = J.run_stream_clean_exports(spark, tables, os.path.join(root, "clean"))
     assert_same(harvested, H.harvest_rows(H.read_search_pages(spark, sf001), H.read_selectors(spark, sf001)).toPandas())
     assert_same(cleaned, LS.cleaned(spark, sf001).select(*CL.LISTING_COLUMNS).toPandas())
+
+
+def test_rows_three_days_late_are_still_counted(spark, tmp_path):
+    # Fetch rows made up for the test: a later file holds a fetch three days older than the
+    # newest one already streamed.
+    import datetime as dt
+
+    from shelfscan.schemas import SEARCH_PAGES
+
+    tables = str(tmp_path / "tables")
+    t = dt.datetime(2026, 6, 20, 12, 30)
+    first = [(1, 1, "a", 2, "u2", t - dt.timedelta(days=5), 200, "<p>x</p>"),
+             (2, 1, "a", 3, "u3", t, 200, "<p>x</p>")]
+    late = [(3, 1, "a", 4, "u4", t - dt.timedelta(days=3), 503, "busy"),
+            (2, 1, "a", 3, "u3", t, 200, "<p>x</p>")]  # a stored copy, arriving later
+    pages = os.path.join(tables, "search_pages.parquet")
+    spark.createDataFrame(first, SEARCH_PAGES).coalesce(1).write.parquet(pages)
+    J.run_stream_hourly_fetch_counts(spark, tables, str(tmp_path / "job"))
+    spark.createDataFrame(late, SEARCH_PAGES).coalesce(1).write.mode("append").parquet(pages)
+    got = J.run_stream_hourly_fetch_counts(spark, tables, str(tmp_path / "job"))
+    counts = sorted((r.hour_start.isoformat(), r.n_fetches, r.n_usable) for r in got.collect())
+    hour = lambda d: (t - dt.timedelta(days=d)).replace(minute=0).isoformat()
+    assert counts == sorted([(hour(5), 1, 1), (hour(0), 1, 1), (hour(3), 1, 0)])
