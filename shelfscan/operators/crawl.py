@@ -48,20 +48,21 @@ def manifest_for(spark, layout: str, base_url: str, first_page: int, stop_page:
 def page_scan(pages: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Distinct stored fetches, restricted to manifest URLs when a manifest is given.
 
-    The URL test runs on a narrow (page_id, url) projection; the fetches, bodies
-    included, are then shuffled once, by page_id, which serves both the filter
-    and the removal of stored copies.
+    Stored copies are removed first: the aggregate combines copies within each
+    task before the shuffle, so even a page stored very many times reaches one
+    reducer only once per task.  The URL test runs on a narrow (page_id, url)
+    projection and joins on the page partitioning the dedup already made.
     """
-    fetches = pages.select(*FETCH_COLUMNS)
+    fetches = pages.select(*FETCH_COLUMNS).dropDuplicates(["page_id"])
     if manifest is not None:
         wanted = (
-            fetches.select("page_id", "url")
+            pages.select("page_id", "url")
             .join(manifest.select("url").distinct(), "url", "left_semi")
             .select("page_id")
             .distinct()
         )
         fetches = fetches.join(wanted, "page_id", "left_semi")
-    return fetches.dropDuplicates(["page_id"]).select(*FETCH_COLUMNS)
+    return fetches.select(*FETCH_COLUMNS)
 
 
 def usable_flag():

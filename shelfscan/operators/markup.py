@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # holds its layout's selectors, so the table is size-checked against this bound
 # before it is broadcast.
 MAX_BROADCAST_SELECTORS = 10_000
+# Page ids (8 bytes each) are broadcast only up to this many.
+MAX_BROADCAST_PAGE_IDS = 2_000_000
 
 ELEMENT_SCHEMA = (
     "page_id long, layout string, url string, fetched_at timestamp, selector_id long, "
@@ -69,16 +71,23 @@ def _scan_batches(batches, text_fields=None, first_only=False):
     """Arrow batches of pages -> Arrow batches of matches.
 
     Page columns are carried over by row index (``take``), so only the HTML and
-    the match values pass through Python objects.
+    the match values pass through Python objects.  A page id already read in
+    this task is a stored copy (copies are identical) and is skipped, so a page
+    stored many times is parsed and emitted at most once per task.
     """
+    seen: set[int] = set()
     for batch in batches:
+        page_ids = batch.column("page_id").to_pylist()
         layouts = batch.column("layout").to_pylist()
         htmls = batch.column("html").to_pylist()
         selector_lists = batch.column("selectors")
         string_type = batch.schema.field("layout").type
         cache: dict[str, list] = {}
         rows, sids, fields, positions, elems, texts = [], [], [], [], [], []
-        for i, (layout, html) in enumerate(zip(layouts, htmls)):
+        for i, (page_id, layout, html) in enumerate(zip(page_ids, layouts, htmls)):
+            if page_id in seen:
+                continue
+            seen.add(page_id)
             selectors = cache.get(layout)
             if selectors is None:
                 selectors = [

@@ -222,7 +222,11 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
     M.checked_selector_count(selectors)
     known = F.broadcast(known)
     no_listings = quarantined.filter(F.col("reason") == "no_listings").select("page_id")
-    passed = M.usable(pages).join(known, "layout", "left_semi").join(no_listings, "page_id", "left_anti")
+    passed = M.usable(pages).join(known, "layout", "left_semi")
+    if no_listings.count() <= M.MAX_BROADCAST_PAGE_IDS:
+        passed = passed.join(F.broadcast(no_listings), "page_id", "left_anti")
+    else:
+        passed = passed.dropDuplicates(["page_id"]).join(no_listings, "page_id", "left_anti")
     snapshots.publish(passed, passed_path)
     return quarantined
 

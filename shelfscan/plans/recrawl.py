@@ -25,8 +25,6 @@ from shelfscan.sources.tables import read_search_pages, read_selectors
 CURRENT_COLUMNS = ["url", "slot", "page_id", "fetched_at", "layout", *A.LISTING_TEXT_COLUMNS]
 SEGMENTS = ("budget", "mid", "none")
 LAYOUTS = ("a", "b")
-# Page ids (8 bytes each) are broadcast only up to this many.
-MAX_BROADCAST_PAGE_IDS = 2_000_000
 
 
 def _harvest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +79,9 @@ def newer_fetches(fetches: DataFrame, pages: DataFrame, state: DataFrame) -> tup
         F.col("applied").isNull() | (F.struct("fetched_at", "page_id") > F.col("applied"))
     ).select("url", "page_id", "fetched_at")
     ids = newer.select("page_id").distinct()
-    if ids.count() <= MAX_BROADCAST_PAGE_IDS:
-        ids = F.broadcast(ids)
-    return newer, pages.join(ids, "page_id", "left_semi")
+    if ids.count() <= M.MAX_BROADCAST_PAGE_IDS:
+        return newer, pages.join(F.broadcast(ids), "page_id", "left_semi")
+    return newer, pages.dropDuplicates(["page_id"]).join(ids, "page_id", "left_semi")
 
 
 def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFrame, table_root: str) -> DataFrame:
@@ -134,10 +132,10 @@ def harvest_increment(spark: SparkSession, pages: DataFrame, selectors: DataFram
         # Pages still to do are found on ids alone; when they are few (the usual
         # rerun) they are broadcast, so page bodies are not shuffled for the filter.
         todo_ids = todo.select("page_id").join(done, "page_id", "left_anti").distinct()
-        if todo_ids.count() <= MAX_BROADCAST_PAGE_IDS:
+        if todo_ids.count() <= M.MAX_BROADCAST_PAGE_IDS:
             todo = todo.join(F.broadcast(todo_ids), "page_id", "left_semi")
         else:
-            todo = todo.join(done, "page_id", "left_anti")
+            todo = todo.dropDuplicates(["page_id"]).join(done, "page_id", "left_anti")
     rows = H.harvest_rows(todo, selectors)
     markers = M.usable(todo).select("page_id").distinct().select(
         "page_id", F.lit(-1).cast("int").alias("slot"),

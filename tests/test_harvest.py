@@ -166,3 +166,16 @@ def test_oversized_selector_tables_are_refused(spark, monkeypatch):
         assert "9 selectors" in str(err)
     else:
         raise AssertionError("an oversized selector table was accepted")
+
+
+def test_a_page_stored_many_times_is_parsed_once_per_task(spark):
+    copies = [(1, 9, "a", 2, "u-a2", T0, 200, PAGE_A)] * 300 + [(2, 9, "b", 1, "u-b1", T0, 200, PAGE_B)]
+    pages = pages_frame(spark, copies).coalesce(2)
+    selectors = spark.createDataFrame(SELECTORS, SHOP_SELECTORS)
+    scanned = M.scan_elements(pages, selectors, L.TEXT_FIELDS)
+    per_page = {r.page_id: r["count"] for r in scanned.groupBy("page_id").count().collect()}
+    # Page 1 has 7 matches; at most one copy per task reaches the shuffle.
+    tasks = max(pages.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    assert per_page[1] % 7 == 0 and per_page[1] <= 7 * tasks
+    rows = H.harvest_rows(pages, selectors)
+    assert rows.filter("page_id = 1").count() == 3
