@@ -87,3 +87,17 @@ def test_cv_tuning_chooses_one_point(spark, sf0001):
     assert len(got) == 4 and sum(r.chosen for r in got) == 1
     best = min(got, key=lambda r: (r.mean_rmse, r.num_trees, r.max_depth))
     assert best.chosen
+
+
+def test_unbagged_deep_forest_predicts_each_configurations_training_mean(spark, sf001):
+    """With no bootstrap, every feature tried and enough depth, each leaf holds one (RAM,
+    storage) combination, so predictions equal that combination's mean training rating."""
+    rows = LS.split_rows(spark, sf001)
+    train = rows.filter(F.col("split") == "train")
+    model = MD.forest_fit(train, ("ram_gb", "storage_gb"), numTrees=3, maxDepth=10,
+                          bootstrap=False, featureSubsetStrategy="all")
+    got = {(r.ram_gb, r.storage_gb): r.prediction for r in
+           model.transform(train).select("ram_gb", "storage_gb", "prediction").distinct().collect()}
+    want = {(r.ram_gb, r.storage_gb): r.mean_rating for r in LS.spec_rating_means(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
