@@ -8,7 +8,7 @@ fingerprint a word.  To keep that exchange small:
 - fingerprints travel packed, many to a row, to the bucket that their value names.
 
 A bucket returns, to each document, the fingerprints that a smaller document holds
-too.  A fingerprint has 64 bits.
+too, again packed by groups of documents.  A fingerprint has 64 bits.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from shelfscan.llm.words import Windows, blocks
 #: Windows that a task combines and packs at once (about 24 bytes each, and as much to sort them).
 PACKED_WINDOWS = 2_000_000
 
-_PACKED = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("hashes", pa.binary()), ("found", pa.bool_())])
-_SEEN = pa.schema([("id", pa.int64()), ("seen", pa.binary())])
+_PACKED = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("hashes", pa.binary()), ("found", pa.bool_())])
+_PACKED_DDL = "bucket long, ids binary, hashes binary, found boolean"
 
 
 def pack_ascending(ids: np.ndarray) -> bytes:
@@ -63,33 +64,43 @@ def _by_key(ids: np.ndarray, hashes: np.ndarray, keys: np.ndarray) -> Iterator[t
         yield int(keys[a]), ids[a:b], hashes[a:b]
 
 
-def _packed_rows(ids: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    ids, hashes, state = _split_found(ids, hashes)
-    rows = []
-    for found in (False, True):
-        some = state == int(found)
-        # What is already decided goes to a bucket of its document, so that a hot passage spreads out.
-        keys = (ids[some] % buckets) if found else (hashes[some] >> np.uint64(33)).astype(np.int64) % buckets
-        rows += [(key, pack_ascending(i), h.tobytes(), found) for key, i, h in _by_key(ids[some], hashes[some], keys)]
+def _packed_rows(ids: np.ndarray, hashes: np.ndarray, keys: np.ndarray, found: bool) -> pa.RecordBatch:
+    rows = [(key, pack_ascending(i), h.tobytes(), found) for key, i, h in _by_key(ids, hashes, keys)]
     columns = list(zip(*rows, strict=True)) or [[]] * 4
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PACKED, strict=True)], schema=_PACKED)
 
 
-def _seen_rows(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    rows = [(key, h.tobytes()) for key, _, h in _by_key(ids, hashes, ids)]
-    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [[], []], _SEEN, strict=True)], schema=_SEEN)
+def bucket_count(partitions: int) -> int:
+    """A prime of about eight buckets a partition, so that ids in regular steps spread too."""
+    n = 8 * partitions + 1
+    while any(n % d == 0 for d in range(2, int(n**0.5) + 1)):
+        n += 1
+    return n
 
 
-def seen_in_smaller(texts: DataFrame, windows: Callable[[pa.Array], Windows]) -> DataFrame:
-    """For each document, the windows that also occur in a document with a smaller id.
+def rewrite_repeats(
+    texts: DataFrame,
+    windows: Callable[[pa.Array], Windows],
+    rewrite: Callable[[pa.Table, list[np.ndarray | None]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Rewrite each document knowing which of its windows a document with a smaller id also has.
 
-    ``texts`` has the columns ``id`` (long) and ``text``; rows without an id are left
-    out, and rows with the same id count as one document.  Returns ``id`` and
-    ``seen``, an array of packed 64-bit fingerprints; documents without any have no row.
+    ``texts`` has the columns ``id`` (long) and ``text``.  ``rewrite`` gets some rows
+    and, for each of them, the fingerprints of its windows that a smaller id holds
+    (None: there are none), and returns rows of ``schema``.  Rows without an id have no
+    such windows and are no earlier copy of others; rows with the same id count as one
+    document.
     """
-    buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(ids: list[np.ndarray], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
+        yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % buckets, True)
+        own, values = own[state == 0], values[state == 0]
+        yield _packed_rows(own, values, (values >> np.uint64(1)).astype(np.int64) % buckets, False)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes, held = [], [], 0
         for block in blocks(batches, "text"):
             found = windows(block["text"])
@@ -97,25 +108,35 @@ def seen_in_smaller(texts: DataFrame, windows: Callable[[pa.Array], Windows]) ->
             hashes.append(found.hashes)
             held += len(found.hashes)
             if held >= PACKED_WINDOWS:
-                yield _packed_rows(np.concatenate(ids), np.concatenate(hashes), buckets)
+                yield from send(ids, hashes)
                 ids, hashes, held = [], [], 0
         if held:
-            yield _packed_rows(np.concatenate(ids), np.concatenate(hashes), buckets)
+            yield from send(ids, hashes)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes = [], []
         for batch in batches:
-            for packed, values, found in zip(*(batch[c].to_pylist() for c in ("ids", "hashes", "found")), strict=True):
-                few = unpack_ascending(packed), np.frombuffer(values, dtype=np.uint64)
-                if found:
-                    yield _seen_rows(*few)
-                else:
-                    ids.append(few[0])
-                    hashes.append(few[1])
+            found = batch["found"]
+            yield batch.filter(found)
+            for packed, values in zip(*(batch.filter(pc.invert(found))[c].to_pylist() for c in ("ids", "hashes")), strict=True):
+                ids.append(unpack_ascending(packed))
+                hashes.append(np.frombuffer(values, dtype=np.uint64))
         if ids:
             own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
-            yield _seen_rows(own[state == 1], values[state == 1])
-
-    packed = texts.where("id is not null").select("id", "text").mapInArrow(pack, "bucket int, ids binary, hashes binary, found boolean")
-    seen = packed.repartition("bucket").mapInArrow(decide, "id long, seen binary")
-    return seen.groupBy("id").agg(F.collect_list("seen").alias("seen"))
+            yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % buckets, True)
+
+    def apply(rows: pa.Table, packed: pa.Table) -> pa.Table:
+        ids = np.concatenate([np.empty(0, np.int64), *map(unpack_ascending, packed["ids"].to_pylist())])
+        hashes = np.frombuffer(b"".join(packed["hashes"].to_pylist()), dtype=np.uint64)
+        order = np.argsort(ids, kind="stable")
+        ids, hashes = ids[order], hashes[order]
+        own = rows["id"].fill_null(0).to_numpy()
+        known = rows["id"].is_valid().to_pylist()
+        spans = zip(np.searchsorted(ids, own), np.searchsorted(ids, own, side="right"), known, strict=True)
+        return rewrite(rows, [hashes[a:b] if b > a and k else None for a, b, k in spans])
+
+    packed = texts.where("id is not null").select("id", "text").mapInArrow(combine, _PACKED_DDL)
+    seen = packed.repartition("bucket").mapInArrow(decide, _PACKED_DDL)
+    home = F.coalesce(F.pmod("id", F.lit(buckets)), F.pmod(F.octet_length("text"), F.lit(buckets)), F.lit(0))
+    return (texts.select("id", "text", home.cast("long").alias("bucket")).groupBy("bucket")
+            .cogroup(seen.groupBy("bucket")).applyInArrow(apply, schema))

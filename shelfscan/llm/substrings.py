@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.repeats import seen_in_smaller
-from shelfscan.llm.words import SPACED, Windows, Words, blocks, split
+from shelfscan.llm.repeats import rewrite_repeats
+from shelfscan.llm.words import SPACED, Windows, Words, split
 
 #: Consecutive words that must repeat before they are removed.
 WINDOW = 13
@@ -23,13 +21,13 @@ def covered(words: Words, windows: Windows, hit: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def seen_hits(windows: Windows, seen: list[list[bytes] | None]) -> np.ndarray:
+def seen_hits(windows: Windows, seen: list[np.ndarray | None]) -> np.ndarray:
     """Which windows are among their own row's seen fingerprints."""
     hit = np.zeros(len(windows.hashes), dtype=bool)
-    for row, packed in enumerate(seen):
-        if packed:
+    for row, hashes in enumerate(seen):
+        if hashes is not None:
             a, b = windows.bounds[row], windows.bounds[row + 1]
-            hit[a:b] = np.isin(windows.hashes[a:b], np.frombuffer(b"".join(packed), dtype=np.uint64))
+            hit[a:b] = np.isin(windows.hashes[a:b], hashes)
     return hit
 
 
@@ -48,26 +46,23 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
     rows don't remove each other.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    seen = seen_in_smaller(texts, lambda column: split(column, SPACED).windows(window))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            words = split(block["text"], SPACED)
-            windows = words.windows(window)
-            gone = covered(words, windows, seen_hits(windows, block["seen"].to_pylist()))
-            kept = []
-            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-                own = words.data[words.starts[a] : words.ends[b - 1]].tobytes().split() if b > a else []
-                if gone[a:b].any():
-                    own = [word for word, cut_out in zip(own, gone[a:b].tolist(), strict=True) if not cut_out]
-                kept.append(b" ".join(own))
-            removed = np.concatenate(([0], np.cumsum(gone)))
-            yield pa.record_batch({
-                "id": block["id"], "n_words": pa.array(words.counts, pa.int64()),
-                "n_removed": pa.array(np.diff(removed[words.bounds]), pa.int64()),
-                "kept": pa.array(kept, pa.binary()).cast(pa.string()),
-            })
+    def cut(rows: pa.Table, seen: list[np.ndarray | None]) -> pa.Table:
+        words = split(rows["text"], SPACED)
+        windows = words.windows(window)
+        gone = covered(words, windows, seen_hits(windows, seen))
+        kept = []
+        for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+            own = words.data[words.starts[a] : words.ends[b - 1]].tobytes().split() if b > a else []
+            if gone[a:b].any():
+                own = [word for word, cut_out in zip(own, gone[a:b].tolist(), strict=True) if not cut_out]
+            kept.append(b" ".join(own))
+        removed = np.concatenate(([0], np.cumsum(gone)))
+        return pa.table({
+            "id": rows["id"], "n_words": pa.array(words.counts, pa.int64()),
+            "n_removed": pa.array(np.diff(removed[words.bounds]), pa.int64()),
+            "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+        })
 
-    return (texts.join(seen, "id", "left").select("id", "text", "seen")
-            .mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
-            .withColumnRenamed("id", id_column))
+    return rewrite_repeats(texts, lambda column: split(column, SPACED).windows(window), cut,
+                           "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_column)
