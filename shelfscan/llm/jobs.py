@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.substrings import remove_repeated_substrings
 
 
@@ -20,3 +21,8 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many words repeat an earlier document, and a digest of the words kept."""
     kept = remove_repeated_substrings(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", sha256_of("kept").alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its text without the line sequences that occurred before, and how many lines went."""
+    return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
