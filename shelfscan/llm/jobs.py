@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.llm.bpe import decode_tokens, encode_texts
 from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.substrings import remove_repeated_substrings
 
@@ -26,3 +30,17 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its text without the line sequences that occurred before, and how many lines went."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def ranks_content(folder: str | None = None) -> bytes:
+    """The byte-level BPE rank file of a tokenizer folder (default: the one that TOKENIZER_DIR names)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many tokens its text has, and digests of the tokens and of the text decoded from them."""
+    ranks = ranks_content()
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), ranks)
+    encoded = encoded.withColumn("ids_sha256", sha256_of("tokens"))
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", sha256_of("decoded").alias("decoded_sha256"))
