@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfscan.llm.bpe import decode_tokens, encode_texts
 from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.substrings import remove_repeated_substrings
+from shelfscan.llm.warc import read_archives, write_archives
+from shelfscan.workspace import shared_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +47,11 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encoded.withColumn("ids_sha256", sha256_of("tokens"))
     return decode_tokens(encoded, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", sha256_of("decoded").alias("decoded_sha256"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the stored web pages in WARC files under the shared folder and list the records read back."""
+    folder = f"{shared_dir(spark)}/warc/{uuid4().hex}"
+    paths = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(paths, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
