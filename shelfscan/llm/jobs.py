@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.bpe import decode_tokens, encode_texts
 from shelfscan.llm.lines import remove_repeated_lines
+from shelfscan.llm.phrases import build_index, find_copied_passages
 from shelfscan.llm.substrings import remove_repeated_substrings
 from shelfscan.llm.warc import read_archives, write_archives
 from shelfscan.workspace import shared_dir
@@ -55,3 +56,13 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = write_archives(read_table(spark, tables_dir, "pages"), folder)
     return read_archives(paths, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many words it shares with benchmark items in passages of ten words, and with which items."""
+    index = build_index(read_table(spark, tables_dir, "documents"), f"{shared_dir(spark)}/phrase-index/{uuid4().hex}")
+    found = find_copied_passages(index, read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["last"] - hit["first"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
