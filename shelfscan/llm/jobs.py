@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm.bpe import decode_tokens, encode_texts
+from shelfscan.llm.fingerprints import compare_with_edited
+from shelfscan.llm.jaccard import near_duplicate_groups
 from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.phrases import build_index, find_copied_passages
 from shelfscan.llm.substrings import remove_repeated_substrings
@@ -66,3 +68,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its fingerprint, that of an edited copy, and how alike the copy and the next document are."""
+    return compare_with_edited(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the size of its set of four-word shingles and the group of near duplicates it belongs to."""
+    shared_dir(spark)
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

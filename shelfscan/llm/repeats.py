@@ -30,12 +30,12 @@ _PACKED = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("hashes", pa
 _PACKED_DDL = "bucket long, ids binary, hashes binary, found boolean"
 
 
-def pack_ascending(ids: np.ndarray) -> bytes:
-    """Sorted int64 values as differences, byte plane by byte plane, which compress well."""
-    return np.diff(ids, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack_steps(values: np.ndarray) -> bytes:
+    """int64 values as steps from one to the next, byte plane by byte plane: ascending ones compress well."""
+    return np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack_ascending(packed: bytes) -> np.ndarray:
+def unpack_steps(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
 
@@ -65,14 +65,12 @@ def _by_key(ids: np.ndarray, hashes: np.ndarray, keys: np.ndarray) -> Iterator[t
 
 
 def _packed_rows(ids: np.ndarray, hashes: np.ndarray, keys: np.ndarray, found: bool) -> pa.RecordBatch:
-    rows = [(key, pack_ascending(i), h.tobytes(), found) for key, i, h in _by_key(ids, hashes, keys)]
+    rows = [(key, pack_steps(i), h.tobytes(), found) for key, i, h in _by_key(ids, hashes, keys)]
     columns = list(zip(*rows, strict=True)) or [[]] * 4
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PACKED, strict=True)], schema=_PACKED)
 
 
-def bucket_count(partitions: int) -> int:
-    """A prime of about eight buckets a partition, so that ids in regular steps spread too."""
-    n = 8 * partitions + 1
+def _prime_from(n: int) -> int:
     while any(n % d == 0 for d in range(2, int(n**0.5) + 1)):
         n += 1
     return n
@@ -92,11 +90,13 @@ def rewrite_repeats(
     such windows and are no earlier copy of others; rows with the same id count as one
     document.
     """
-    buckets = bucket_count(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * partitions  # of fingerprints
+    homes = _prime_from(2 * partitions)  # of documents; a prime also spreads ids in regular steps
 
     def send(ids: list[np.ndarray], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
-        yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % buckets, True)
+        yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % homes, True)
         own, values = own[state == 0], values[state == 0]
         yield _packed_rows(own, values, (values >> np.uint64(1)).astype(np.int64) % buckets, False)
 
@@ -119,14 +119,14 @@ def rewrite_repeats(
             found = batch["found"]
             yield batch.filter(found)
             for packed, values in zip(*(batch.filter(pc.invert(found))[c].to_pylist() for c in ("ids", "hashes")), strict=True):
-                ids.append(unpack_ascending(packed))
+                ids.append(unpack_steps(packed))
                 hashes.append(np.frombuffer(values, dtype=np.uint64))
         if ids:
             own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
-            yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % buckets, True)
+            yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % homes, True)
 
     def apply(rows: pa.Table, packed: pa.Table) -> pa.Table:
-        ids = np.concatenate([np.empty(0, np.int64), *map(unpack_ascending, packed["ids"].to_pylist())])
+        ids = np.concatenate([np.empty(0, np.int64), *map(unpack_steps, packed["ids"].to_pylist())])
         hashes = np.frombuffer(b"".join(packed["hashes"].to_pylist()), dtype=np.uint64)
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
@@ -137,6 +137,6 @@ def rewrite_repeats(
 
     packed = texts.where("id is not null").select("id", "text").mapInArrow(combine, _PACKED_DDL)
     seen = packed.repartition("bucket").mapInArrow(decide, _PACKED_DDL)
-    home = F.coalesce(F.pmod("id", F.lit(buckets)), F.pmod(F.octet_length("text"), F.lit(buckets)), F.lit(0))
+    home = F.coalesce(F.pmod("id", F.lit(homes)), F.pmod(F.octet_length("text"), F.lit(homes)), F.lit(0))
     return (texts.select("id", "text", home.cast("long").alias("bucket")).groupBy("bucket")
             .cogroup(seen.groupBy("bucket")).applyInArrow(apply, schema))

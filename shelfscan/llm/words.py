@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 
 #: Text that is worked on at once.  A single longer text is still taken whole.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _RNG = np.random.Generator(np.random.PCG64(20240817))
-_BYTE_CODES = _RNG.integers(1, 2**64 - 1, 256, dtype=np.uint64)
-_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+BYTE_CODES = _RNG.integers(1, 2**64 - 1, 256, dtype=np.uint64)
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class WordRule:
 
 def _rule(separators: set[int], fold_case: bool) -> WordRule:
     inside = np.array([b not in separators for b in range(256)])
-    codes = _BYTE_CODES.copy()
+    codes = BYTE_CODES.copy()
     if fold_case:
         codes[65:91] = codes[97:123]
     return WordRule(inside, codes)
@@ -78,7 +78,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial fingerprint of values[start:end] for every span."""
     up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -114,7 +114,7 @@ class Words:
         bounds = np.concatenate(([0], np.cumsum(per_row)))
         first = np.repeat(self.bounds[:-1] - bounds[:-1], per_row) + np.arange(bounds[-1])
         last = first + (np.repeat(lengths, per_row) if whole_short else size)
-        return Windows(first, last, bounds, _spans(self.hashes, first, last, _BASES[1]))
+        return Windows(first, last, bounds, span_hashes(self.hashes, first, last, BASES[1]))
 
 
 @dataclass
@@ -156,7 +156,7 @@ def split(texts: pa.Array, rule: WordRule) -> Words:
     row_ends = bounds[1:][bounds[1:] > 0] - 1
     closes[row_ends] = inside[row_ends]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = _spans(rule.codes[data], starts, ends, _BASES[0])
+    hashes = span_hashes(rule.codes[data], starts, ends, BASES[0])
     return Words(data, starts, ends, np.searchsorted(starts, bounds), hashes)
 
 
