@@ -7,9 +7,10 @@ meet in a prefix shingle are compared, after bounds from their sizes, from the
 position of the shared shingle, and from how their elements spread.
 
 Documents with equal sets form a class, which its smallest id represents.  A class
-first meets the smallest document that shares a prefix shingle with it.  Only pairs
-that are then still in different groups are compared further: all of them, so no link
-between groups is missed, but a large group of near copies isn't compared pair by pair.
+first meets one document that shares prefix shingles with it, for a few rounds.  Only
+pairs that are then still in different groups are compared further: all of them, so no
+link between groups is missed, but a large group of near copies isn't compared pair by
+pair.
 """
 
 from __future__ import annotations
@@ -22,12 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.llm.steps import saved
 from shelfscan.llm.words import SPACED_FOLDED, blocks, mix, split
 
 #: Words of a shingle, and the least similarity of a link in percent.
 SHINGLE, PERCENT = 4, 85
 #: Shingle frequencies are counted in so many cells (a shingle's cell: its first bits), whatever the size of the corpus.
 CELL_BITS, SLICES = 21, 64
+#: Further rounds in which a document that isn't grouped with all it could link to meets one more of them.
+ROUNDS = 3
+#: Bits that mark the documents whose sets are compared.
+MARKS = 1 << 23
 #: Prefix entries that a task holds before it settles those of shared shingles.
 HELD_ENTRIES = 4_000_000
 
@@ -183,8 +189,31 @@ def _met(shared: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
                             "hub": pa.array(hubs["id"], mask=~good)})
 
 
-def links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of some distinct ``pairs`` (columns ``a`` and ``b``) whose sets link.  ``sets`` has ``id`` and ``elements``."""
+def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sets of the documents in the column ``id`` of ``ids``, and of few others: ``id`` and ``elements``.
+
+    A bitmap of fixed size marks the wanted ids, so that only their sets leave the scan.
+    """
+    slot = F.pmod("id", F.lit(MARKS)) + 1
+    marked = np.zeros(MARKS, dtype=bool)
+    for part in ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
+        bits = np.unpackbits(np.frombuffer(part.bits, dtype=np.uint8), bitorder="little")
+        marked[(part.part - 1) * len(bits) : part.part * len(bits)] = bits
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marked).tobytes())
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).astype(bool)
+        some = (batch.filter(pa.array(wanted[batch["id"].to_numpy() % MARKS])) for batch in batches)
+        for block in blocks(some, "text"):
+            hashes, bounds = shingle_sets(block["text"])
+            yield pa.record_batch({"id": block["id"], "elements": [h.tobytes() for h in np.split(hashes, bounds[1:-1])]})
+
+    return texts.mapInArrow(extract, "id long, elements binary")
+
+
+def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of some distinct ``pairs`` of ids (columns ``a`` and ``b``) whose documents link."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
@@ -198,21 +227,21 @@ def links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
                 good.append(int(np.minimum(*counts).sum()) >= least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("one")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("two")), "b")
+    ones, twos = (_sets_of(texts, pairs.select(F.col(c).alias("id"))).toDF(c, name) for c, name in (("a", "one"), ("b", "two")))
+    return (pairs.join(ones, "a").join(twos, "b")
             .select("a", "b", "one", "two").mapInArrow(verify, "a long, b long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id (``label``) that each ``id`` of the edges ``a``-``b`` can reach."""
-    both = edges.select("a", "b").union(edges.select("b", "a")).toDF("id", "other").checkpoint()
-    labels = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("label")).checkpoint()
+    both = saved(edges.select("a", "b").union(edges.select("b", "a")).toDF("id", "other"))
+    labels = saved(both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("label")))
     while True:
         near = both.join(labels.select(F.col("id").alias("other"), "label"), "other").groupBy("id").agg(F.min("label").alias("near"))
         moved = labels.join(near, "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         # A label is itself a document with a label, which is at least as small.
         ahead = moved.select(F.col("id").alias("label"), F.col("label").alias("ahead"))
-        moved = moved.join(ahead, "label").select("id", "old", F.least("label", "ahead").alias("label")).checkpoint()
+        moved = saved(moved.join(ahead, "label").select("id", "old", F.least("label", "ahead").alias("label")))
         labels = moved.select("id", "label")
         if moved.where("old <> label").isEmpty():
             return labels
@@ -228,23 +257,31 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id is not null")
-    digests = _digests(texts).checkpoint()
+    digests = saved(_digests(texts))
     classes = digests.where("size > 0").groupBy("size", "digest", "digest2").agg(F.min("id").alias("class"))
-    meetings = _meetings(known, _frequencies(known)).checkpoint()
-
-    first = meetings.where("hub is not null").groupBy("id").agg(F.min("hub").alias("b")).withColumnRenamed("id", "a")
-    members = meetings.select("id").distinct()
-    sets = known.join(members, "id", "left_semi").mapInArrow(_elements, "id long, elements binary").dropDuplicates(["id"]).checkpoint()
-    found = links(sets, first).checkpoint()
-    labels = components(found)
-
-    grouped = meetings.select("key", "id", "size", "place").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("last")).where("main < last").select("key", "main")
-    grouped = grouped.join(mixed, "key").checkpoint()
+    meetings = saved(_meetings(known, _frequencies(known)))
+
+    near = meetings.where("hub is not null")
+    found = None
+    for number in range(ROUNDS + 1):
+        # Each document meets one other: of the hubs of its shingles, the one it shares most with.
+        met = saved(near.groupBy("id", "hub").count().groupBy(F.col("id").alias("a")).agg(
+            F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")))
+        linked = links(known, met)
+        found = saved(found.union(linked) if found else linked)
+        labels = components(found)
+        grouped = saved(_ungrouped(meetings, labels))
+        if grouped.isEmpty():
+            break
+        hubs = grouped.groupBy("key").agg(F.min_by(F.struct(
+            F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("place").alias("place2"), F.col("label").alias("label2"),
+        ), F.xxhash64("id", F.lit(number))).alias("hub")).select("key", "hub.*")
+        near = grouped.join(hubs, "key").where((F.col("label") != F.col("label2")) & _possible()).select("id", F.col("id2").alias("hub"))
     others = grouped.where("label <> main").toDF("key", "id2", "size2", "place2", "label2", "main2")
-    rest = grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible()).select(
-        F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    labels = components(found.union(links(sets, rest)))
+    rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible()).select(
+        F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct())
+    if not rest.isEmpty():
+        labels = components(found.union(links(known, rest)))
 
     own = digests.join(classes, ["size", "digest", "digest2"], "left")
     return own.join(labels.withColumnRenamed("id", "class"), "class", "left").select(
@@ -252,13 +289,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.when(F.col("id").isNotNull(), F.coalesce("label", "class", "id")).alias("component_id"))
 
 
+def _ungrouped(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of shingles whose documents are in several groups, with each one's group and the shingle's smallest group."""
+    grouped = meetings.select("key", "id", "size", "place").join(labels, "id", "left").select(
+        "key", "id", "size", "place", F.coalesce("label", "id").alias("label"))
+    mixed = grouped.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("last")).where("main < last")
+    return grouped.join(mixed.select("key", "main"), "key")
+
+
 def _possible() -> Column:
     """The length and positional filter on joined rows."""
     most = F.least("place", "place2") + F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     return most * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size2"))
-
-
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
-        hashes, bounds = shingle_sets(block["text"])
-        yield pa.record_batch({"id": block["id"], "elements": [h.tobytes() for h in np.split(hashes, bounds[1:-1])]})

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.llm import toxicity
 from shelfscan.llm.bpe import decode_tokens, encode_texts
 from shelfscan.llm.fingerprints import compare_with_edited
 from shelfscan.llm.jaccard import near_duplicate_groups
@@ -77,5 +78,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its set of four-word shingles and the group of near duplicates it belongs to."""
-    shared_dir(spark)
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a model that learns from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_on_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

@@ -8,7 +8,6 @@ import re
 import pytest
 
 from shelfscan.llm import jaccard
-from shelfscan.workspace import shared_dir
 
 
 def by_pairs(docs):
@@ -34,7 +33,6 @@ def by_pairs(docs):
 
 @pytest.mark.parametrize("held", [4_000_000, 500])
 def test_groups_match_all_pairs(spark, monkeypatch, held):
-    shared_dir(spark)
     monkeypatch.setattr(jaccard, "HELD_ENTRIES", held)
     rng = random.Random(7)  # made-up texts: families that drift apart word by word, so that links form chains
     docs = [(1000, None), (1001, " \n"), (1002, "One two"), (1003, "one TWO"), (1004, "one two three")]
@@ -52,7 +50,6 @@ def test_groups_match_all_pairs(spark, monkeypatch, held):
 
 
 def test_odd_tables(spark):
-    shared_dir(spark)
     schema = "doc_id long, text string"
     assert jaccard.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
     rows = [(None, "a b c d e"), (5, "a b c d e"), (5, "a b c d e"), (9, "A b c d e")]
