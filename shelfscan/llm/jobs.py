@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm import toxicity
+from shelfscan.llm import quality, toxicity
 from shelfscan.llm.bpe import decode_tokens, encode_texts
 from shelfscan.llm.fingerprints import compare_with_edited
 from shelfscan.llm.jaccard import near_duplicate_groups
@@ -88,3 +88,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_on_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a classifier that learns from the votes of simple rules, and whether to keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, quality.fit(docs)).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))

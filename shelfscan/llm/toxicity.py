@@ -85,7 +85,8 @@ def marginals(weights: np.ndarray, place: np.ndarray, moves: np.ndarray) -> tupl
 def _features(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: 1, the largest marginal, and the expected number of toxic words and their share, on a log scale."""
     counts = np.diff(bounds)
-    total = np.diff(np.concatenate(([0.0], np.cumsum(toxic)))[bounds])
+    likely = np.where(toxic >= 0.1, toxic, 0.0)  # or the many words of a long text would add up
+    total = np.diff(np.concatenate(([0.0], np.cumsum(likely)))[bounds])
     top = np.zeros(len(counts))
     full = np.flatnonzero(counts)
     if len(full):
@@ -105,8 +106,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> Model:
     """Fit on labelled texts: the field on one half of them, the text scores on the other.
 
-    ``share`` is the share of toxic texts where the model is to be used.
+    ``share`` is the share of toxic texts where the model is to be used.  Without any
+    toxic text everything counts as clean.
     """
+    if not (toxic == 1).any():
+        return Model(np.full(1 << WORD_BITS, UNKNOWN, np.float32), np.zeros((2, 2)), np.array([UNKNOWN, 0.0, 0.0, 0.0]))
     words = split(texts, ALNUM_FOLDED)
     cells, place, size = _cells(words), _chains(words), 1 << WORD_BITS
     rows = np.repeat(np.arange(len(toxic)), words.counts)
