@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,7 +30,7 @@ SPLIT_PATTERN = (
 )
 
 #: States, and different pieces of text, that a worker remembers before it starts afresh.
-KEPT_STATES, KEPT_PIECES = 200_000, 300_000
+KEPT_STATES, KEPT_PIECES = 100_000, 150_000
 
 #: Above every rank.
 NEVER = 1 << 40
@@ -41,6 +43,7 @@ class Transducer(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.older: dict[str, bytes] = {}  # what this one held before it was last full; pieces in use come back from it
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.edges: dict[int, dict[bytes, list[tuple[bytes, int]] | None]] = {0: {}, -1: {}}
@@ -63,7 +66,8 @@ class Transducer(dict):
         self.states: list[_Ways] = [(((-1,), 0),)]
         self.adjacent: dict[int, bool] = {}
         self.numbers = {self.states[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.steps: dict[int, int] = {}  # state and byte to next state
+        self.emitted: dict[int, tuple[int, ...]] = {}  # the tokens that such a step settles, if any
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts whose merge makes a token: what is left when all lower ranks have been merged."""
@@ -112,34 +116,42 @@ class Transducer(dict):
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        ways = []
+    def _step(self, state: int, byte: int) -> int:
+        ways, ends = [], []
         for settled, begun in self.states[state]:
             node = self.children.get(begun << 8 | byte)
-            if node is None:
-                continue
-            if (token := self.ends[node]) >= 0:
-                pair = settled[-1] << 32 | token
-                fits = self.adjacent.get(pair)
-                if fits is None:
-                    fits = self.adjacent[pair] = self._adjacent(settled[-1], token)
-                if fits:
-                    ways.append(((*settled, token), 0))
-            if self.inner[node]:
-                ways.append((settled, node))
+            if node is not None:
+                if self.ends[node] >= 0:
+                    ends.append((settled, self.ends[node]))
+                if self.inner[node]:
+                    ways.append((settled, node))
+        # The bytes up to here have one encoding, so one way ends with a token that fits.  Longer tokens are likelier.
+        for settled, token in ends[:-1]:
+            pair = settled[-1] << 32 | token
+            fits = self.adjacent.get(pair)
+            if fits is None:
+                if len(self.adjacent) > KEPT_PIECES:
+                    self.adjacent.clear()
+                fits = self.adjacent[pair] = self._adjacent(settled[-1], token)
+            if fits:
+                break
+        else:
+            settled, token = ends[-1]
+        ways.append(((*settled, token), 0))
         first, agreed = ways[0][0], 1
-        while agreed < len(first) and all(settled[agreed : agreed + 1] == first[agreed : agreed + 1] for settled, _ in ways):
+        while agreed < len(first) and all([settled[agreed : agreed + 1] == first[agreed : agreed + 1] for settled, _ in ways]):
             agreed += 1
         emitted = first[1:agreed]
         # The token before those still open only matters to a way that adds nothing to it yet.
-        before = (first[agreed - 1],) if any(len(settled) == agreed for settled, _ in ways) else (-1,)
+        before = (first[agreed - 1],) if any([len(settled) == agreed for settled, _ in ways]) else (-1,)
         key = tuple([(before + settled[agreed:], node) for settled, node in ways])
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-            self.steps.append({})
-        self.steps[state][byte] = number, emitted
-        return number, emitted
+        if emitted:
+            self.emitted[state << 8 | byte] = emitted
+        self.steps[state << 8 | byte] = number
+        return number
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if (whole := self.ranks.get(piece)) is not None:
@@ -147,17 +159,22 @@ class Transducer(dict):
         if len(self.states) > KEPT_STATES:
             self._restart()
         found: list[int] = []
-        state = 0
+        state, steps, emitted = 0, self.steps, self.emitted
         for byte in piece:
-            state, emitted = self.steps[state].get(byte) or self._step(state, byte)
-            if emitted:
-                found += emitted
-        return [*found, *next(settled for settled, begun in self.states[state] if not begun)[1:]]
+            step = state << 8 | byte
+            state = steps.get(step) or self._step(state, byte)
+            if step in emitted:
+                found += emitted[step]
+        for settled, begun in self.states[state]:
+            if not begun:
+                found += settled[1:]
+        return found
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
             self.clear()
-        packed = np.array(self.encode_piece(piece.encode()), dtype="<u4").tobytes()
+        packed = self.older.get(piece) or struct.pack(f"<{len(ids := self.encode_piece(piece.encode()))}I", *ids)
         if len(piece) < 100:
             self[piece] = packed
         return packed
@@ -191,6 +208,11 @@ def _transducer(content: bytes) -> Transducer:
     return Transducer(parse_ranks(content))
 
 
+@lru_cache(maxsize=2)
+def _tokens(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(content).items()}
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text: the id, ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit integers).
 
@@ -202,6 +224,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(shared.value)
+        gc.disable()  # the transducer holds millions of objects and no cycles, which a collection would walk again and again
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
@@ -220,7 +243,7 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
     kept = [c for c in encoded.columns if c != "tokens"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _transducer(shared.value).tokens
+        tokens = _tokens(shared.value)
         for batch in batches:
             texts = []
             for packed in batch["tokens"]:

@@ -54,22 +54,18 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
         if ids:
             yield _segment(ids, counts, hashes)
 
-    segments = texts.mapInArrow(index, f"segment string, ids array<{kind}>, counts array<int>, terms binary, sizes array<int>, postings binary")
+    segments = texts.mapInArrow(index, f"segment string, ids array<{kind}>, counts binary, terms binary, sizes binary, postings binary")
     segments.write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).parquet(path)
     return docs.sparkSession.read.schema(segments.schema).parquet(path)
 
 
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def _segment(ids: list[pa.Array], counts: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
     own, words = pa.concat_arrays(ids), np.concatenate(hashes)
     order = np.argsort(words, kind="stable")
     terms, sizes = np.unique(words[order], return_counts=True)
     return pa.record_batch({
-        "segment": [uuid4().hex], "ids": _one_list(own), "counts": _one_list(pa.array(np.concatenate(counts), pa.int32())), "terms": [terms.tobytes()],
-        "sizes": _one_list(pa.array(sizes, pa.int32())), "postings": [pack_steps(order)],
+        "segment": [uuid4().hex], "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), "counts": [np.concatenate(counts).astype(np.int32).tobytes()], "terms": [terms.tobytes()],
+        "sizes": [sizes.astype(np.int32).tobytes()], "postings": [pack_steps(order)],
     })
 
 
@@ -78,9 +74,9 @@ class Segment:
 
     def __init__(self, row: dict):
         self.name, self.ids = row["segment"], row["ids"]
-        self.bounds = np.concatenate(([0], np.cumsum(np.array(row["counts"], dtype=np.int64))))
+        self.bounds = np.concatenate(([0], np.cumsum(np.frombuffer(row["counts"], dtype=np.int32), dtype=np.int64)))
         self.terms = np.frombuffer(row["terms"], dtype=np.uint64)
-        self.sizes = np.array(row["sizes"], dtype=np.int64)
+        self.sizes = np.frombuffer(row["sizes"], dtype=np.int32).astype(np.int64)
         self.firsts = np.concatenate(([0], np.cumsum(self.sizes)))
         self.positions = unpack_steps(row["postings"])
         self.keys = (np.repeat(np.arange(len(self.terms)), self.sizes) << 32) | self.positions
@@ -182,7 +178,7 @@ def find_near(index: DataFrame, text: str, within: int) -> DataFrame:
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
     for batch in batches:
         for row in range(batch.num_rows):
-            yield Segment({c: batch[c][row].values if c in ("ids", "counts", "sizes") else batch[c][row].as_py() for c in batch.schema.names})
+            yield Segment({c: batch[c][row].values if c == "ids" else batch[c][row].as_py() for c in batch.schema.names})
 
 
 def find_copied_passages(index: DataFrame, items: DataFrame, id_column: str = "item_id", text_column: str = "text",

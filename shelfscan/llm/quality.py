@@ -113,12 +113,17 @@ def _tenths(measured: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, good: np.ndarray) -> Scorer:
     """Logistic regression on likelihoods as labels, by gradient steps scaled by each weight's own history."""
-    words, n = split(texts, SPACED), len(texts)
-    cells, rows = _features(words, text_buffers(texts)[1])
-    keys, counts = np.unique(rows * FEATURES + cells, return_counts=True)
+    n, keys, counts, measured = len(texts), [], [], []
+    for start in range(0, n, 100):  # only distinct features and their numbers are kept
+        few = texts.slice(start, 100)
+        words = split(few, SPACED)
+        cells, rows = _features(words, text_buffers(few)[1])
+        key, count = np.unique((rows + start) * FEATURES + cells, return_counts=True)
+        keys, counts, measured = [*keys, key], [*counts, count], [*measured, measures(words)]
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
     rows, cells = keys // FEATURES, keys % FEATURES
     value = counts / np.maximum(np.bincount(rows, counts, n), 1)[rows]
-    levels, scorer = _tenths(measures(words)), Scorer()
+    levels, scorer = _tenths(np.concatenate(measured)), Scorer()
     speed, speed_tenths = np.full(FEATURES, 1e-9), np.full((5, 11), 1e-9)
     for _ in range(60):
         error = good - scorer._sum(np.bincount(rows, scorer.weights[cells] * value, n), levels)
@@ -146,7 +151,8 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     bad = dict(zip(map(tuple, patterns.tolist()), estimate(patterns, np.array([r["count"] for r in found], float)).tolist(), strict=True))
     chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).distinct()
     sample = texts.join(F.broadcast(chosen), "id").select("text").toArrow()["text"].combine_chunks()
-    return train(sample, np.array([1 - bad.get(tuple(v), 0.5) for v in votes(measures(split(sample, SPACED))).tolist()]))
+    voted = [v for i in range(0, len(sample), 100) for v in votes(measures(split(sample.slice(i, 100), SPACED))).tolist()]
+    return train(sample, np.array([1 - bad.get(tuple(v), 0.5) for v in voted]))
 
 
 def score_quality(docs: DataFrame, scorer: Scorer, text_column: str = "text", score_column: str = "quality_score") -> DataFrame:

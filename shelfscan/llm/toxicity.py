@@ -111,18 +111,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> Model:
     """
     if not (toxic == 1).any():
         return Model(np.full(1 << WORD_BITS, UNKNOWN, np.float32), np.zeros((2, 2)), np.array([UNKNOWN, 0.0, 0.0, 0.0]))
-    words = split(texts, ALNUM_FOLDED)
-    cells, place, size = _cells(words), _chains(words), 1 << WORD_BITS
-    rows = np.repeat(np.arange(len(toxic)), words.counts)
+    parts = []
+    for start in range(0, len(texts), 100):  # only the words' numbers and places are kept
+        words = split(texts.slice(start, 100), ALNUM_FOLDED)
+        parts.append((_cells(words), _chains(words), words.counts))
+    (cells, place, counts), size = (np.concatenate(p) for p in zip(*parts, strict=True)), 1 << WORD_BITS
+    rows, bounds = np.repeat(np.arange(len(toxic)), counts), np.concatenate(([0], np.cumsum(counts)))
     field = np.random.default_rng(0).permutation(len(toxic)) % 2 == 0
-    seen = np.unique(np.stack([rows, cells]), axis=1)
-    seen = seen[:, field[seen[0]]]
+    seen = np.divmod(np.unique(rows[field[rows]] * size + cells[field[rows]]), size)
     bad, good = (np.bincount(seen[1][toxic[seen[0]] == label], minlength=size) for label in (1, 0))
     ratio = (bad / max((toxic[field] == 1).sum(), 1)) / ((good + 0.5) / max((toxic[field] == 0).sum(), 1))
     least = max(LEAST_TEXTS, LEAST_SHARE * (toxic[field] == 1).sum())
     state = ((bad >= least) & (ratio >= LEAST_RATIO))[cells] & (toxic[rows] == 1)
 
-    own = np.repeat(field, words.counts)
+    own = field[rows]
     x, p, y = cells[own], place[own], state[own].astype(float)
     inner = np.flatnonzero(p[1:] > 0)
     true_moves = np.bincount((2 * y[inner] + y[inner + 1]).astype(int), minlength=4).reshape(2, 2)
@@ -136,7 +138,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> Model:
         moves += 4 * (true_moves - expected) / total
         moves -= moves[0, 0]
     found, _ = marginals(weights[cells], place, moves)
-    features, rest = _features(found, words.bounds), ~field
+    features, rest = _features(found, bounds), ~field
     balance = np.where(toxic == 1, share / max(toxic[rest].mean(), 1e-9), (1 - share) / max(1 - toxic[rest].mean(), 1e-9))
     return Model(weights.astype(np.float32), moves, _logistic(features[rest], toxic[rest], balance[rest]))
 
