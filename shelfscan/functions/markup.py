@@ -41,8 +41,8 @@ LIST_BOUNDARY = SCOPE_BOUNDARY | frozenset(("ul", "ol"))
 
 _ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"  # comment (an unclosed one runs to the end)
-    r"|<(?P<raw>script|style)(?=[\s/>])" + _ATTRS + r">.*?(?:</(?P=raw)\s*>|\Z)"  # raw text
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"  # comment (an unclosed one runs to the end)
+    r"|<(?P<raw>script|style)(?=[\s/>])" + _ATTRS + r">.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"  # raw text
     r"|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*)[^>]*>"  # end tag
     r"|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*)(?P<attrs>" + _ATTRS + r")>"  # start tag
     r"|<[!?][^>]*>",  # doctype, processing instruction

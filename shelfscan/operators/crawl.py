@@ -141,8 +141,7 @@ def quarantine_reasons(meta: DataFrame, selectors: DataFrame, name_counts: DataF
     ``name_counts`` holds (page_id, n_names) for usable pages of known layouts.
     """
     layouts = selectors.select("layout").distinct().withColumn("known", F.lit(True))
-    M.checked_selector_count(selectors)
-    layouts = F.broadcast(layouts)
+    layouts = M.broadcast_if_small(layouts, selectors)
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), F.lit("timeout"))

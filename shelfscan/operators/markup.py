@@ -26,9 +26,8 @@ from shelfscan.functions.markup import Selector, find_matches
 cloudpickle.register_pickle_by_value(markup_helper)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The selector table is configuration (a few rows per shop).  Every page task
-# holds its layout's selectors, so the table is size-checked against this bound
-# before it is broadcast.
+# The selector table is configuration (a few rows per shop) and is broadcast up to
+# this many rows; a larger one is joined by shuffling.
 MAX_BROADCAST_SELECTORS = 10_000
 # Page ids (8 bytes each) are broadcast only up to this many.
 MAX_BROADCAST_PAGE_IDS = 2_000_000
@@ -44,19 +43,13 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("http_status") == 200) & (F.length("html") > 0))
 
 
-def checked_selector_count(selectors: DataFrame) -> int:
-    """The number of selectors, refusing tables too large to hand to every page task."""
-    n = selectors.count()
-    if n > MAX_BROADCAST_SELECTORS:
-        raise ValueError(
-            f"{n} selectors: more than the {MAX_BROADCAST_SELECTORS} each page task can hold"
-        )
-    return n
+def broadcast_if_small(derived: DataFrame, selectors: DataFrame) -> DataFrame:
+    """A table derived from the selectors, marked for broadcasting unless there are very many."""
+    return F.broadcast(derived) if selectors.count() <= MAX_BROADCAST_SELECTORS else derived
 
 
 def selectors_by_layout(selectors: DataFrame) -> DataFrame:
-    """One row per layout with its selectors as an array, broadcast (size checked first)."""
-    checked_selector_count(selectors)
+    """One row per layout with its selectors as an array, broadcast unless there are very many."""
     grouped = (
         selectors.filter(F.col("layout").isNotNull() & F.col("tag").isNotNull())
         .groupBy("layout")
@@ -64,7 +57,7 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
             F.collect_list(F.struct("selector_id", "field", "tag", "class_attr")).alias("selectors")
         )
     )
-    return F.broadcast(grouped)
+    return broadcast_if_small(grouped, selectors)
 
 
 def _scan_batches(batches, text_fields=None, first_only=False):
@@ -176,8 +169,7 @@ def html_text(elements: DataFrame) -> DataFrame:
 def page_selector_pairs(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """(page_id, selector_id) for each distinct usable page and each selector of its layout."""
     metas = usable(pages).select("page_id", "layout").dropDuplicates(["page_id"])
-    checked_selector_count(selectors)
-    sels = F.broadcast(selectors.select("layout", "selector_id"))
+    sels = broadcast_if_small(selectors.select("layout", "selector_id"), selectors)
     return metas.join(sels, "layout").select("page_id", "selector_id")
 
 

@@ -219,8 +219,7 @@ def quarantine_pages(spark: SparkSession, pages: DataFrame, selectors: DataFrame
     # are a filter on the scan; only the (usually few) pages without listings are
     # removed by an anti-join, and page bodies are never shuffled for it.
     known = selectors.select("layout").distinct()
-    M.checked_selector_count(selectors)
-    known = F.broadcast(known)
+    known = M.broadcast_if_small(known, selectors)
     no_listings = quarantined.filter(F.col("reason") == "no_listings").select("page_id")
     passed = M.usable(pages).join(known, "layout", "left_semi")
     if no_listings.count() <= M.MAX_BROADCAST_PAGE_IDS:

@@ -148,8 +148,10 @@ def write_segments(listings: DataFrame, output_dir: str) -> str:
 
 def write_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget and mid listings published with one readable folder per segment."""
-    out = write_segments(cleaned(spark, tables_dir), workspace.job_dir(spark, tables_dir, "price_segments"))
-    return spark.read.parquet(out).select("row_id", "segment", *CL.LISTING_VALUES)
+    listings = cleaned(spark, tables_dir)
+    out = write_segments(listings, workspace.job_dir(spark, tables_dir, "price_segments"))
+    # With no row in either segment there is no file to read a schema from.
+    return spark.read.schema(CL.segments(listings).schema).parquet(out).select("row_id", "segment", *CL.LISTING_VALUES)
 
 
 def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

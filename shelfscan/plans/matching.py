@@ -20,8 +20,6 @@ from shelfscan.plans import harvest as H
 from shelfscan.sources.tables import read_export, read_search_pages, read_selectors
 
 CHECKPOINT_EVERY = 3
-# Network-generation tokens that one shop writes and the other may omit.
-NETWORK_TOKENS = r"\b(5g|4g|lte)\b"
 
 
 def model_core(title="title"):
@@ -31,11 +29,10 @@ def model_core(title="title"):
 
 
 def title_keys(titles: DataFrame) -> DataFrame:
-    """(title, key) for every linking key of each title."""
+    """(title, key) for every linking key of each title; "5G" and the like tell models apart."""
     core = model_core()
-    no_network = F.trim(F.regexp_replace(F.regexp_replace(core, NETWORK_TOKENS, ""), r"\s+", " "))
-    plus_spelled = F.trim(F.regexp_replace(F.regexp_replace(no_network, r"\+", " plus"), r"\s+", " "))
-    keys = F.array_distinct(F.array(core, no_network, plus_spelled))
+    plus_spelled = F.trim(F.regexp_replace(F.regexp_replace(core, r"\+", " plus"), r"\s+", " "))
+    keys = F.array_distinct(F.array(core, plus_spelled))
     return titles.select("title", F.explode(keys).alias("key")).filter(F.length("key") > 0)
 
 

@@ -85,7 +85,9 @@ def run_rating_report(spark: SparkSession, export_path: str, output_dir: str,
 
 def _report_dir(spark, tables_dir, segment, features=MD.FEATURES) -> str:
     tag = "" if tuple(features) == tuple(MD.FEATURES) else "_label_feature"
-    return workspace.job_dir(spark, tables_dir, f"{segment}_rating_report{tag}")
+    # The name changes with the export's files, so a saved report is only found for the data it was made from.
+    state = snapshots.files_digest(spark, os.path.join(tables_dir, "listing_export.parquet"))
+    return workspace.job_dir(spark, tables_dir, f"{segment}_rating_report{tag}-{state}")
 
 
 def _ensure_report(spark, tables_dir, segment="budget", features=MD.FEATURES) -> str:

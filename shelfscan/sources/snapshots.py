@@ -11,6 +11,7 @@ Hadoop's FileSystem, so they may live on any store the cluster mounts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and modification times of all files at ``path``."""
+    fs, jpath = _fs(spark, path)
+    found, state = fs.listFiles(jpath, True), []
+    while found.hasNext():
+        status = found.next()
+        state.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(state)).encode()).hexdigest()[:12]
+
+
 def _attempts(spark: SparkSession, root: str, marker: str = MARKER) -> list[tuple[int, int, bool]]:
     """(version, attempt, finished) for every attempt folder under ``root``."""
     fs, jpath = _fs(spark, root)

@@ -35,11 +35,9 @@ from shelfscan.schemas import TABLES
 from shelfscan.sources import snapshots
 from shelfscan.sources.tables import read_selectors, table_path
 
-# How late a fetch or request may arrive, relative to the newest one seen: the
-# stated bounds (3 and 2 days) plus a day, since Spark treats an event exactly at
-# the watermark as late.  A larger bound only keeps state a little longer.
-FETCH_LATENESS = "4 days"
-REQUEST_LATENESS = "3 days"
+# How late a fetch or request may arrive, relative to the newest one seen.  Counts
+# keep their state (one row per window, one id per fetch), so no row is ever too late.
+FETCH_LATENESS = REQUEST_LATENESS = "36500 days"
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -77,22 +75,17 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
 
 # -- harvest as pages arrive ----------------------------------------------------------
 
-def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str,
-                       lateness: str = FETCH_LATENESS) -> DataFrame:
+def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Harvest pages as they arrive into versioned batches under ``root``; returns all rows.
 
     A stored copy of a page is dropped by the stream's own deduplication state
-    (page ids within the lateness bound, kept in the checkpoint), so each batch
-    costs only its own size; batch ``n`` is written as version ``n``, so a
+    (every page id seen, kept in the checkpoint), so a page may arrive at any time
+    and each batch costs only its own size; batch ``n`` is written as version ``n``, so a
     replayed batch is skipped rather than written twice.
     """
     selectors = read_selectors(spark, tables_dir)
     runs_root = os.path.join(root, "runs")
-    pages = (
-        read_stream(spark, tables_dir, "search_pages")
-        .withWatermark("fetched_at", lateness)
-        .dropDuplicatesWithinWatermark(["page_id"])
-    )
+    pages = read_stream(spark, tables_dir, "search_pages").dropDuplicates(["page_id"])
 
     def harvest_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_version(H.harvest_rows(batch, selectors), runs_root, batch_id + 1)
@@ -204,7 +197,7 @@ def run_stream_score_requests(spark: SparkSession, tables_dir: str, root: str) -
     scores = R.score_frame(model, read_stream(spark, tables_dir, "rating_requests"))
     sink = os.path.join(root, "scores")
     drain(scores.writeStream.format("parquet").option("path", sink), os.path.join(root, "checkpoint"))
-    return spark.read.parquet(sink)
+    return spark.read.schema(scores.schema).parquet(sink)
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

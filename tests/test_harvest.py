@@ -157,15 +157,14 @@ def test_quarantine_gives_one_reason_per_fetch_and_passes_the_rest(spark, scratc
     assert sorted(set(r.page_id for r in passed.collect())) == [1, 2]
 
 
-def test_oversized_selector_tables_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(M, "MAX_BROADCAST_SELECTORS", 3)
+def test_very_many_selectors_find_the_same(spark):
+    pages = pages_frame(spark, [(1, 9, "a", 2, "u-a2", T0, 200, PAGE_A), (2, 9, "b", 1, "u-b1", T0, 200, PAGE_B)])
     selectors = spark.createDataFrame(SELECTORS, SHOP_SELECTORS)
-    try:
-        M.selectors_by_layout(selectors)
-    except ValueError as err:
-        assert "9 selectors" in str(err)
-    else:
-        raise AssertionError("an oversized selector table was accepted")
+    others = spark.range(100, M.MAX_BROADCAST_SELECTORS + 200).selectExpr(
+        "id selector_id", "'a' layout", "'name' field", "'span' tag", "concat('other', id) class_attr")
+    want = sorted(map(tuple, M.scan_elements(pages, selectors).collect()), key=str)
+    got = sorted(map(tuple, M.scan_elements(pages, selectors.unionByName(others)).collect()), key=str)
+    assert got == want and want
 
 
 def test_a_page_stored_many_times_is_parsed_once_per_task(spark):

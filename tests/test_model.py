@@ -101,3 +101,12 @@ def test_unbagged_deep_forest_predicts_each_configurations_training_mean(spark,
     want = {(r.ram_gb, r.storage_gb): r.mean_rating for r in LS.spec_rating_means(spark, sf001).collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_predictions_follow_a_changed_export(spark, sf0001, scratch):
+    path = f"{scratch}/listing_export.parquet"
+    export = spark.read.parquet(f"{sf0001}/listing_export.parquet")
+    export.write.parquet(path)
+    before = R.forest_predict(spark, scratch).count()
+    export.where("row_id % 2 = 0").write.mode("overwrite").parquet(path)
+    assert 0 < R.forest_predict(spark, scratch).count() < before

@@ -86,7 +86,8 @@ def test_model_clusters_are_connected_components(spark):
     groups = {}
     for title, label in labels.items():
         groups.setdefault(label, set()).add(title)
-    assert sorted(len(g) for g in groups.values()) == [1, 2, 3]
+    assert sorted(len(g) for g in groups.values()) == [1, 1, 2, 2]
+    assert labels["Nuvora Z5 (Slate, 128 GB)"] != labels["NUVORA Z5 5G | Dual SIM"]
 
 
 def test_price_history_equals_a_brute_force(spark, sf001):

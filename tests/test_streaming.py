@@ -130,3 +130,12 @@ def test_rows_three_days_late_are_still_counted(spark, tmp_path):
     counts = sorted((r.hour_start.isoformat(), r.n_fetches, r.n_usable) for r in got.collect())
     hour = lambda d: (t - dt.timedelta(days=d)).replace(minute=0).isoformat()
     assert counts == sorted([(hour(5), 1, 1), (hour(0), 1, 1), (hour(3), 1, 0)])
+
+
+def test_pages_of_any_age_are_harvested(spark, scratch, odd):
+    pages = spark.read.parquet(f"{odd}/search_pages.parquet").orderBy("page_id")
+    for name in ("shop_selectors", "crawl_targets"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    pages.repartitionByRange(4, F.desc("fetched_at")).write.parquet(f"{scratch}/in/search_pages.parquet")
+    streamed = J.run_stream_harvest(spark, f"{scratch}/in", f"{scratch}/out")
+    assert streamed.count() == H.harvest_listings(spark, odd).count() > 0
