@@ -79,7 +79,7 @@ def _prime_from(n: int) -> int:
 def rewrite_repeats(
     texts: DataFrame,
     windows: Callable[[pa.Array], Windows],
-    rewrite: Callable[[pa.Table, list[np.ndarray | None]], pa.Table],
+    rewrite: Callable[[pa.Table | pa.RecordBatch, list[np.ndarray | None]], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Rewrite each document knowing which of its windows a document with a smaller id also has.
@@ -133,7 +133,11 @@ def rewrite_repeats(
         own = rows["id"].fill_null(0).to_numpy()
         known = rows["id"].is_valid().to_pylist()
         spans = zip(np.searchsorted(ids, own), np.searchsorted(ids, own, side="right"), known, strict=True)
-        return rewrite(rows, [hashes[a:b] if b > a and k else None for a, b, k in spans])
+        seen, done, results = [hashes[a:b] if b > a and k else None for a, b, k in spans], 0, []
+        for block in blocks(iter(rows.to_batches()), "text"):
+            results.append(rewrite(block, seen[done : done + block.num_rows]))
+            done += block.num_rows
+        return pa.concat_tables(results) if results else rewrite(rows, [])
 
     packed = texts.where("id is not null").select("id", "text").mapInArrow(combine, _PACKED_DDL)
     seen = packed.repartition("bucket").mapInArrow(decide, _PACKED_DDL)
