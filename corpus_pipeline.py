@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm import quality
-from shelfscan.llm.bpe import decode_tokens, encode_texts
+from shelfscan.llm.bpe import encode_texts
 from shelfscan.llm.jaccard import near_duplicate_groups
 from shelfscan.llm.jobs import ranks_content, read_table, sha256_of
 from shelfscan.llm.lines import remove_repeated_lines
@@ -49,9 +49,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokens of each text, and a digest of the text that they decode to."""
-    ranks = ranks_content()
-    tokens = encode_texts(docs, ranks).withColumn("token_ids", F.col("tokens"))
-    return decode_tokens(tokens, ranks).select("doc_id", "n_tokens", "token_ids", sha256_of("decoded").alias("decoded_sha256"))
+    encoded = encode_texts(docs, ranks_content(), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", F.col("tokens").alias("token_ids"), sha256_of("decoded").alias("decoded_sha256"))
 
 
 STAGES = [

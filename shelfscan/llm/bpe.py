@@ -1,17 +1,16 @@
 """Byte-level BPE tokens of texts, and texts from tokens.
 
-The merge ranks are compiled into a finite-state transducer.  Its states stand for
-all ways in which the bytes read so far can still turn out to be split, each with the
-tokens that this way would add; a token is emitted as soon as all remaining ways agree
-on it, at the latest after as many bytes as the longest token has.  States are worked
-out when a text first needs them.
+The merge ranks are compiled into a finite-state transducer.  A state stands for all
+tokens that the bytes read so far may have begun, and lists the tokens that can end
+there; states are worked out when a text first needs them.  Of the listed tokens
+exactly one can follow what stands before it.  Tokens are emitted when a piece of text
+ends or, in a long piece, as soon as all ways to go on agree on them.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import os
 import struct
 from collections.abc import Iterable, Iterator
@@ -23,51 +22,45 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How texts are cut before merging: contractions, words, numbers, punctuation, white space.
+from shelfscan.llm.words import blocks
+
+#: How texts are cut before merging: words, numbers, contractions, punctuation, white space.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: States, and different pieces of text, that a worker remembers before it starts afresh.
-KEPT_STATES, KEPT_PIECES = 100_000, 150_000
+#: Different pieces of text, and pairs of tokens, that a worker remembers before it starts afresh.
+KEPT_PIECES, KEPT_PAIRS = 300_000, 400_000
+#: Bytes of a long piece that are read before its settled tokens are emitted.
+LOOKAHEAD = 1 << 16
 
 #: Above every rank.
 NEVER = 1 << 40
 
-_Ways = tuple[tuple[tuple[int, ...], int], ...]
-
-
 class Transducer(dict):
     """Maps a piece of text to its tokens, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.older: dict[str, bytes] = {}  # what this one held before it was last full; pieces in use come back from it
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(self.lengths.values())
         self.edges: dict[int, dict[bytes, list[tuple[bytes, int]] | None]] = {0: {}, -1: {}}
-        # A trie of the tokens: node and byte to next node, and the token that ends at a node (-1: none).
+        # A trie of the tokens: node and byte to next node, and the tokens that end at nodes.
         self.children: dict[int, int] = {}
-        self.ends, self.inner = [-1], [True]
+        self.ends: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                self.inner[node] = True
-                node = self.children.setdefault(node << 8 | byte, len(self.ends))
-                if node == len(self.ends):
-                    self.ends.append(-1)
-                    self.inner.append(False)
+                node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.ends[node] = rank
-        self._restart()
-
-    def _restart(self) -> None:
-        # A way is (the last token that is settled and those after it, node of a token begun).  -1: no token yet.
-        self.states: list[_Ways] = [(((-1,), 0),)]
-        self.adjacent: dict[int, bool] = {}
-        self.numbers = {self.states[0]: 0}
+        self.nodes: list[tuple[int, ...]] = [(0,)]  # per state, the nodes of the tokens begun, longest first
+        self.outputs: list[tuple[tuple[tuple[int, int], ...], int]] = [((), -1)]  # longer tokens that may end there, and the shortest
+        self.numbers: dict[tuple[int, ...], int] = {}
         self.steps: dict[int, int] = {}  # state and byte to next state
-        self.emitted: dict[int, tuple[int, ...]] = {}  # the tokens that such a step settles, if any
+        self.adjacent: dict[int, bool] = {}
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts whose merge makes a token: what is left when all lower ranks have been merged."""
@@ -117,65 +110,67 @@ class Transducer(dict):
                 j += 1
 
     def _step(self, state: int, byte: int) -> int:
-        ways, ends = [], []
-        for settled, begun in self.states[state]:
-            node = self.children.get(begun << 8 | byte)
-            if node is not None:
-                if self.ends[node] >= 0:
-                    ends.append((settled, self.ends[node]))
-                if self.inner[node]:
-                    ways.append((settled, node))
-        # The bytes up to here have one encoding, so one way ends with a token that fits.  Longer tokens are likelier.
-        for settled, token in ends[:-1]:
-            pair = settled[-1] << 32 | token
-            fits = self.adjacent.get(pair)
-            if fits is None:
-                if len(self.adjacent) > KEPT_PIECES:
-                    self.adjacent.clear()
-                fits = self.adjacent[pair] = self._adjacent(settled[-1], token)
-            if fits:
-                break
-        else:
-            settled, token = ends[-1]
-        ways.append(((*settled, token), 0))
-        first, agreed = ways[0][0], 1
-        while agreed < len(first) and all([settled[agreed : agreed + 1] == first[agreed : agreed + 1] for settled, _ in ways]):
-            agreed += 1
-        emitted = first[1:agreed]
-        # The token before those still open only matters to a way that adds nothing to it yet.
-        before = (first[agreed - 1],) if any([len(settled) == agreed for settled, _ in ways]) else (-1,)
-        key = tuple([(before + settled[agreed:], node) for settled, node in ways])
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-        if emitted:
-            self.emitted[state << 8 | byte] = emitted
+        reached = tuple([n for node in self.nodes[state] if (n := self.children.get(node << 8 | byte))])
+        number = self.numbers.setdefault(reached, len(self.nodes))
+        if number == len(self.nodes):
+            self.nodes.append((*reached, 0))
+            *longer, shortest = [self.ends[node] for node in reached if node in self.ends]
+            self.outputs.append((tuple([(self.lengths[token], token) for token in longer]), shortest))
         self.steps[state << 8 | byte] = number
         return number
 
+    def _fits(self, pair: int) -> bool:
+        if len(self.adjacent) >= KEPT_PAIRS:
+            self.adjacent.clear()
+        fits = self.adjacent[pair] = self._adjacent(pair >> 32, pair & 0xFFFFFFFF)
+        return fits
+
+    def _emit(self, last: list[int], at: int) -> list[int]:
+        """The tokens up to a place, given the last token before each place."""
+        found = []
+        while at:
+            found.append(last[at])
+            at -= self.lengths[last[at]]
+        return found[::-1]
+
+    def _agreed(self, last: list[int]) -> int:
+        """The last place at which all ways to go on have a border."""
+        borders = set(range(max(0, len(last) - self.longest), len(last)))
+        while len(borders) > 1:
+            at = max(borders)
+            borders.remove(at)
+            borders.add(at - self.lengths[last[at]])
+        return borders.pop()
+
     def encode_piece(self, piece: bytes) -> list[int]:
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        if len(self.states) > KEPT_STATES:
-            self._restart()
         found: list[int] = []
-        state, steps, emitted = 0, self.steps, self.emitted
-        for byte in piece:
-            step = state << 8 | byte
-            state = steps.get(step) or self._step(state, byte)
-            if step in emitted:
-                found += emitted[step]
-        for settled, begun in self.states[state]:
-            if not begun:
-                found += settled[1:]
-        return found
+        last = [-1]  # per place since the last emitted token, the token that ends there if the text does
+        state, steps, outputs, adjacent = 0, self.steps, self.outputs, self.adjacent
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
+                settled = self._agreed(last)
+                found += self._emit(last, settled)
+                del last[:settled]
+            for byte in piece[start : start + LOOKAHEAD]:
+                state = steps.get(state << 8 | byte) or self._step(state, byte)
+                longer, token = outputs[state]
+                for length, longer_token in longer:
+                    pair = last[-length] << 32 | longer_token
+                    fits = adjacent.get(pair)
+                    if fits or fits is None and self._fits(pair):
+                        token = longer_token
+                        break
+                last.append(token)
+        return found + self._emit(last, len(last) - 1)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
-            self.older = dict(self)
-            self.clear()
-        packed = self.older.get(piece) or struct.pack(f"<{len(ids := self.encode_piece(piece.encode()))}I", *ids)
+        ids = self.encode_piece(piece.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) < 100:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
             self[piece] = packed
         return packed
 
@@ -198,6 +193,11 @@ def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
     yield machine.decode(b"", final=True)
 
 
+def _decoded(packed: bytes, tokens: dict[int, bytes]) -> str:
+    ids = np.frombuffer(packed, dtype="<u4")
+    return "".join(decode_stream((ids[i : i + 65536].tolist() for i in range(0, len(ids), 65536)), tokens))
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Ranks from lines of a base64 token and its number."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
@@ -213,9 +213,12 @@ def _tokens(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(content).items()}
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text",
+                 round_trip: bool = False) -> DataFrame:
     """Encode every whole text: the id, ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit integers).
 
+    With ``round_trip`` the tokens are also decoded again, into ``decoded``, to check them against the texts.
+
     ``ranks`` is the content of a rank file, about a megabyte, which is sent to every
     worker once.  No special tokens are recognised.  Null and empty texts have no
     tokens.  Ids may be null or repeat; other columns are ignored.
@@ -224,17 +227,17 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(shared.value)
-        gc.disable()  # the transducer holds millions of objects and no cycles, which a collection would walk again and again
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                tokens = [transducer.encode(text.as_py() or "") for text in rows["text"]]
-                yield pa.record_batch({"id": rows["id"], "n_tokens": pa.array([len(t) // 4 for t in tokens], pa.int64()),
-                                       "tokens": pa.array(tokens, pa.binary())})
+        for block in blocks(batches, "text"):
+            tokens = [transducer.encode(text.as_py() or "") for text in block["text"]]
+            columns = {"id": block["id"], "n_tokens": pa.array([len(t) // 4 for t in tokens], pa.int64()), "tokens": pa.array(tokens, pa.binary())}
+            if round_trip:
+                columns["decoded"] = pa.array([_decoded(t, transducer.tokens) for t in tokens], pa.string())
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"id {kind}, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
+    schema = f"id {kind}, n_tokens long, tokens binary" + ", decoded string" * round_trip
+    return texts.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -245,11 +248,7 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(shared.value)
         for batch in batches:
-            texts = []
-            for packed in batch["tokens"]:
-                ids = np.frombuffer(packed.as_py() or b"", dtype="<u4")
-                chunks = (ids[i : i + 65536].tolist() for i in range(0, len(ids), 65536))
-                texts.append("".join(decode_stream(chunks, tokens)))
+            texts = [_decoded(packed.as_py() or b"", tokens) for packed in batch["tokens"]]
             yield pa.record_batch({c: batch[c] for c in kept} | {"decoded": pa.array(texts, pa.string())})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name in kept)

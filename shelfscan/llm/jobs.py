@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm import quality, toxicity
-from shelfscan.llm.bpe import decode_tokens, encode_texts
+from shelfscan.llm.bpe import encode_texts
 from shelfscan.llm.fingerprints import compare_with_edited
 from shelfscan.llm.jaccard import near_duplicate_groups
 from shelfscan.llm.lines import remove_repeated_lines
@@ -46,11 +46,8 @@ def ranks_content(folder: str | None = None) -> bytes:
 
 def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many tokens its text has, and digests of the tokens and of the text decoded from them."""
-    ranks = ranks_content()
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), ranks)
-    encoded = encoded.withColumn("ids_sha256", sha256_of("tokens"))
-    return decode_tokens(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", sha256_of("decoded").alias("decoded_sha256"))
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), ranks_content(), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", sha256_of("tokens").alias("ids_sha256"), sha256_of("decoded").alias("decoded_sha256"))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

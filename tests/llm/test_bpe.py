@@ -34,6 +34,15 @@ def test_random_strings_encode_as_the_library_does(ranks):
         assert np.frombuffer(transducer.encode(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
+def test_long_pieces_encode_in_parts(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "LOOKAHEAD", 200)
+    table, rng = bpe.parse_ranks(ranks), random.Random(2)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    for letters in ("a", "ab", "etaoin", "é漢"):
+        text = "".join(rng.choices(letters, k=3000))
+        assert np.frombuffer(bpe.Transducer(table).encode(text), "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_tables_encode_and_decode(spark, ranks):
     table = bpe.parse_ranks(ranks)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
@@ -41,6 +50,7 @@ def test_tables_encode_and_decode(spark, ranks):
     encoded = bpe.encode_texts(df, ranks)
     assert sorted(bytes(r.tokens) for r in encoded.collect()) == sorted(
         np.array(library.encode_ordinary(t or ""), "<u4").tobytes() for t in ODD)
+    assert all(r.decoded == library.decode(np.frombuffer(r.tokens, "<u4").tolist()) for r in bpe.encode_texts(df, ranks, round_trip=True).collect())
     decoded = bpe.decode_tokens(encoded, ranks)
     assert decoded.columns == ["doc_id", "n_tokens", "decoded"]
     assert sorted(r.decoded for r in decoded.collect()) == sorted(t or "" for t in ODD)
