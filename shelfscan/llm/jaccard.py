@@ -32,6 +32,8 @@ SHINGLE, PERCENT = 4, 85
 CELL_BITS, SLICES = 21, 64
 #: Further rounds in which a document that isn't grouped with all it could link to meets one more of them.
 ROUNDS = 3
+#: 64-bit words of a set's outline: for each of as many ranges of fingerprints, whether the set has an odd number there.
+OUTLINE = 16
 #: Bits that mark the documents whose sets are compared.
 MARKS = 1 << 23
 #: Prefix entries that a task holds before it settles those of shared shingles.
@@ -76,16 +78,21 @@ def _frequencies(texts: DataFrame) -> bytes:
 
 
 def _digests(texts: DataFrame) -> DataFrame:
-    """Per document the size of its set and two digests that equal sets share."""
+    """Per document the size of its set, two digests that equal sets share, and its outline."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             hashes, bounds = shingle_sets(block["text"])
+            odd = np.zeros(len(block) * OUTLINE, dtype=np.uint64)
+            words = np.repeat(np.arange(len(block)), np.diff(bounds)) * OUTLINE + (hashes >> np.uint64(60)).astype(np.int64)
+            np.bitwise_xor.at(odd, words, np.uint64(1) << (hashes >> np.uint64(54) & np.uint64(63)))
+            starts = pa.array(np.arange(len(block) + 1) * OUTLINE, pa.int32())
             yield pa.record_batch({"id": block["id"], "size": pa.array(np.diff(bounds), pa.int64()),
                                    "digest": _sums(mix(hashes), bounds).view(np.int64),
-                                   "digest2": _sums(mix(hashes ^ np.uint64(0x5DEECE66D)), bounds).view(np.int64)})
+                                   "digest2": _sums(mix(hashes ^ np.uint64(0x5DEECE66D)), bounds).view(np.int64),
+                                   "outline": pa.ListArray.from_arrays(starts, odd.view(np.int64))})
 
-    return texts.mapInArrow(digest, "id long, size long, digest long, digest2 long")
+    return texts.mapInArrow(digest, "id long, size long, digest long, digest2 long, outline array<long>")
 
 
 def _least_overlap(total: np.ndarray) -> np.ndarray:
@@ -216,15 +223,12 @@ def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of some distinct ``pairs`` of ids (columns ``a`` and ``b``) whose documents link."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
         for batch in batches:
             good = []
             for one, two in zip(batch["one"], batch["two"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (one, two))
                 least = int(_least_overlap(np.int64(len(x) + len(y))))
-                # Suffix filter: elements fall into 16 ranges, and what one set has more of in a range isn't shared.
-                counts = (np.diff(np.searchsorted(v, edges), prepend=0, append=len(v)) for v in (x, y))
-                good.append(int(np.minimum(*counts).sum()) >= least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
+                good.append(len(np.intersect1d(x, y, assume_unique=True)) >= least)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     ones, twos = (_sets_of(texts, pairs.select(F.col(c).alias("id"))).toDF(c, name) for c, name in (("a", "one"), ("b", "two")))
@@ -260,13 +264,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     digests = saved(_digests(texts))
     classes = digests.where("size > 0").groupBy("size", "digest", "digest2").agg(F.min("id").alias("class"))
     meetings = saved(_meetings(known, _frequencies(known)))
+    outlines = digests.where("id is not null").dropDuplicates(["id"]).select("id", "size", "outline")
+    outlines2 = outlines.toDF("id2", "size2", "outline2")
 
-    near = meetings.where("hub is not null")
+    near = meetings.where("hub is not null").select("id", F.col("hub").alias("id2"))
     found = None
     for number in range(ROUNDS + 1):
-        # Each document meets one other: of the hubs of its shingles, the one it shares most with.
-        met = saved(near.groupBy("id", "hub").count().groupBy(F.col("id").alias("a")).agg(
-            F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")))
+        # Each document meets one other: of the hubs of its shingles that it could link to, the one it shares most with.
+        alike = near.groupBy("id", "id2").count().join(outlines, "id").join(outlines2, "id2").where(_alike())
+        met = saved(alike.groupBy(F.col("id").alias("a")).agg(F.max_by("id2", F.struct("count", -F.col("id2"))).alias("b")))
         linked = links(known, met)
         found = saved(found.union(linked) if found else linked)
         labels = components(found)
@@ -276,9 +282,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         hubs = grouped.groupBy("key").agg(F.min_by(F.struct(
             F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("place").alias("place2"), F.col("label").alias("label2"),
         ), F.xxhash64("id", F.lit(number))).alias("hub")).select("key", "hub.*")
-        near = grouped.join(hubs, "key").where((F.col("label") != F.col("label2")) & _possible()).select("id", F.col("id2").alias("hub"))
-    others = grouped.where("label <> main").toDF("key", "id2", "size2", "place2", "label2", "main2")
-    rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible()).select(
+        near = grouped.join(hubs, "key").where((F.col("label") != F.col("label2")) & _possible()).select("id", "id2")
+    grouped = grouped.join(outlines.select("id", "outline"), "id").select("key", "id", "size", "place", "label", "main", "outline")
+    others = grouped.where("label <> main").toDF("key", "id2", "size2", "place2", "label2", "main2", "outline2")
+    rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible() & _alike()).select(
         F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct())
     if not rest.isEmpty():
         labels = components(found.union(links(known, rest)))
@@ -301,3 +308,9 @@ def _possible() -> Column:
     """The length and positional filter on joined rows."""
     most = F.least("place", "place2") + F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     return most * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size2"))
+
+
+def _alike() -> Column:
+    """Suffix filter on joined rows: in a range where only one set has an odd number, an element isn't shared."""
+    differing = sum(F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("outline2")[i])) for i in range(OUTLINE))
+    return differing * (100 + PERCENT) <= (100 - PERCENT) * (F.col("size") + F.col("size2"))
