@@ -35,8 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    copies = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
+    """Of each group of near duplicates (four fifths of their five-word shingles in common) the document with the smallest id."""
+    copies = near_duplicate_groups(docs, shingle=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,7 +1,7 @@
 """Groups of documents that share most of their word shingles.
 
-Two documents link when their sets of shingles have a Jaccard similarity of 0.85 or
-more.  Every set is put in one global order, rare shingles first.  Two sets that link
+Two documents link when the Jaccard similarity of their sets of shingles reaches a given
+least value.  Every set is put in one global order, rare shingles first.  Two sets that link
 then share a shingle within their first elements (the prefix), so only documents that
 meet in a prefix shingle are compared, after bounds from their sizes, from the
 position of the shared shingle, and from how their elements spread.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfscan.llm.steps import saved
 from shelfscan.llm.words import SPACED_FOLDED, blocks, mix, split
 
-#: Words of a shingle, and the least similarity of a link in percent.
+#: Words of a shingle, and the least similarity of a link in percent, unless a caller gives others.
 SHINGLE, PERCENT = 4, 85
 #: Shingle frequencies are counted in so many cells (a shingle's cell: its first bits), whatever the size of the corpus.
 CELL_BITS, SLICES = 21, 64
@@ -42,9 +42,9 @@ HELD_ENTRIES = 4_000_000
 _ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("digest", "<u8"), ("size", "<i4"), ("place", "<i4")])
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of consecutive texts: fingerprints in ascending order within each text, and the texts' bounds."""
-    windows = split(texts, SPACED_FOLDED).windows(SHINGLE, whole_short=True)
+    windows = split(texts, SPACED_FOLDED).windows(shingle, whole_short=True)
     rows = windows.rows
     order = np.lexsort((windows.hashes, rows))
     hashes, rows = windows.hashes[order], rows[order]
@@ -57,13 +57,13 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([np.uint64(0)], np.cumsum(values, dtype=np.uint64)))[bounds])
 
 
-def _frequencies(texts: DataFrame) -> bytes:
+def _frequencies(texts: DataFrame, shingle: int) -> bytes:
     """How often the shingles of each cell occur in the corpus, as a byte on a logarithmic scale; 2 MB in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, dtype=np.uint32)
         for block in blocks(batches, "text"):
-            hashes = split(block["text"], SPACED_FOLDED).windows(SHINGLE, whole_short=True).hashes
+            hashes = split(block["text"], SPACED_FOLDED).windows(shingle, whole_short=True).hashes
             np.add.at(cells, (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
         yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
                                "cells": [zlib.compress(part.tobytes(), 1) for part in np.split(cells, SLICES)]})
@@ -77,12 +77,12 @@ def _frequencies(texts: DataFrame) -> bytes:
     return b"".join(bytes(r.levels) for r in sorted(found, key=lambda r: r["slice"])) or bytes(1 << CELL_BITS)
 
 
-def _digests(texts: DataFrame) -> DataFrame:
+def _digests(texts: DataFrame, shingle: int) -> DataFrame:
     """Per document the size of its set, two digests that equal sets share, and its outline."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            hashes, bounds = shingle_sets(block["text"])
+            hashes, bounds = shingle_sets(block["text"], shingle)
             odd = np.zeros(len(block) * OUTLINE, dtype=np.uint64)
             words = np.repeat(np.arange(len(block)), np.diff(bounds)) * OUTLINE + (hashes >> np.uint64(60)).astype(np.int64)
             np.bitwise_xor.at(odd, words, np.uint64(1) << (hashes >> np.uint64(54) & np.uint64(63)))
@@ -95,17 +95,17 @@ def _digests(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(digest, "id long, size long, digest long, digest2 long, outline array<long>")
 
 
-def _least_overlap(total: np.ndarray) -> np.ndarray:
+def _least_overlap(total: np.ndarray, percent: int) -> np.ndarray:
     """Elements that two sets must share to link, from the sum of their sizes."""
-    return -(-PERCENT * total // (100 + PERCENT))
+    return -(-percent * total // (100 + percent))
 
 
-def _prefix_entries(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def _prefix_entries(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     sizes = np.diff(bounds)
     rows = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((hashes, levels[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)], rows))
     place = np.arange(len(hashes)) - bounds[rows]
-    first = place < (sizes + 1 - -(-PERCENT * sizes // 100))[rows]
+    first = place < (sizes + 1 - -(-percent * sizes // 100))[rows]
     entries = np.empty(int(first.sum()), dtype=_ENTRY)
     rows = rows[first]
     entries["key"], entries["id"], entries["size"], entries["place"] = hashes[order][first], ids[rows], sizes[rows], place[first]
@@ -128,7 +128,7 @@ def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return entries[opens], entries[shared], entries[first[shared]]
 
 
-def _meetings(texts: DataFrame, levels: bytes) -> DataFrame:
+def _meetings(texts: DataFrame, levels: bytes, shingle: int, percent: int) -> DataFrame:
     """Documents that share a prefix shingle: ``key``, ``id``, ``size``, ``place``, and ``hub``, the smallest one if it could link."""
     shared_levels = texts.sparkSession.sparkContext.broadcast(levels)
     buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -137,8 +137,8 @@ def _meetings(texts: DataFrame, levels: bytes) -> DataFrame:
         table = np.frombuffer(shared_levels.value, dtype=np.uint8)
         held: list[np.ndarray] = []
         for block in blocks(batches, "text"):
-            hashes, bounds = shingle_sets(block["text"])
-            held.append(_prefix_entries(block["id"].to_numpy(), hashes, bounds, table))
+            hashes, bounds = shingle_sets(block["text"], shingle)
+            held.append(_prefix_entries(block["id"].to_numpy(), hashes, bounds, table, percent))
             if sum(map(len, held)) >= HELD_ENTRIES // 8:
                 yield _dealt(np.concatenate(held), buckets)
                 held = []
@@ -153,10 +153,10 @@ def _meetings(texts: DataFrame, levels: bytes) -> DataFrame:
                 count += len(held[-1])
             if count >= HELD_ENTRIES:
                 rest, shared, hubs = _settle(np.concatenate(held))
-                yield _met(shared, hubs)
+                yield _met(shared, hubs, percent)
                 held, count = [rest], 0  # later documents of a shingle still meet its smallest one
         if held:
-            yield _met(*_settle(np.concatenate(held))[1:])
+            yield _met(*_settle(np.concatenate(held))[1:], percent)
 
     return (texts.mapInArrow(send, "bucket int, entries binary").repartition("bucket")
             .mapInArrow(meet, "key long, id long, size int, place int, hub long"))
@@ -184,19 +184,19 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return entries
 
 
-def _could_link(size: np.ndarray, place: np.ndarray, size2: np.ndarray, place2: np.ndarray) -> np.ndarray:
+def _could_link(size: np.ndarray, place: np.ndarray, size2: np.ndarray, place2: np.ndarray, percent: int) -> np.ndarray:
     """Length and positional filter: the most that two sets can share, given where one shared shingle stands in them."""
     most = np.minimum(place, place2) + 1 + np.minimum(size - place, size2 - place2) - 1
-    return most >= _least_overlap(size.astype(np.int64) + size2)
+    return most >= _least_overlap(size.astype(np.int64) + size2, percent)
 
 
-def _met(shared: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
-    good = _could_link(shared["size"], shared["place"], hubs["size"], hubs["place"]) & (shared["id"] != hubs["id"])
+def _met(shared: np.ndarray, hubs: np.ndarray, percent: int) -> pa.RecordBatch:
+    good = _could_link(shared["size"], shared["place"], hubs["size"], hubs["place"], percent) & (shared["id"] != hubs["id"])
     return pa.record_batch({"key": shared["key"].astype(np.int64), "id": shared["id"], "size": shared["size"], "place": shared["place"],
                             "hub": pa.array(hubs["id"], mask=~good)})
 
 
-def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+def _sets_of(texts: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     """The sets of the documents in the column ``id`` of ``ids``, and of few others: ``id`` and ``elements``.
 
     A bitmap of fixed size marks the wanted ids, so that only their sets leave the scan.
@@ -213,13 +213,13 @@ def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
         wanted = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).astype(bool)
         some = (batch.filter(pa.array(wanted[batch["id"].to_numpy() % MARKS])) for batch in batches)
         for block in blocks(some, "text"):
-            hashes, bounds = shingle_sets(block["text"])
+            hashes, bounds = shingle_sets(block["text"], shingle)
             yield pa.record_batch({"id": block["id"], "elements": [h.tobytes() for h in np.split(hashes, bounds[1:-1])]})
 
     return texts.mapInArrow(extract, "id long, elements binary")
 
 
-def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def links(texts: DataFrame, pairs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Those of some distinct ``pairs`` of ids (columns ``a`` and ``b``) whose documents link."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,11 +227,11 @@ def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             good = []
             for one, two in zip(batch["one"], batch["two"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (one, two))
-                least = int(_least_overlap(np.int64(len(x) + len(y))))
+                least = int(_least_overlap(np.int64(len(x) + len(y)), percent))
                 good.append(len(np.intersect1d(x, y, assume_unique=True)) >= least)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    ones, twos = (_sets_of(texts, pairs.select(F.col(c).alias("id"))).toDF(c, name) for c, name in (("a", "one"), ("b", "two")))
+    ones, twos = (_sets_of(texts, pairs.select(F.col(c).alias("id")), shingle).toDF(c, name) for c, name in (("a", "one"), ("b", "two")))
     return (pairs.join(ones, "a").join(twos, "b")
             .select("a", "b", "one", "two").mapInArrow(verify, "a long, b long"))
 
@@ -251,19 +251,21 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                          shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Group documents by links: one row per input row with its id, ``n_shingles`` and ``component_id``.
 
-    Words are runs of anything but ASCII white space, with A-Z as a-z; a text of one to
-    three words is one shingle.  ``component_id`` is the smallest id that links lead to.
+    Documents link when their sets of shingles of ``shingle`` words have a Jaccard
+    similarity of at least ``percent`` percent.  Words are runs of anything but ASCII
+    white space, with A-Z as a-z; a text of fewer words, but not none, is one shingle.  ``component_id`` is the smallest id that links lead to.
     Null texts and texts without words link with nothing.  A row without an id is in no
     group (null).  Rows that repeat an id should repeat its text.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id is not null")
-    digests = saved(_digests(texts))
+    digests = saved(_digests(texts, shingle))
     classes = digests.where("size > 0").groupBy("size", "digest", "digest2").agg(F.min("id").alias("class"))
-    meetings = saved(_meetings(known, _frequencies(known)))
+    meetings = saved(_meetings(known, _frequencies(known, shingle), shingle, percent))
     outlines = digests.where("id is not null").dropDuplicates(["id"]).select("id", "size", "outline")
     outlines2 = outlines.toDF("id2", "size2", "outline2")
 
@@ -271,9 +273,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     found = None
     for number in range(ROUNDS + 1):
         # Each document meets one other: of the hubs of its shingles that it could link to, the one it shares most with.
-        alike = near.groupBy("id", "id2").count().join(outlines, "id").join(outlines2, "id2").where(_alike())
+        alike = near.groupBy("id", "id2").count().join(outlines, "id").join(outlines2, "id2").where(_alike(percent))
         met = saved(alike.groupBy(F.col("id").alias("a")).agg(F.max_by("id2", F.struct("count", -F.col("id2"))).alias("b")))
-        linked = links(known, met)
+        linked = links(known, met, shingle, percent)
         found = saved(found.union(linked) if found else linked)
         labels = components(found)
         grouped = saved(_ungrouped(meetings, labels))
@@ -282,13 +284,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         hubs = grouped.groupBy("key").agg(F.min_by(F.struct(
             F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("place").alias("place2"), F.col("label").alias("label2"),
         ), F.xxhash64("id", F.lit(number))).alias("hub")).select("key", "hub.*")
-        near = grouped.join(hubs, "key").where((F.col("label") != F.col("label2")) & _possible()).select("id", "id2")
+        near = grouped.join(hubs, "key").where((F.col("label") != F.col("label2")) & _possible(percent)).select("id", "id2")
     grouped = grouped.join(outlines.select("id", "outline"), "id").select("key", "id", "size", "place", "label", "main", "outline")
     others = grouped.where("label <> main").toDF("key", "id2", "size2", "place2", "label2", "main2", "outline2")
-    rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible() & _alike()).select(
+    rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible(percent) & _alike(percent)).select(
         F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct())
     if not rest.isEmpty():
-        labels = components(found.union(links(known, rest)))
+        labels = components(found.union(links(known, rest, shingle, percent)))
 
     own = digests.join(classes, ["size", "digest", "digest2"], "left")
     return own.join(labels.withColumnRenamed("id", "class"), "class", "left").select(
@@ -304,13 +306,13 @@ def _ungrouped(meetings: DataFrame, labels: DataFrame) -> DataFrame:
     return grouped.join(mixed.select("key", "main"), "key")
 
 
-def _possible() -> Column:
+def _possible(percent: int) -> Column:
     """The length and positional filter on joined rows."""
     most = F.least("place", "place2") + F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
-    return most * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size2"))
+    return most * (100 + percent) >= percent * (F.col("size") + F.col("size2"))
 
 
-def _alike() -> Column:
+def _alike(percent: int) -> Column:
     """Suffix filter on joined rows: in a range where only one set has an odd number, an element isn't shared."""
     differing = sum(F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("outline2")[i])) for i in range(OUTLINE))
-    return differing * (100 + PERCENT) <= (100 - PERCENT) * (F.col("size") + F.col("size2"))
+    return differing * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("size2"))

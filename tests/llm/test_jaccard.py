@@ -10,11 +10,11 @@ import pytest
 from shelfscan.llm import jaccard
 
 
-def by_pairs(docs):
+def by_pairs(docs, shingle=4, percent=85):
     sets = {}
     for i, text in docs:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        k = min(4, len(words))
+        k = min(shingle, len(words))
         sets[i] = {tuple(words[a : a + k]) for a in range(len(words) - k + 1)} if words else set()
     root = {i: i for i in sets}
 
@@ -25,14 +25,14 @@ def by_pairs(docs):
 
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("held", [4_000_000, 500])
-def test_groups_match_all_pairs(spark, monkeypatch, held):
+@pytest.mark.parametrize(("held", "rule"), [(4_000_000, {}), (500, {}), (500, {"shingle": 5, "percent": 80})])
+def test_groups_match_all_pairs(spark, monkeypatch, held, rule):
     monkeypatch.setattr(jaccard, "HELD_ENTRIES", held)
     rng = random.Random(7)  # made-up texts: families that drift apart word by word, so that links form chains
     docs = [(1000, None), (1001, " \n"), (1002, "One two"), (1003, "one TWO"), (1004, "one two three")]
@@ -44,8 +44,8 @@ def test_groups_match_all_pairs(spark, monkeypatch, held):
             for _ in range(rng.randrange(4)):
                 words[rng.randrange(len(words))] = f"w{rng.randrange(300)}"
     df = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, size int").repartition(5)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(df).collect()}
-    assert got == by_pairs(docs)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(df, **rule).collect()}
+    assert got == by_pairs(docs, **rule)
     assert len({c for _, c in got.values()}) < len(docs) - 30
 
 

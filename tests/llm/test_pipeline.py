@@ -29,6 +29,12 @@ def test_stages_keep_clean_documents_and_columns(spark, sf001):
     assert before.where("n_tokens = 0").count() == 0
 
 
+def test_a_copy_with_a_fifth_more_text_goes(spark):
+    words = [f"word{k}" for k in range(124)]  # made up: 100 of the copy's 120 five-word shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words[:104]), "x"), (2, " ".join(words), "x"), (3, "another text", "x")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_odd_texts_have_a_quality(spark):
     rows = [(None, None, "x"), (1, "", "x"), (2, " \n", "x"), (3, "!", "x"), (3, "ok fine " * 100_000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality_score string")
