@@ -28,10 +28,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the line sequences that occurred before; those with nothing left go."""
-    kept = remove_repeated_lines(docs).where("trim(kept) <> ''").select("doc_id", "kept")
-    changed = docs.drop("text", "n_chars").join(kept, "doc_id")
-    return changed.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
+    """Documents without the line sequences that occurred before; those with nothing left go.
+
+    Every row keeps its own text and columns, also without an id or with one that repeats.
+    """
+    kept = remove_repeated_lines(docs, carried=docs.columns).where("trim(kept) <> ''")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return kept.select(*(changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscan.llm.repeats import rewrite_repeats
 from shelfscan.llm.words import LINES, Windows, split
@@ -32,7 +35,7 @@ def _later_lines(windows: Windows, seen: list[np.ndarray | None], n_lines: int)
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          window: int = WINDOW) -> DataFrame:
+                          window: int = WINDOW, carried: Sequence[str] = ()) -> DataFrame:
     """Remove each later occurrence of ``window`` consecutive lines, over the whole corpus.
 
     Lines end at line feeds or carriage returns; lines without any character don't
@@ -44,9 +47,14 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Null and empty texts have no lines and give an empty ``kept``; texts of fewer lines
     than a window stay whole.  A row without an id only loses its own repeats.  Rows
-    with the same id count as one document.  Other columns are ignored.
+    with the same id count as one document.  The columns named in ``carried`` come along in
+    a struct of that name; others are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                        *([F.struct(*carried).alias("carried")] if carried else []))
+    schema = StructType.fromDDL("id long, n_lines long, n_removed long, kept string")
+    if carried:
+        schema = schema.add(texts.schema["carried"])
 
     def cut(rows: pa.Table, seen: list[np.ndarray | None]) -> pa.Table:
         lines = split(rows["text"], LINES)
@@ -62,10 +70,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             "id": rows["id"], "n_lines": pa.array(lines.counts, pa.int64()),
             "n_removed": pa.array(np.diff(removed[lines.bounds]), pa.int64()),
             "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+            **({"carried": rows["carried"]} if carried else {}),
         })
 
-    return rewrite_repeats(texts, lambda column: split(column, LINES).windows(window), cut,
-                           "id long, n_lines long, n_removed long, kept string").withColumnRenamed("id", id_column)
+    return rewrite_repeats(texts, lambda column: split(column, LINES).windows(window), cut, schema).withColumnRenamed("id", id_column)
 
 
 def _without(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscan.llm.words import Windows, blocks
 
@@ -80,11 +81,12 @@ def rewrite_repeats(
     texts: DataFrame,
     windows: Callable[[pa.Array], Windows],
     rewrite: Callable[[pa.Table | pa.RecordBatch, list[np.ndarray | None]], pa.Table],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """Rewrite each document knowing which of its windows a document with a smaller id also has.
 
-    ``texts`` has the columns ``id`` (long) and ``text``.  ``rewrite`` gets some rows
+    ``texts`` has the columns ``id`` (long) and ``text``, and any others that ``rewrite``
+    needs, but none named ``bucket``.  ``rewrite`` gets some rows
     and, for each of them, the fingerprints of its windows that a smaller id holds
     (None: there are none), and returns rows of ``schema``.  Rows without an id have no
     such windows and are no earlier copy of others; rows with the same id count as one
@@ -142,5 +144,5 @@ def rewrite_repeats(
     packed = texts.where("id is not null").select("id", "text").mapInArrow(combine, _PACKED_DDL)
     seen = packed.repartition("bucket").mapInArrow(decide, _PACKED_DDL)
     home = F.coalesce(F.pmod("id", F.lit(homes)), F.pmod(F.octet_length("text"), F.lit(homes)), F.lit(0))
-    return (texts.select("id", "text", home.cast("long").alias("bucket")).groupBy("bucket")
+    return (texts.withColumn("bucket", home.cast("long")).groupBy("bucket")
             .cogroup(seen.groupBy("bucket")).applyInArrow(apply, schema))

@@ -29,6 +29,14 @@ def test_stages_keep_clean_documents_and_columns(spark, sf001):
     assert before.where("n_tokens = 0").count() == 0
 
 
+def test_line_dedup_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "a\nb", "x", 3), (None, "c", "y", 1), (1, "d\ne\nf\ng", "x", 7), (1, "h", "y", 1), (2, "d\ne\nf\ni", "z", 7), (3, " ", "z", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert got.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([*rows[:4], (2, "i", "z", 1)], key=str)
+
+
 def test_a_copy_with_a_fifth_more_text_goes(spark):
     words = [f"word{k}" for k in range(124)]  # made up: 100 of the copy's 120 five-word shingles are shared
     docs = spark.createDataFrame([(1, " ".join(words[:104]), "x"), (2, " ".join(words), "x"), (3, "another text", "x")], "doc_id long, text string, lang string")
