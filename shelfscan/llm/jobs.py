@@ -15,6 +15,7 @@ from shelfscan.llm.fingerprints import compare_with_edited
 from shelfscan.llm.jaccard import near_duplicate_groups
 from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.phrases import build_index, find_copied_passages
+from shelfscan.llm.resampling import resample
 from shelfscan.llm.substrings import remove_repeated_substrings
 from shelfscan.llm.warc import read_archives, write_archives
 from shelfscan.workspace import shared_dir
@@ -92,3 +93,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.score_quality(docs, quality.fit(docs)).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, those whose words are most like the benchmark's, and rank them."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
