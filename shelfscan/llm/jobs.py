@@ -17,6 +17,7 @@ from shelfscan.llm.lines import remove_repeated_lines
 from shelfscan.llm.phrases import build_index, find_copied_passages
 from shelfscan.llm.resampling import resample
 from shelfscan.llm.substrings import remove_repeated_substrings
+from shelfscan.llm.tokencounts import count_tokens
 from shelfscan.llm.warc import read_archives, write_archives
 from shelfscan.workspace import shared_dir
 
@@ -98,3 +99,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw a tenth of the longer documents, those whose words are most like the benchmark's, and rank them."""
     return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its length in bytes and in tokens of the lower-case word vocabulary, and whether a context of 2,048 tokens is too short for it."""
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_json).withColumn("over_limit", F.col("n_tokens") > 2048)
