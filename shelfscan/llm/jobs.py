@@ -14,6 +14,7 @@ from shelfscan.llm.bpe import encode_texts
 from shelfscan.llm.fingerprints import compare_with_edited
 from shelfscan.llm.jaccard import near_duplicate_groups
 from shelfscan.llm.lines import remove_repeated_lines
+from shelfscan.llm.periods import collapse_runs
 from shelfscan.llm.phrases import build_index, find_copied_passages
 from shelfscan.llm.resampling import resample
 from shelfscan.llm.substrings import remove_repeated_substrings
@@ -105,3 +106,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its length in bytes and in tokens of the lower-case word vocabulary, and whether a context of 2,048 tokens is too short for it."""
     tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_json).withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of a repeated passage it has, the one with the most repeats, and digests of all runs and of the text without repeats."""
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    most = F.col("strongest")
+    return collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"), most["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), sha256_of("collapsed").alias("collapsed_sha256"))
