@@ -81,6 +81,24 @@ def fetch_meta(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_by_id(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored fetches with the given distinct ``page_id``s.
+
+    Few ids are broadcast, so that page bodies stay where they are; beyond that, copies go
+    first and the rest meets its ids in a join by page id.
+    """
+    ids = ids.select("page_id")
+    if ids.count() <= M.MAX_BROADCAST_PAGE_IDS:
+        return pages.join(F.broadcast(ids), "page_id", "left_semi")
+    return pages.dropDuplicates(["page_id"]).join(ids, "page_id", "left_semi")
+
+
+def newest_usable(pages: DataFrame, *columns: str) -> DataFrame:
+    """Per url with a usable fetch: ``page_id`` and ``fetched_at`` of the latest one (by time, then id), and ``columns`` of it."""
+    latest = F.max(F.struct("fetched_at", "page_id", *columns)).alias("latest")
+    return M.usable(pages).groupBy("url").agg(latest).select("url", *(F.col(f"latest.{c}") for c in ("page_id", "fetched_at", *columns)))
+
+
 def latest_page_fetch(meta: DataFrame) -> DataFrame:
     """Per url with a usable fetch: the latest usable one (fetched_at, then page_id) and counts."""
     latest = F.max(F.when(F.col("usable"), F.struct("fetched_at", "page_id", "layout", "page_no")))

@@ -71,17 +71,18 @@ def newer_fetches(fetches: DataFrame, pages: DataFrame, state: DataFrame) -> tup
     """The usable fetches newer than their url's applied one, and only their pages.
 
     Older fetches can never replace what a url holds, so they are neither parsed
-    nor merged; the comparison runs on the narrow fetch rows, and the pages to
-    parse are picked by a broadcast of their ids when a count check allows.
+    nor merged; the comparison runs on the narrow fetch rows.
     """
     applied = state.select("url", F.struct("fetched_at", "page_id").alias("applied"))
     newer = fetches.join(applied, "url", "left").filter(
         F.col("applied").isNull() | (F.struct("fetched_at", "page_id") > F.col("applied"))
     ).select("url", "page_id", "fetched_at")
-    ids = newer.select("page_id").distinct()
-    if ids.count() <= M.MAX_BROADCAST_PAGE_IDS:
-        return newer, pages.join(F.broadcast(ids), "page_id", "left_semi")
-    return newer, pages.dropDuplicates(["page_id"]).join(ids, "page_id", "left_semi")
+    return newer, C.pages_by_id(pages, newer)
+
+
+def current_listings(pages: DataFrame, selectors: DataFrame) -> DataFrame:
+    """The listings of each url's latest usable fetch.  Older fetches aren't parsed."""
+    return harvest_with_time(C.pages_by_id(pages, C.newest_usable(pages)), selectors).select(*CURRENT_COLUMNS)
 
 
 def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFrame, table_root: str) -> DataFrame:
@@ -94,11 +95,13 @@ def run_merge_recrawl(spark: SparkSession, pages: DataFrame, selectors: DataFram
     state_root, listings_root = os.path.join(table_root, "state"), os.path.join(table_root, "listings")
     base = snapshots.latest(spark, state_root)
     state = current = None
-    fetches = usable_fetches(pages)
+    fetches = C.newest_usable(pages)
     if base is not None:
         state = snapshots.read_version(spark, state_root, base)
         current = snapshots.read_version(spark, listings_root, base)
         fetches, pages = newer_fetches(fetches, pages, state)
+    else:
+        pages = C.pages_by_id(pages, fetches)
     new_state, table = merge_latest(state, current, fetches, harvest_with_time(pages, selectors))
     version = max(snapshots.next_version(spark, state_root), snapshots.next_version(spark, listings_root))
     snapshots.write_version(table, listings_root, version)
@@ -179,12 +182,13 @@ def price_changes(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Listings whose price differs between a url's two latest usable fetches.
 
     The two latest fetches per url come from a top-2 window (cut map-side before
-    the shuffle); both fetches' rows then meet in one aggregate per (url, name),
-    so the pages are parsed once and nothing is joined back.
+    the shuffle), and only their pages are parsed; both fetches' rows then meet in one
+    aggregate per (url, name).  A url fetched once has no change to show and isn't parsed.
     """
     order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     ranked = usable_fetches(pages).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 2)
-    rows = H.harvest_rows(pages, selectors).filter(F.col("name").isNotNull())
+    ranked = ranked.withColumn("n", F.count("*").over(Window.partitionBy("url"))).filter(F.col("n") == 2)
+    rows = H.harvest_rows(C.pages_by_id(pages, ranked), selectors).filter(F.col("name").isNotNull())
     per_name = rows.groupBy("page_id", "name").agg(F.min_by("price", "slot").alias("price"))
     tagged = per_name.join(ranked.select("page_id", "url", "rank"), "page_id")
     newer, older = F.col("rank") == 1, F.col("rank") == 2
