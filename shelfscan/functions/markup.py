@@ -22,6 +22,7 @@ element's whole class value.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -39,13 +40,16 @@ CLOSES_P = frozenset(
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template button".split())
 LIST_BOUNDARY = SCOPE_BOUNDARY | frozenset(("ul", "ol"))
 
-_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# No part can fail after it has begun: a tag, or a quoted value in it, that has no end runs to the end
+# of the input.  So the page is read once, however broken it is.  Such a tag is dropped (its last group is a "cut").
+_ATTRS = r"""(?:[^'">]++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
 _TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"  # comment (an unclosed one runs to the end)
-    r"|<(?P<raw>script|style)(?=[\s/>])" + _ATTRS + r">.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"  # raw text
-    r"|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*)[^>]*>"  # end tag
-    r"|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*)(?P<attrs>" + _ATTRS + r")>"  # start tag
-    r"|<[!?][^>]*>",  # doctype, processing instruction
+    r"|<(?P<raw>script|style)(?=[\s/>])" + _ATTRS
+    + r"(?:>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|(?P<cut_raw>\Z))"  # raw text
+    r"|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*+)[^>]*+(?:>|(?P<cut_end>\Z))"  # end tag
+    r"|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*+)(?P<attrs>" + _ATTRS + r")(?:>|(?P<cut_start>\Z))"  # start tag
+    r"|<[!?][^>]*+(?:>|\Z)",  # doctype, processing instruction
     re.S | re.I,
 )
 # The start of a tag or comment that the end of input cut off.
@@ -121,7 +125,10 @@ class _PageScanner:
             if tag in boundary:
                 return
 
-    def _match(self, candidates, attrs: str) -> int:
+    def _match(self, tag: str, attrs: str) -> int:
+        candidates = self._by_tag.get(tag)
+        if not candidates:
+            return -1
         class_value = _class_value(attrs)
         if class_value is None:
             return -1
@@ -149,8 +156,7 @@ class _PageScanner:
         elif tag in ("dd", "dt"):
             self._close_in_scope("dd", LIST_BOUNDARY)
             self._close_in_scope("dt", LIST_BOUNDARY)
-        candidates = self._by_tag.get(tag)
-        elem = self._match(candidates, attrs) if candidates else -1
+        elem = self._match(tag, attrs)
         if tag in VOID_ELEMENTS:
             return
         self._stack.append((tag, elem))
@@ -173,7 +179,8 @@ class _PageScanner:
             for elem in self._open:
                 self._texts[elem].append(data)
 
-    def scan(self, html: str) -> list[Match]:
+    def _read(self, html: str) -> list[str | None]:
+        """Go through a page; returns the matched elements' texts."""
         at = 0
         for token in _TOKEN.finditer(html):
             if self._open and token.start() > at:
@@ -187,16 +194,43 @@ class _PageScanner:
             elif kind == "raw":
                 raw = token.group("raw")
                 # A raw-text element can match a selector; it holds no text or elements.
-                candidates = self._by_tag.get(raw.lower())
-                if candidates:
-                    self._match(candidates, token.group(0)[len(raw) + 1:].split(">", 1)[0])
+                self._match(raw.lower(), token.group(0)[len(raw) + 1:].split(">", 1)[0])
         tail = html[at:]
         cut = _CUT_TAG.search(tail)
         self._text(tail if cut is None else tail[:cut.start()])
-        texts = ["".join(parts) if parts is not None else None for parts in self._texts]
+        return ["".join(parts) if parts is not None else None for parts in self._texts]
+
+    def scan(self, html: str) -> list[Match]:
+        texts = self._read(html)
         return [Match(sid, field, pos, elem, texts[elem]) for sid, field, pos, elem in self._hits]
 
 
+class _KindScanner(_PageScanner):
+    """Takes in every element, and the text of those without elements inside."""
+
+    def __init__(self):
+        super().__init__(())
+        self._kinds: list[tuple[str, str]] = []
+
+    def _match(self, tag: str, attrs: str) -> int:
+        outer = self._stack[-1][1] if self._stack else -1
+        if outer >= 0 and self._texts[outer] is not None:
+            self._texts[outer] = None
+            self._open.remove(outer)
+        self._kinds.append((tag, _class_value(attrs) or ""))
+        self._texts.append([])
+        return len(self._texts) - 1
+
+    def count(self, html: str) -> Counter:
+        texts = self._read(html)
+        return Counter((*kind, text) for kind, text in zip(self._kinds, texts, strict=True))
+
+
+def count_kinds(html: str) -> Counter:
+    """How often each tag, class value ('' if none) and text occurs among all elements; text is None for elements that hold others."""
+    return _KindScanner().count(html)
+
+
 def find_matches(html: str | None, selectors, text_fields=None, first_only=False) -> list[Match]:
     """All matches of ``selectors`` in ``html``, in document order of start tags.
 

@@ -49,11 +49,11 @@ def page_scan(pages: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Distinct stored fetches, restricted to manifest URLs when a manifest is given.
 
     Stored copies are removed first: the aggregate combines copies within each
-    task before the shuffle, so even a page stored very many times reaches one
+    task before the shuffle (by hash, without sorting page bodies), so even a page stored very many times reaches one
     reducer only once per task.  The URL test runs on a narrow (page_id, url)
     projection and joins on the page partitioning the dedup already made.
     """
-    fetches = pages.select(*FETCH_COLUMNS).dropDuplicates(["page_id"])
+    fetches = pages.select(*FETCH_COLUMNS).distinct()  # copies are equal in every column
     if manifest is not None:
         wanted = (
             pages.select("page_id", "url")

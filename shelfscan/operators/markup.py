@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import markup as markup_helper
-from shelfscan.functions.markup import Selector, find_matches
+from shelfscan.functions.markup import Selector, count_kinds, find_matches
 
 # Python workers need not have this package installed: the page parser and the
 # batch function travel with the task, pickled by value.
@@ -60,6 +60,10 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
     return broadcast_if_small(grouped, selectors)
 
 
+def _selectors(listed) -> list[Selector]:
+    return [Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "") for s in listed.as_py() or ()]
+
+
 def _scan_batches(batches, text_fields=None, first_only=False):
     """Arrow batches of pages -> Arrow batches of matches.
 
@@ -83,11 +87,7 @@ def _scan_batches(batches, text_fields=None, first_only=False):
             seen.add(page_id)
             selectors = cache.get(layout)
             if selectors is None:
-                selectors = [
-                    Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "")
-                    for s in selector_lists[i].as_py()
-                ]
-                cache[layout] = selectors
+                selectors = cache[layout] = _selectors(selector_lists[i])
             for m in find_matches(html, selectors, text_fields, first_only):
                 rows.append(i)
                 sids.append(m.selector_id)
@@ -158,6 +158,24 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
     return scan_elements(pages, selectors, text_fields, first_only).repartition("page_id").distinct()
 
 
+def _kind_batches(batches):
+    """Arrow batches of pages -> one row per page, tag, class value and text."""
+    for batch in batches:
+        found = [(page_id, layout, *kind, n) for page_id, layout, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                 for kind, n in count_kinds(html).items()]
+        columns = list(zip(*found, strict=True)) or [()] * 6
+        types = [pa.int64(), *[batch.schema.field("layout").type] * 4, pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                         names=["page_id", "layout", "tag", "class_attr", "text", "n"])
+
+
+def page_kinds(pages: DataFrame) -> DataFrame:
+    """All elements of all usable pages, selected or not, counted by page, tag, class value and text (null if elements are inside)."""
+    scanned = spread(usable(pages).select("page_id", "layout", "html")).mapInArrow(
+        _kind_batches, "page_id long, layout string, tag string, class_attr string, text string, n long")
+    return scanned.repartition("page_id").distinct()
+
+
 def html_select_all(elements: DataFrame) -> DataFrame:
     return elements.select("page_id", "selector_id", "field", "pos")
 
@@ -166,44 +184,41 @@ def html_text(elements: DataFrame) -> DataFrame:
     return elements.select("page_id", "selector_id", "pos", "text")
 
 
-def page_selector_pairs(pages: DataFrame, selectors: DataFrame) -> DataFrame:
-    """(page_id, selector_id) for each distinct usable page and each selector of its layout."""
-    metas = usable(pages).select("page_id", "layout").dropDuplicates(["page_id"])
-    sels = broadcast_if_small(selectors.select("layout", "selector_id"), selectors)
-    return metas.join(sels, "layout").select("page_id", "selector_id")
+_PAGE_MATCHES = pa.list_(pa.struct([("selector_id", pa.int64()), ("text", pa.string())]))
+
+
+def _page_batches(batches, text_fields, first_only):
+    """Arrow batches of pages -> one row per page with its layout's selectors and all matches in document order."""
+    for batch in batches:
+        cache: dict[str, list] = {}
+        matches = []
+        for i, (layout, html) in enumerate(zip(batch.column("layout").to_pylist(), batch.column("html").to_pylist(), strict=True)):
+            if layout not in cache:
+                cache[layout] = _selectors(batch.column("selectors")[i])
+            matches.append([{"selector_id": m.selector_id, "text": m.text} for m in find_matches(html, cache[layout], text_fields, first_only)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), pa.array([[s.selector_id for s in cache[layout]] for layout in batch.column("layout").to_pylist()], pa.list_(pa.int64())),
+             pa.array(matches, _PAGE_MATCHES)], names=["page_id", "selector_ids", "matches"])
+
 
+def page_matches(pages: DataFrame, selectors: DataFrame, text_fields=None, first_only: bool = False) -> DataFrame:
+    """One row per distinct usable page, also without matches: ``selector_ids`` of its layout and ``matches`` (selector and text)."""
+    candidates = spread(usable(pages).select("page_id", "layout", "html"))
+    joined = candidates.join(selectors_by_layout(selectors), "layout", "left").select("page_id", "layout", "html", "selectors")
+    return joined.mapInArrow(
+        functools.partial(_page_batches, text_fields=text_fields, first_only=first_only),
+        "page_id long, selector_ids array<long>, matches array<struct<selector_id:long,text:string>>").repartition("page_id").distinct()
 
-def html_select_first(pages: DataFrame, selectors: DataFrame, elements: DataFrame) -> DataFrame:
+
+def html_select_first(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Each selector's first match per usable page (null text when none) and the match count."""
-    firsts = elements.groupBy("page_id", "selector_id").agg(
-        F.min_by("text", "pos").alias("first_text"), F.count(F.lit(1)).alias("n_matches")
-    )
-    # Only the first match's text is read, so elements may come from a first-only scan.
-    return (
-        page_selector_pairs(pages, selectors)
-        .join(firsts, ["page_id", "selector_id"], "left")
-        .select(
-            "page_id",
-            "selector_id",
-            "first_text",
-            F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
-        )
-    )
+    pairs = page_matches(pages, selectors, first_only=True).select("page_id", "matches", F.explode("selector_ids").alias("selector_id"))
+    own = F.filter("matches", lambda m: m["selector_id"] == F.col("selector_id"))
+    return pairs.withColumn("own", own).select(
+        "page_id", "selector_id", F.get("own", F.lit(0))["text"].alias("first_text"), F.size("own").cast("bigint").alias("n_matches"))
 
 
-def join_fragments(pages: DataFrame, selectors: DataFrame, elements: DataFrame,
-                   layout: str = "a", field: str = "name") -> DataFrame:
+def join_fragments(pages: DataFrame, selectors: DataFrame, layout: str = "a", field: str = "name") -> DataFrame:
     """Per usable page of ``layout``: the ``field`` texts in document order joined by one space."""
-    parts = (
-        elements.filter((F.col("layout") == layout) & (F.col("field") == field))
-        .groupBy("page_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("parts"))
-    )
-    metas = (
-        usable(pages).filter(F.col("layout") == layout).select("page_id").dropDuplicates(["page_id"])
-    )
-    return metas.join(parts, "page_id", "left").select(
-        "page_id",
-        F.coalesce(F.array_join(F.col("parts.text"), " "), F.lit("")).alias("joined"),
-        F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.size("parts")).cast("int").alias("n_parts"),
-    )
+    found = page_matches(pages.filter(F.col("layout") == layout), selectors.filter(F.col("field") == field))
+    return found.select("page_id", F.array_join("matches.text", " ").alias("joined"), F.size("matches").alias("n_parts"))

@@ -3,7 +3,7 @@
 The split is a hash of the row key, so it is the same on any engine and any
 partitioning.  A seeded Spark forest still depends on how its input is
 partitioned (bootstrap samples are drawn per partition), so training input is
-hash-partitioned by ``row_id`` into a fixed number of partitions and sorted
+hash-partitioned by ``row_id`` into partitions that follow the row count, and sorted
 within them first: the same rows always give the same model.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,10 @@ FOREST_PARAMS = dict(
     subsamplingRate=1.0,
     seed=42,
 )
-# Training input is laid out in a fixed number of partitions so the model does
-# not change with cluster size.  Large segments set a larger number through the
-# session setting below; the model is then repeatable for that setting.
-TRAIN_PARTITIONS = 16
+# Training input is laid out in partitions of about this many rows, and in no fewer than
+# the least number.  So training spreads as the data grows, and the model depends on the
+# rows alone, not on the cluster's size.  The session setting below fixes another number.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 250_000, 16
 TRAIN_PARTITIONS_SETTING = "spark.shelfscan.trainPartitions"
 
 
@@ -70,13 +70,15 @@ def assemble_features(rows: DataFrame, cols=FEATURES) -> DataFrame:
     )
 
 
-def train_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(TRAIN_PARTITIONS_SETTING, str(TRAIN_PARTITIONS)))
+def train_partitions(rows: DataFrame) -> int:
+    """How many partitions these training rows are laid out in."""
+    fixed = rows.sparkSession.conf.get(TRAIN_PARTITIONS_SETTING, None)
+    return int(fixed) if fixed else max(LEAST_PARTITIONS, -(-rows.count() // ROWS_PER_PARTITION))
 
 
 def training_input(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows laid out the same way whatever their source partitioning."""
-    partitions = partitions or train_partitions(rows.sparkSession)
+    partitions = partitions or train_partitions(rows)
     return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
@@ -97,6 +99,33 @@ def forest_fit(train_rows: DataFrame, features=FEATURES, partitions: int | None
     return forest_pipeline(features, **overrides).fit(data)
 
 
+def fit_candidates(train_rows: DataFrame, forest: PipelineModel) -> dict[str, PipelineModel]:
+    """Rating models to choose from, all with the same inputs: the given forest, boosted trees, least squares and the plain mean."""
+    data = training_input(train_rows.select("row_id", *FEATURES, LABEL))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip")
+    learners = {
+        "boosted": GBTRegressor(labelCol=LABEL, lossType="squared", maxDepth=4, maxIter=20, seed=SPLIT_SEED),
+        "linear": LinearRegression(labelCol=LABEL, regParam=0.0, fitIntercept=True),
+        "mean": DecisionTreeRegressor(labelCol=LABEL, maxDepth=0),  # a tree of one leaf predicts the mean
+    }
+    return {"forest": forest} | {name: Pipeline(stages=[assembler, learner]).fit(data) for name, learner in learners.items()}
+
+
+def compare_models(models: dict[str, PipelineModel], test_rows: DataFrame) -> DataFrame:
+    """Per model the test rows, RMSE, R squared, and whether it is chosen: the lowest RMSE (ties: by name), without test rows the forest."""
+    scored = test_rows.select(*FEATURES, LABEL)
+    for name, model in models.items():
+        scored = model.transform(scored).drop("features").withColumnRenamed("prediction", name)
+    errors = {name: F.pow(F.col(LABEL) - F.col(name), 2) for name in models}
+    found = scored.agg(F.count("*").alias("n"), (F.var_pop(LABEL) * F.count("*")).alias("sst"), *(F.sum(e).alias(name) for name, e in errors.items())).first()
+    rows = []
+    for name in sorted(models):
+        rmse = (found[name] / found.n) ** 0.5 if found.n else None
+        rows.append((name, found.n, rmse, 1 - found[name] / found.sst if found.sst else None))
+    chosen = min(rows, key=lambda row: row[2])[0] if found.n else "forest"
+    return test_rows.sparkSession.createDataFrame([(*row, row[0] == chosen) for row in rows], "model string, n_test long, rmse double, r2 double, chosen boolean")
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel, features=FEATURES) -> DataFrame:
     forest = model.stages[-1]
     values = forest.featureImportances.toArray().tolist()

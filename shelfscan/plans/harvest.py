@@ -108,16 +108,12 @@ def html_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def html_select_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each selector's first match per usable page (null when none) and its match count."""
-    pages = read_search_pages(spark, tables_dir)
-    selectors = read_selectors(spark, tables_dir)
-    return M.html_select_first(pages, selectors, M.page_elements(pages, selectors, first_only=True))
+    return M.html_select_first(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir))
 
 
 def join_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable layout a page: its title texts in document order joined by single spaces."""
-    pages = _pages(spark, tables_dir, ["a"])
-    selectors = read_selectors(spark, tables_dir)
-    return M.join_fragments(pages, selectors, M.page_elements(pages, selectors, ("name",)), "a", "name")
+    return M.join_fragments(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir), "a", "name")
 
 
 def fields_layout_a(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ def report_metrics(scored: DataFrame) -> DataFrame:
 
 # A report version is finished once its metrics are written (the last step).
 REPORT_MARKER = "metrics/_SUCCESS"
+# A choice between models is finished once its comparison is written.
+CHOICE_MARKER = "comparison/_SUCCESS"
 
 
 def _write_report(spark: SparkSession, listings: DataFrame, path: str, segment: str, features) -> None:
@@ -83,11 +85,14 @@ def run_rating_report(spark: SparkSession, export_path: str, output_dir: str,
     return train_and_report(spark, CL.clean_listings(raw), output_dir, segment, features)
 
 
+def export_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes with the export's files.  It is part of the names of what is made from a model, so that nothing of an older one is taken up."""
+    return snapshots.files_digest(spark, os.path.join(tables_dir, "listing_export.parquet"))
+
+
 def _report_dir(spark, tables_dir, segment, features=MD.FEATURES) -> str:
     tag = "" if tuple(features) == tuple(MD.FEATURES) else "_label_feature"
-    # The name changes with the export's files, so a saved report is only found for the data it was made from.
-    state = snapshots.files_digest(spark, os.path.join(tables_dir, "listing_export.parquet"))
-    return workspace.job_dir(spark, tables_dir, f"{segment}_rating_report{tag}-{state}")
+    return workspace.job_dir(spark, tables_dir, f"{segment}_rating_report{tag}-{export_state(spark, tables_dir)}")
 
 
 def _ensure_report(spark, tables_dir, segment="budget", features=MD.FEATURES) -> str:
@@ -198,6 +203,32 @@ def forest_cv_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _choose_model(spark: SparkSession, report: str, path: str) -> None:
+    rows = spark.read.parquet(os.path.join(report, "split_rows"))
+    models = MD.fit_candidates(rows.filter(F.col("split") == "train"), PipelineModel.load(os.path.join(report, "model")))
+    compared = MD.compare_models(models, rows.filter(F.col("split") == "test"))
+    models[compared.filter("chosen").first()["model"]].save(os.path.join(path, "model"))
+    compared.write.parquet(os.path.join(path, "comparison"))
+
+
+def compare_rating_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the budget forest with boosted trees, least squares and the plain mean on the same
+    split, and save the best one for scoring jobs (``load_chosen_model``)."""
+    report, root = _ensure_report(spark, tables_dir, "budget"), _choice_dir(spark, tables_dir)
+    path = snapshots.write_attempt(spark, root, snapshots.next_version(spark, root),
+                                   lambda p: _choose_model(spark, report, p), marker=CHOICE_MARKER)
+    return spark.read.parquet(os.path.join(path, "comparison"))
+
+
+def load_chosen_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The model that the latest comparison for this export chose."""
+    return PipelineModel.load(os.path.join(snapshots.latest_path(spark, _choice_dir(spark, tables_dir), marker=CHOICE_MARKER), "model"))
+
+
+def _choice_dir(spark: SparkSession, tables_dir: str) -> str:
+    return workspace.job_dir(spark, tables_dir, f"rating_model_choice-{export_state(spark, tables_dir)}")
+
+
 def harvest_as_export(harvest: DataFrame) -> DataFrame:
     """Harvested rows in the export's shape: row_id = page_id * 1000 + slot."""
     return harvest.select(

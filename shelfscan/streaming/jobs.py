@@ -201,9 +201,13 @@ def run_stream_score_requests(spark: SparkSession, tables_dir: str, root: str) -
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests scored on arrival with the saved budget model (Spark's exactly-once file sink)."""
+    """Requests scored on arrival with the saved budget model (Spark's exactly-once file sink).
+
+    A new export means a new model: the stream then starts over, so that all scores are one model's.
+    """
+    state = R.export_state(spark, tables_dir)
     return run_stream_score_requests(spark, tables_dir,
-                                     workspace.job_dir(spark, tables_dir, "stream_request_scores"))
+                                     workspace.job_dir(spark, tables_dir, f"stream_request_scores-{state}"))
 
 
 def run_stream_clean_exports(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:

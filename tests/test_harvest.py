@@ -131,10 +131,30 @@ def test_anchor_rows_cover_every_name_once(spark, sf001):
     assert rows.select("page_id", "slot").distinct().count() == rows.count()
 
 
-def test_select_first_has_a_row_per_usable_page_and_selector(spark, odd):
-    first = H.html_select_first(spark, odd)
-    assert first.filter(F.col("n_matches") == 0).filter(F.col("first_text").isNotNull()).count() == 0
-    assert first.select("page_id", "selector_id").distinct().count() == first.count()
+def test_first_matches_and_joined_titles_follow_from_all_texts(spark, odd):
+    texts = {}
+    for m in sorted(H.html_text(spark, odd).collect(), key=lambda m: m.pos):
+        texts.setdefault((m.page_id, m.selector_id), []).append(m.text)
+    selectors = spark.read.parquet(f"{odd}/shop_selectors.parquet").collect()
+    pages = spark.read.parquet(f"{odd}/search_pages.parquet").where("http_status = 200 AND length(html) > 0").select("page_id", "layout").distinct().collect()
+    pairs = {(p.page_id, s.selector_id): texts.get((p.page_id, s.selector_id), []) for p in pages for s in selectors if s.layout == p.layout}
+    assert {(r.page_id, r.selector_id): (r.first_text, r.n_matches) for r in H.html_select_first(spark, odd).collect()} == {
+        key: (own[0] if own else None, len(own)) for key, own in pairs.items()}
+    title = next(s.selector_id for s in selectors if (s.layout, s.field) == ("a", "name"))
+    joined = {r.page_id: (r.joined, r.n_parts) for r in H.join_fragments(spark, odd).collect()}
+    assert joined == {p.page_id: (" ".join(pairs[p.page_id, title]), len(pairs[p.page_id, title])) for p in pages if p.layout == "a"}
+
+
+def test_raw_layout_b_values(spark):
+    # One card without a price, and a bullet that isn't about memory.
+    page = ('<div class="nm7Qx"> Okapi M24 </div><ul><li class="spl+kq">6 GB RAM | 128 GB ROM</li><li class="spl+kq">1 Year Warranty</li></ul>'
+            '<div class="pz3Lk pz-main">₹12,999</div><div class="nm7Qx">Okapi M9</div>')
+    selectors = [(1, "b", "name", "div", "nm7Qx"), (2, "b", "specs", "li", "spl+kq"), (3, "b", "price", "div", "pz3Lk pz-main")]
+    elements = M.page_elements(pages_frame(spark, [(1, 9, "b", 1, "u-b1", T0, 200, page)]), spark.createDataFrame(selectors, SHOP_SELECTORS))
+    values = {}
+    for r in sorted(L.extract_fields(elements, ("b",), L.RAW).collect(), key=lambda r: r.pos):
+        values.setdefault(r.field, []).append(r.value)
+    assert values == {"name": [" Okapi M24 ", "Okapi M9"], "price": ["₹12,999"], "ram_gb": ["6", "8"], "storage_gb": ["128", "64"]}
 
 
 def test_harvest_is_stable_across_partitionings(spark, sf001):

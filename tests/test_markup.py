@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from shelfscan.functions.markup import Selector, find_matches
 
 NAME = Selector(1, "name", "span", "pt-title pt-base")
@@ -86,3 +90,11 @@ def test_first_only_keeps_each_selectors_first_text():
     html = '<span class="stars">4</span><span class="stars">5</span><div class="pz">9</div>'
     got = [(m.field, m.pos, m.text) for m in find_matches(html, [STARS, PRICE], None, first_only=True)]
     assert got == [("rating", 0, "4"), ("rating", 1, None), ("price", 0, "9")]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "</a ", '<a title="', "<a x='", "<script ", "<script></script ", "<!", "<span class=t>"])
+def test_a_page_of_unclosed_tags_is_read_in_one_pass(piece):
+    page = "<span class=t>text" + piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    assert find_matches(page, [Selector(1, "name", "span", "t")])[0].text == "text"
+    assert time.process_time() - start < 10

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shelfscan.operators import clean as CL
 from shelfscan.operators import model as MD
 from shelfscan.plans import listings as LS
 from shelfscan.plans import rating as R
+from shelfscan.streaming.jobs import stream_score_requests
 
 
 def test_split_is_disjoint_complete_and_partition_free(spark, sf001):
@@ -110,3 +112,38 @@ def test_predictions_follow_a_changed_export(spark, sf0001, scratch):
     before = R.forest_predict(spark, scratch).count()
     export.where("row_id % 2 = 0").write.mode("overwrite").parquet(path)
     assert 0 < R.forest_predict(spark, scratch).count() < before
+
+
+def test_models_are_compared_on_the_same_test_rows_and_the_best_is_saved(spark, sf001):
+    got = {r.model: r for r in R.compare_rating_models(spark, sf001).collect()}
+    rows = LS.split_rows(spark, sf001)
+    ratings = {s: np.array([r.rating for r in rows.where(F.col("split") == s).collect()]) for s in ("train", "test")}
+    assert set(got) == {"mean", "linear", "forest", "boosted"} and {r.n_test for r in got.values()} == {len(ratings["test"])}
+    assert math.isclose(got["mean"].rmse, np.sqrt(((ratings["test"] - ratings["train"].mean()) ** 2).mean()), rel_tol=1e-9)
+    assert math.isclose(got["forest"].rmse, R.eval_rmse(spark, sf001).first().rmse, rel_tol=1e-9)
+    data = {s: np.array([(1, r.price, r.ram_gb, r.storage_gb) for r in rows.where(F.col("split") == s).collect()], dtype=float) for s in ratings}
+    weights = np.linalg.lstsq(data["train"], ratings["train"], rcond=None)[0]
+    assert math.isclose(got["linear"].rmse, np.sqrt(((data["test"] @ weights - ratings["test"]) ** 2).mean()), rel_tol=1e-6)
+    assert max(got["forest"].rmse, got["boosted"].rmse) < got["mean"].rmse
+    assert [m for m, r in got.items() if r.chosen] == [min(got, key=lambda m: (got[m].rmse, m))]
+    scored = R.load_chosen_model(spark, sf001).transform(rows.where("split = 'test'"))
+    assert math.isclose(MD.eval_rmse(scored).first().rmse, min(r.rmse for r in got.values()), rel_tol=1e-9)
+
+
+def test_without_test_rows_the_forest_is_chosen(spark):
+    rows = spark.createDataFrame([(i, 100.0 * i, 4, 64, 4.0 + i % 2) for i in range(20)], "row_id long, price double, ram_gb int, storage_gb int, rating double")
+    compared = MD.compare_models(MD.fit_candidates(rows, MD.forest_fit(rows)), rows.limit(0)).collect()
+    assert [(r.model, r.rmse, r.r2) for r in compared if r.chosen] == [("forest", None, None)]
+
+
+def test_training_partitions_follow_the_rows(spark):
+    assert MD.train_partitions(spark.range(1000)) == 16
+    assert MD.train_partitions(spark.range(5_000_001)) == 21
+
+
+def test_streamed_scores_follow_a_changed_export(spark, sf0001, scratch):
+    export = spark.read.parquet(f"{sf0001}/listing_export.parquet")
+    spark.read.parquet(f"{sf0001}/rating_requests.parquet").write.parquet(f"{scratch}/rating_requests.parquet")
+    for rows in (export, export.where("row_id % 2 = 0")):
+        rows.write.mode("overwrite").parquet(f"{scratch}/listing_export.parquet")
+        assert sorted(stream_score_requests(spark, scratch).collect()) == sorted(R.score_requests(spark, scratch).collect())
