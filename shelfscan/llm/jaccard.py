@@ -10,7 +10,7 @@ Documents with equal sets form a class, which its smallest id represents.  A cla
 first meets one document that shares prefix shingles with it, for a few rounds.  Only
 pairs that are then still in different groups are compared further: all of them, so no
 link between groups is missed, but a large group of near copies isn't compared pair by
-pair.
+pair.  No pair is compared twice.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ ROUNDS = 3
 OUTLINE = 16
 #: Bits that mark the documents whose sets are compared.
 MARKS = 1 << 23
-#: Prefix entries that a task holds before it settles those of shared shingles.
+#: Prefix entries that a task holds before it settles those of shared shingles.  It bounds memory and changes no group.
 HELD_ENTRIES = 4_000_000
 
 _ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("digest", "<u8"), ("size", "<i4"), ("place", "<i4")])
@@ -270,13 +270,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     outlines2 = outlines.toDF("id2", "size2", "outline2")
 
     near = meetings.where("hub is not null").select("id", F.col("hub").alias("id2"))
-    found = None
+    # A task that settles its entries in parts may name several documents of a class.  Equal sets link.
+    own_class = digests.where("id is not null").join(classes, ["size", "digest", "digest2"]).where("id <> class").select("id", "class")
+    found = saved(meetings.select("id").distinct().join(own_class, "id").select(F.col("id").alias("a"), F.col("class").alias("b")).distinct())
+    compared = None
     for number in range(ROUNDS + 1):
         # Each document meets one other: of the hubs of its shingles that it could link to, the one it shares most with.
         alike = near.groupBy("id", "id2").count().join(outlines, "id").join(outlines2, "id2").where(_alike(percent))
-        met = saved(alike.groupBy(F.col("id").alias("a")).agg(F.max_by("id2", F.struct("count", -F.col("id2"))).alias("b")))
-        linked = links(known, met, shingle, percent)
-        found = saved(found.union(linked) if found else linked)
+        alike = alike.select(F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b"), "id", "id2", "count")
+        if compared:
+            alike = alike.join(compared, ["a", "b"], "left_anti")
+        met = saved(alike.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("count", -F.col("id2"))).alias("pair")).select("pair.*").distinct())
+        compared = compared.union(met) if compared else met
+        found = saved(found.union(links(known, met, shingle, percent)))
         labels = components(found)
         grouped = saved(_ungrouped(meetings, labels))
         if grouped.isEmpty():
@@ -288,7 +294,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     grouped = grouped.join(outlines.select("id", "outline"), "id").select("key", "id", "size", "place", "label", "main", "outline")
     others = grouped.where("label <> main").toDF("key", "id2", "size2", "place2", "label2", "main2", "outline2")
     rest = saved(grouped.join(others, "key").where((F.col("label") < F.col("label2")) & _possible(percent) & _alike(percent)).select(
-        F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct())
+        F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         labels = components(found.union(links(known, rest, shingle, percent)))
 

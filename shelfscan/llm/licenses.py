@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.llm.steps import saved
+
 #: Usual wordings of licence statements.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -95,10 +97,11 @@ def own_licenses(files: DataFrame, templates: dict[str, str] | None = None) -> D
     known = [(*t, LIKENESS) for t in (templates or TEMPLATES).items()]
     if not templates:
         known += [(*t, LIKENESS) for t in [*HEADERS, *UNVERSIONED.items()]] + [(*t, FULL_LIKENESS) for t in full_texts()]
-    weights = template_weights(files.sparkSession, known)
+    weights = saved(template_weights(files.sparkSession, known))
     unknown = 1.0 + F.log(F.lit(float(len(known))))  # a term of no template counts as the rarest kind
     files = files.where("text is not null")
-    pieces = files.where(F.col("text").rlike(_STATEMENT) | _is_license_file()).select("path", F.explode(_pieces()).alias("piece")).withColumn("key", F.sha2("piece", 256))
+    pieces = saved(files.where(F.col("text").rlike(_STATEMENT) | _is_license_file()).select(
+        "path", F.explode(_pieces()).alias("piece")).withColumn("key", F.sha2("piece", 256)))
     # Equal pieces are compared once, however many files have them.
     terms = pieces.groupBy("key").agg(F.first("piece").alias("piece")).select("key", F.explode(_terms(F.col("piece"))).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("tf"))
     idf = weights.select("term", "idf").distinct()
@@ -130,7 +133,7 @@ def file_licenses(files: DataFrame, templates: dict[str, str] | None = None) ->
     """
     files = files.select("path", "text")
     named = files.where("path is not null")
-    own = own_licenses(named, templates)
+    own = saved(own_licenses(named, templates))  # it is needed five times below
     unread = named.where(_is_license_file()).select("path").distinct().join(own, "path", "left_anti")
     own = own.union(unread.select("path", F.lit(UNKNOWN), F.lit(None).cast("double")))
     folder = F.regexp_replace("path", "/?[^/]*$", "")

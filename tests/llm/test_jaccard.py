@@ -49,6 +49,30 @@ def test_groups_match_all_pairs(spark, monkeypatch, held, rule):
     assert len({c for _, c in got.values()}) < len(docs) - 30
 
 
+def test_tasks_that_settle_in_many_parts_keep_equal_texts_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "HELD_ENTRIES", 60)
+    verified = []
+    links = jaccard.links
+    monkeypatch.setattr(jaccard, "links", lambda texts, pairs, *rule: verified.append(pairs) or links(texts, pairs, *rule))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        rng = random.Random(12)  # made-up texts: many equal ones, and near copies of them
+        base = [[f"w{rng.randrange(60)}" for _ in range(45)] for _ in range(6)]
+        docs = []
+        for i in rng.sample(range(1000), 120):
+            words = list(rng.choice(base))
+            if rng.random() < 0.4:
+                words[rng.randrange(45)] = "x"
+            docs.append((i, " ".join(words)))
+        df = spark.createDataFrame(docs, "doc_id long, text string").repartition(6)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(df).collect()}
+        pairs = [tuple(sorted(r)) for each in verified for r in each.collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    assert got == by_pairs(docs)
+    assert pairs and len(pairs) == len(set(pairs))
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert jaccard.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
