@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text that is worked on at once.  A single longer text is still taken whole.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _RNG = np.random.Generator(np.random.PCG64(20240817))
 BYTE_CODES = _RNG.integers(1, 2**64 - 1, 256, dtype=np.uint64)
