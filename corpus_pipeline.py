@@ -38,16 +38,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates (four fifths of their five-word shingles in common) the document with the smallest id."""
+    """Of each group of near duplicates (four fifths of their five-word shingles in common) the document with the smallest id.
+
+    Rows without an id are in no group and stay.  Rows with the same id stay or go together.
+    """
     copies = near_duplicate_groups(docs, shingle=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    index = build_index(docs, f"{shared_dir(spark)}/phrase-index/{uuid4().hex}")
+    """Documents that hold no passage of a benchmark item.
+
+    Each row is judged by its own text, also without an id or with one that repeats: rows get a number first.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    index = build_index(rows, f"{shared_dir(spark)}/phrase-index/{uuid4().hex}", id_column="_row")
     found = find_copied_passages(index, read_table(spark, sf_dir, "benchmark")).where("size(hits) > 0")
-    return docs.join(found.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(found.select(F.col("id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
