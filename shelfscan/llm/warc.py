@@ -8,7 +8,9 @@ to the first.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -29,7 +31,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 @dataclass
 class Record:
-    """A record's own headers, the headers of its HTTP response, and its payload (None for a revisit)."""
+    """A record's own headers, the HTTP headers inside it (if any), and its payload (None for a revisit)."""
 
     headers: dict[str, str]
     http: dict[str, str]
@@ -41,7 +43,16 @@ def _lines(pairs: dict[str, str]) -> bytes:
 
 
 def _parsed(lines: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode().split("\r\n")[1:])}
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode(errors="replace").split("\r\n")[1:])}
+
+
+def _check(headers: dict[str, str], name: str, content: bytes) -> None:
+    """Compare content with the digest that a header states, in hexadecimal or base 32.  Without one there is nothing to compare."""
+    algorithm, _, stated = headers.get(name, "").partition(":")
+    if algorithm.lower() in hashlib.algorithms_guaranteed:
+        digest = hashlib.new(algorithm.lower(), content).digest()
+        if stated.lower() != digest.hex() and stated.upper() != b32encode(digest).decode():
+            raise ValueError(f"{headers.get('warc-record-id')} doesn't have its stated digest ({name})")
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -63,6 +74,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, ref
 def read_records(stream) -> Iterator[Record]:
     """Records of an archive in order, with at most one record and one read in memory.
 
+    Any archive with one gzip member a record will do, whatever wrote it and whatever its record types.
     Raises ValueError where the archive is cut off or a length or digest doesn't match.
     """
     unread = stream.read(READ_BYTES)
@@ -78,16 +90,17 @@ def read_records(stream) -> Iterator[Record]:
         length = int(headers["content-length"])
         block = rest[:length]
         if rest[length:] != _END:
-            raise ValueError(f"{headers['warc-record-id']} doesn't have its stated length")
-        if headers["warc-block-digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
-            raise ValueError(f"{headers['warc-record-id']} doesn't have its stated digest")
-        http, _, payload = block.partition(_END)
-        if headers["warc-type"] == "response":
-            if headers["warc-payload-digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
-                raise ValueError(f"the payload of {headers['warc-record-id']} doesn't have its stated digest")
-            yield Record(headers, _parsed(http), payload)
+            raise ValueError(f"{headers.get('warc-record-id')} doesn't have its stated length")
+        _check(headers, "warc-block-digest", block)
+        http, payload = {}, block
+        if headers.get("content-type", "").startswith("application/http"):
+            lines, _, payload = block.partition(_END)
+            http = _parsed(lines)
+        if headers.get("warc-type") == "revisit":
+            payload = None
         else:
-            yield Record(headers, _parsed(http), None)
+            _check(headers, "warc-payload-digest", payload)
+        yield Record(headers, http, payload)
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -101,8 +114,8 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     ``folder`` must be one that all executors and the driver share.  Of the pages with
     equal payloads of at least 100 bytes, the one with the smallest id is a response
     and the others revisit it.  A null page has an empty payload; a null URL is left
-    out.  Ids must be whole numbers and unique; pages without an id are left out, as
-    nothing could refer to them.  Each attempt of a task writes a file of its own, and
+    out.  Ids must be whole numbers; pages without an id are left out, as nothing could
+    refer to them, and rows that repeat an id are written once each.  Each attempt of a task writes a file of its own, and
     only the files of finished tasks are returned.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -111,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     long = rows.where(F.octet_length("payload") >= LEAST_REVISIT).select("id", "digest")
     shared = long.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = long.join(shared, "digest").where("id > first").select("id", "first")
+    revisits = long.join(shared, "digest").where("id > first").select("id", "first").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)
@@ -134,7 +147,8 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives in the column ``path``, each archive read by one task from start to end.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``,
-    ``payload_digest`` and, on request, ``payload`` (null for revisits).
+    ``payload_digest`` (SHA-256), ``record_id`` and, on request, ``payload`` (null for revisits).
+    Page ids are null in archives that this module didn't write.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,18 +165,23 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-              ("payload_bytes", pa.int64()), ("payload_digest", pa.string())] + [("payload", pa.binary())] * payloads
+              ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_id", pa.string())] + [("payload", pa.binary())] * payloads
     schema = pa.schema(fields)
     return paths.select("path").mapInArrow(
-        read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
+        read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, record_id string"
         + ", payload binary" * payloads)
 
 
-def _page(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+def _page(record_id: str | None) -> int | None:
+    own = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(own[1]) if own else None
 
 
 def _row(record: Record) -> dict:
-    return {"page_id": _page(record.headers["warc-record-id"]), "url": record.headers.get("warc-target-uri"),
-            "record_type": record.headers["warc-type"], "refers_to": _page(record.headers.get("warc-refers-to")),
-            "payload_bytes": int(record.http["content-length"]), "payload_digest": record.headers["warc-payload-digest"].removeprefix("sha256:")}
+    algorithm, _, digest = record.headers.get("warc-payload-digest", "").partition(":")
+    if algorithm != "sha256":
+        digest = hashlib.sha256(record.payload).hexdigest() if record.payload is not None else None
+    length = record.http.get("content-length", "") if record.payload is None else len(record.payload)
+    return {"page_id": _page(record.headers.get("warc-record-id")), "url": record.headers.get("warc-target-uri"),
+            "record_type": record.headers.get("warc-type"), "refers_to": _page(record.headers.get("warc-refers-to")),
+            "payload_bytes": int(length) if str(length).isdigit() else None, "payload_digest": digest, "record_id": record.headers.get("warc-record-id")}

@@ -43,6 +43,29 @@ def test_a_copy_with_a_fifth_more_text_goes(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
 
 
+def test_each_row_is_judged_by_its_own_text(spark, scratch):
+    passage = " ".join(f"item{k}" for k in range(12))
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"no id {passage}"), (None, "clean"), (1, passage), (1, "clean too"), (2, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (1, "clean too"), (2, "")]
+
+
+def test_near_duplicates_without_an_id_stay(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(None, text), (3, text), (3, text), (4, text), (None, None)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [0, 0, 3, 3]
+
+
+def test_empty_documents(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("q1", "a b")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
 def test_odd_texts_have_a_quality(spark):
     rows = [(None, None, "x"), (1, "", "x"), (2, " \n", "x"), (3, "!", "x"), (3, "ok fine " * 100_000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality_score string")
