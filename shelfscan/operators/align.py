@@ -8,8 +8,8 @@ shuffle.
 ``align_by_position`` pairs values the way padded per-field lists do: row n
 holds the n-th value of every field in one global order.  A global row number
 would put all values in one task; instead values are counted per page, the
-page counts get an exclusive running sum in two levels (page blocks, then pages
-within a block), and each value's row is its page offset plus its position.
+page counts get an exclusive running sum in two levels (ranges of pages, then pages
+within a range), and each value's row is its page offset plus its position.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from shelfscan import workspace
 from shelfscan.operators.layouts import FIELDS
 
-# Pages per block of the two-level running sum over page ids.
-PAGE_BLOCK = 1 << 16
-
 LISTING_TEXT_COLUMNS = ["name", "price", "rating", "ram_gb", "storage_gb"]
 
 
@@ -78,18 +75,15 @@ def align_by_anchor(fields: DataFrame, anchor: str = "name", carry=("layout", "u
 def _page_offsets(fields: DataFrame) -> DataFrame:
     """Exclusive running count of each field's values before each page, in global order."""
     per_page = fields.groupBy("field", "layout", "page_id").agg(F.count(F.lit(1)).alias("n"))
-    per_page = per_page.withColumn("block", F.floor(F.col("page_id") / PAGE_BLOCK))
-    blocks = per_page.groupBy("field", "layout", "block").agg(F.sum("n").alias("block_n"))
-    block_order = Window.partitionBy("field").orderBy("layout", "block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("block_start", F.coalesce(F.sum("block_n").over(block_order), F.lit(0)))
-    page_order = Window.partitionBy("field", "layout", "block").orderBy("page_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_page = per_page.withColumn("page_start", F.coalesce(F.sum("n").over(page_order), F.lit(0)))
-    return per_page.join(blocks.select("field", "layout", "block", "block_start"),
-                         ["field", "layout", "block"]).select(
+    # Ranges of pages hold about as many rows each, whatever the ids look like.  Their borders
+    # come from a sample, so the ranges are fixed before they are used twice.
+    per_page = per_page.repartitionByRange("layout", "page_id").withColumn("block", F.spark_partition_id()).checkpoint()
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = per_page.groupBy("field", "block").agg(F.sum("n").alias("block_n"))
+    block_start = F.sum("block_n").over(Window.partitionBy("field").orderBy("block").rowsBetween(*earlier))
+    page_start = F.sum("n").over(Window.partitionBy("field", "block").orderBy("layout", "page_id").rowsBetween(*earlier))
+    starts = blocks.select("field", "block", F.coalesce(block_start, F.lit(0)).alias("block_start"))
+    return per_page.withColumn("page_start", F.coalesce(page_start, F.lit(0))).join(starts, ["field", "block"]).select(
         "field", "layout", "page_id", (F.col("block_start") + F.col("page_start")).alias("offset")
     )
 

@@ -12,7 +12,7 @@ from shelfscan.operators import model as MD
 from shelfscan.operators.drift import daily_distance
 from shelfscan.plans import listings as LS
 from shelfscan.plans.harvest import harvest_rows
-from shelfscan.plans.recrawl import model_key, utc_day
+from shelfscan.plans.recrawl import harvest_with_time, model_key, utc_day
 from shelfscan.sources.tables import read_export, read_requests, read_search_pages, read_selectors
 
 
@@ -58,6 +58,27 @@ def page_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_names_per_page(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir))
 
 
+def price_index(listings: DataFrame) -> DataFrame:
+    """Per shop layout and day: how prices moved since its previous day with listings, over the names priced on both days, and the chained index (first day: 100).
+
+    Names that come or go don't move the index.  Prices are averaged as logarithms, per name first.
+    """
+    price = T.parse_price("price")
+    daily = listings.where(price > 0).groupBy("layout", "name", utc_day().alias("day")).agg(F.avg(F.log(price)).alias("level"))
+    following = F.lead("day").over(Window.partitionBy("layout").orderBy("day"))
+    days = daily.select("layout", "day").distinct().select("layout", "day", following.alias("next"))
+    before = daily.join(F.broadcast(days), ["layout", "day"]).select("layout", "name", F.col("next").alias("day"), F.col("level").alias("before"))
+    moves = daily.join(before, ["layout", "name", "day"], "left").groupBy("layout", "day").agg(
+        F.count("*").alias("n_names"), F.count("before").alias("n_matched"), F.coalesce(F.avg(F.col("level") - F.col("before")), F.lit(0.0)).alias("move"))
+    so_far = F.sum("move").over(Window.partitionBy("layout").orderBy("day"))
+    return moves.select("layout", "day", "n_names", "n_matched", F.exp("move").alias("change"), (100 * F.exp(so_far)).alias("price_index"))
+
+
+def shop_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop's price level from day to day, undistorted by which phones come and go."""
+    return price_index(harvest_with_time(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir)))
+
+
 #: A price as shops write it: perhaps a currency sign, then digits with commas.
 PRICE_TEXT = (rf"^[\s\p{{Z}}]*(?:{T.RUPEE}|{T.RUPEE_GARBLED}|Rs\.)?[\s\p{{Z}}]*"
               r"(?:[0-9]+,|,+[0-9])[0-9,]*[\s\p{Z}]*\z")

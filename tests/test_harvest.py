@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.operators import align as A
@@ -110,9 +111,12 @@ def test_field_counts_report_all_fields(spark):
                    "ram_gb": (3, 5, 2), "storage_gb": (3, 5, 2)}
 
 
-def test_position_pairing_equals_padded_lists(spark, sf0001):
-    """Brute force on the smallest tables: build the padded lists in plain Python."""
+@pytest.mark.parametrize("sparse", [False, True])
+def test_position_pairing_equals_padded_lists(spark, sf0001, sparse):
+    """Brute force on the smallest tables, with ids as stored and scattered: build the padded lists in plain Python."""
     fields = H.fields(spark, sf0001, ("a", "b"), L.INTENDED)
+    if sparse:
+        fields = fields.withColumn("page_id", F.xxhash64("page_id"))
     values = fields.select("field", "layout", "page_id", "pos", "value").collect()
     lists = {f: [] for f in L.FIELDS}
     for r in sorted(values, key=lambda r: (r.layout, r.page_id, r.pos)):

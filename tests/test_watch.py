@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import re
 from collections import defaultdict
@@ -14,7 +15,7 @@ from shelfscan.operators.drift import daily_distance
 from shelfscan.plans import harvest as H
 from shelfscan.plans import listings as LS
 from shelfscan.plans import watch as W
-from shelfscan.plans.recrawl import usable_fetches
+from shelfscan.plans.recrawl import harvest_with_time, usable_fetches
 from shelfscan.sources.tables import read_export, read_search_pages, read_selectors
 
 
@@ -100,6 +101,27 @@ def test_page_yield(spark, scale, sf001, odd):
     assert {tuple(r) for r in W.page_yield(spark, tables).collect()} == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_index(spark, scale, sf001, odd):
+    tables = sf001 if scale == "sf0.01" else odd
+    seen = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+    for r in harvest_with_time(read_search_pages(spark, tables), read_selectors(spark, tables)).collect():
+        text = (r.price or "").replace(",", "").strip()
+        if re.fullmatch(r"[0-9]+\.?[0-9]*", text) and float(text) > 0:
+            seen[r.layout][r.fetched_at.date()][r["name"]].append(float(text))
+    expected = {}
+    for layout, days in seen.items():
+        index, previous = 100.0, {}
+        for day in sorted(days):
+            prices = {name: math.prod(p ** (1 / len(own)) for p in own) for name, own in days[day].items()}
+            both = prices.keys() & previous.keys()
+            change = math.prod((prices[n] / previous[n]) ** (1 / len(both)) for n in both)
+            index *= change
+            expected[layout, day] = (len(prices), len(both), pytest.approx(change), pytest.approx(index))
+            previous = prices
+    assert {(r.layout, r.day): tuple(r)[2:] for r in W.shop_price_index(spark, tables).collect()} == expected and len(expected) > 10
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_find_selectors(spark, scale, sf001, odd):
     tables = sf001 if scale == "sf0.01" else odd
