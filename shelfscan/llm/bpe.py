@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.words import blocks
 
-#: How texts are cut before merging: words, numbers, contractions, punctuation, white space.
+#: How texts are cut before merging: contractions, words, numbers, punctuation, white space.  It is the vocabulary's
+#: own pattern, with White_Space for \s, which in Python also takes in the separators U+001C to U+001F.
 SPLIT_PATTERN = (
-    r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]++"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
