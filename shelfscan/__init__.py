@@ -7,4 +7,4 @@ and streaming scoring.  Every step is a DataFrame transformation, so Catalyst
 plans it and the work scales with the cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

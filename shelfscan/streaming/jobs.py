@@ -9,8 +9,8 @@ nothing:
 * append sinks write batch ``n`` as version ``n`` (a replay of a finished batch
   is skipped; a batch whose write failed is written again as a new attempt), or
   use Spark's exactly-once file sink;
-* upsert sinks merge each batch into the newest finished version below it and
-  write the result as the batch's own version.
+* upsert sinks write the rows that a batch changes as the batch's own version; readers
+  take the newest row of each key.
 
 Stateful operators (deduplication, windowed counts, per-listing minimum) keep
 their state in the checkpoint; a state store such as RocksDB
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan import workspace
@@ -38,6 +38,8 @@ from shelfscan.sources.tables import read_selectors, table_path
 # How late a fetch or request may arrive, relative to the newest one seen.  Counts
 # keep their state (one row per window, one id per fetch), so no row is ever too late.
 FETCH_LATENESS = REQUEST_LATENESS = "36500 days"
+# An upserted table is written as changes, and as a whole once in so many batches.
+WHOLE_EVERY = 20
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -61,16 +63,40 @@ def drain(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, keys) -> None:
-    """Replace the rows of ``keys`` found in ``batch`` in the table at ``root``."""
+def upserted_rows(spark: SparkSession, root: str, keys, schema: str, before: int | None = None) -> DataFrame:
+    """The table that ``upsert_batch`` keeps at ``root`` (below version ``before``): per ``keys`` its newest row."""
+    columns = spark.createDataFrame([], schema).columns
+    versions = [v for v in snapshots.committed(spark, root) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    whole = max((v for v in versions if v % WHOLE_EVERY == 0), default=0)
+    changes = spark.read.schema(f"{schema}, version long").parquet(*[snapshots.version_path(spark, root, v) for v in versions if v >= whole])
+    values = [c for c in columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("row"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, keys, schema: str) -> None:
+    """Replace the rows of ``keys`` found in ``batch`` (once each) in the table at ``root``.
+
+    Only the changed rows are written.  Every ``WHOLE_EVERY``-th version holds the whole table, so that
+    readers have few versions to put together.
+    """
     version = batch_id + 1
-    base = snapshots.latest(spark, root, before=version)
-    merged = batch
-    if base is not None:
-        current = snapshots.read_version(spark, root, base)
-        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-        merged = current.join(batch, cond, "left_anti").unionByName(batch.select(*current.columns))
-    snapshots.write_version(merged, root, version)
+    rows = batch.withColumn("version", F.lit(version).cast("long"))
+    if version % WHOLE_EVERY == 0:
+        kept = upserted_rows(spark, root, keys, schema, before=version)
+        same = [kept[k].eqNullSafe(batch[k]) for k in keys]
+        rows = rows.unionByName(kept.join(batch, same, "left_anti").withColumn("version", F.lit(version).cast("long")))
+    snapshots.write_version(rows, root, version)
+
+
+def drain_upserts(spark: SparkSession, rows: DataFrame, root: str, table: str, keys, schema: str) -> DataFrame:
+    """Run a stream of changed rows into the upserted table ``table`` under ``root``; returns the table."""
+    table_root = os.path.join(root, table)
+    drain(rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id, keys, schema)), os.path.join(root, "checkpoint"))
+    return upserted_rows(spark, table_root, keys, schema)
 
 
 # -- harvest as pages arrive ----------------------------------------------------------
@@ -132,6 +158,65 @@ def stream_latest_page_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
                                     workspace.job_dir(spark, tables_dir, "stream_latest_listings"))
 
 
+# -- record lows as pages arrive -------------------------------------------------------
+
+OFFER = "struct<price: double, page_id: bigint, slot: int>"
+
+
+def falling_steps(offers: DataFrame) -> DataFrame:
+    """Of offers (name, fetched_at, offer) those cheaper than every earlier one of their name; of one moment the least counts.
+
+    The others never matter again, whatever arrives later.  A frequent name's offers are cut down
+    day by day before they meet.
+    """
+    steps = offers.groupBy("name", "fetched_at").agg(F.min("offer").alias("offer"))
+    for group in (["name", RC.utc_day()], ["name"]):
+        earlier = Window.partitionBy(*group).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+        steps = steps.withColumn("low", F.min("offer.price").over(earlier))
+        steps = steps.where(F.col("low").isNull() | (F.col("offer.price") < F.col("low"))).drop("low")
+    return steps
+
+
+def run_stream_record_lows(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Keep each name's falling prices from the page stream; returns the record lows.
+
+    Late pages take their place by ``fetched_at``.  A batch reads and writes only the names on its pages.
+    """
+    selectors, table_root = read_selectors(spark, tables_dir), os.path.join(root, "steps")
+    schema = f"name string, steps array<struct<fetched_at: timestamp, offer: {OFFER}>>"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        offers = RC.harvest_with_time(batch, selectors).select(
+            "name", "fetched_at", F.struct(T.parse_price("price").alias("price"), "page_id", "slot").cast(OFFER).alias("offer"))
+        new = falling_steps(offers.where("name IS NOT NULL AND offer.price IS NOT NULL")).persist()
+        known = upserted_rows(spark, table_root, ["name"], schema, before=batch_id + 1).join(new.select("name").distinct(), "name", "left_semi")
+        steps = falling_steps(new.unionByName(known.select("name", F.inline("steps"))))
+        changed = steps.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("fetched_at", "offer"))).alias("steps"))
+        upsert_batch(spark, table_root, changed, batch_id, ["name"], schema)
+        new.unpersist()
+
+    drain(read_stream(spark, tables_dir, "search_pages").writeStream.foreachBatch(apply_batch), os.path.join(root, "checkpoint"))
+    # A name's first offer is no record; each later step is one, over the step before it.
+    lows = F.arrays_zip(F.slice("steps", 2, F.size("steps")).alias("low"), F.slice("steps", 1, F.size("steps") - 1).alias("before"))
+    found = upserted_rows(spark, table_root, ["name"], schema).where(F.size("steps") > 1).select("name", F.inline(lows))
+    return found.select("name", "low.fetched_at", "low.offer.price", F.col("before.offer.price").alias("previous_low"), "low.offer.page_id", "low.offer.slot")
+
+
+def stream_record_lows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a phone was offered cheaper than ever before in either shop, kept current as pages arrive."""
+    return run_stream_record_lows(spark, tables_dir, workspace.job_dir(spark, tables_dir, "stream_record_lows"))
+
+
+RECORD_LOWS_SQL = """
+WITH lowest AS (
+  SELECT name, fetched_at, min(price) AS price, arg_min(page_id, (price, page_id, slot)) AS page_id, arg_min(slot, (price, page_id, slot)) AS slot
+  FROM offers WHERE name IS NOT NULL AND price IS NOT NULL GROUP BY name, fetched_at),
+compared AS (
+  SELECT *, min(price) OVER (PARTITION BY name ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low FROM lowest)
+SELECT * FROM compared WHERE price < previous_low
+"""
+
+
 # -- windowed counts -------------------------------------------------------------------
 
 def run_stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str, root: str,
@@ -144,15 +229,8 @@ def run_stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str, root: s
         F.count(F.lit(1)).alias("n_fetches"), F.count_if("usable").alias("n_usable")
     ).select("layout", F.col("w.start").alias("hour_start"),
              F.col("n_fetches").cast("bigint"), F.col("n_usable").cast("bigint"))
-    table_root = os.path.join(root, "counts")
-    drain(
-        counts.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id, ["layout", "hour_start"])
-        ),
-        os.path.join(root, "checkpoint"),
-    )
-    return snapshots.read_latest(spark, table_root,
-                       "layout string, hour_start timestamp, n_fetches long, n_usable long")
+    return drain_upserts(spark, counts, root, "counts", ["layout", "hour_start"],
+                         "layout string, hour_start timestamp, n_fetches long, n_usable long")
 
 
 def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,14 +251,7 @@ def run_stream_request_volume(spark: SparkSession, tables_dir: str, root: str,
         F.count(F.lit(1)).alias("n"), F.count_if(scorable).alias("n_scorable")
     ).select(F.col("w.start").alias("window_start"), F.col("n").cast("bigint"),
              F.col("n_scorable").cast("bigint"))
-    table_root = os.path.join(root, "counts")
-    drain(
-        counts.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id, ["window_start"])
-        ),
-        os.path.join(root, "checkpoint"),
-    )
-    return snapshots.read_latest(spark, table_root, "window_start timestamp, n long, n_scorable long")
+    return drain_upserts(spark, counts, root, "counts", ["window_start"], "window_start timestamp, n long, n_scorable long")
 
 
 def stream_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,15 +285,8 @@ def run_stream_clean_exports(spark: SparkSession, tables_dir: str, root: str) ->
     """Cleaned, deduplicated listings from the export stream; returns the table."""
     typed = CL.type_listings(read_stream(spark, tables_dir, "listing_export"))
     firsts = typed.groupBy(*CL.LISTING_VALUES).agg(F.min("row_id").alias("row_id"))
-    table_root = os.path.join(root, "listings")
-    drain(
-        firsts.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id, CL.LISTING_VALUES)
-        ),
-        os.path.join(root, "checkpoint"),
-    )
     schema = "row_id long, name string, price double, rating double, ram_gb int, storage_gb int"
-    return snapshots.read_latest(spark, table_root, schema).select(*CL.LISTING_COLUMNS)
+    return drain_upserts(spark, firsts, root, "listings", CL.LISTING_VALUES, schema)
 
 
 def stream_clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

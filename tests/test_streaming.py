@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from shelfscan.operators import crawl as C
 from shelfscan.plans import harvest as H
 from shelfscan.plans import listings as LS
 from shelfscan.plans import recrawl as RC
+from shelfscan.functions.text import parse_price
 from shelfscan.schemas import TABLES
 from shelfscan.streaming import jobs as J
 
@@ -54,6 +56,45 @@ def test_stream_upsert_equals_batch_merge(spark, split_tables, scratch):
     assert_same(got, want.toPandas())
 
 
+def record_lows_by_sql(spark, tables):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    offers = RC.harvest_with_time(H.read_search_pages(spark, tables), H.read_selectors(spark, tables))
+    con.register("offers", offers.select("name", "fetched_at", parse_price("price").alias("price"), "page_id", "slot").toPandas())
+    return con.execute(J.RECORD_LOWS_SQL).df()
+
+
+def test_stream_record_lows_equal_sql_over_all_pages(spark, split_tables, scratch, odd, monkeypatch):
+    want = record_lows_by_sql(spark, split_tables)
+    assert len(want) > 0
+    assert_same(J.run_stream_record_lows(spark, split_tables, f"{scratch}/a"), want)
+    monkeypatch.setattr(J, "WHOLE_EVERY", 2)
+    assert_same(J.run_stream_record_lows(spark, split_tables, f"{scratch}/b"), want)
+    assert_same(J.run_stream_record_lows(spark, odd, f"{scratch}/c"), record_lows_by_sql(spark, odd))
+
+
+def test_late_offers_change_the_steps(spark):
+    # Made-up offers: a late one takes a record away, an equal price is none.
+    import datetime as dt
+    day = lambda d: dt.datetime(2026, 6, d)
+    offers = [("p", day(5), (90.0, 5, 0)), ("p", day(7), (80.0, 7, 1)), ("p", day(7), (80.0, 7, 0)), ("p", day(8), (80.0, 8, 0)), ("q", day(1), (5.0, 1, 0))]
+    schema = f"name string, fetched_at timestamp, offer {J.OFFER}"
+    steps = J.falling_steps(spark.createDataFrame(offers, schema))
+    assert sorted((r.name, r.fetched_at.day, r.offer.slot) for r in steps.collect()) == [("p", 5, 0), ("p", 7, 0), ("q", 1, 0)]
+    late = J.falling_steps(steps.unionByName(spark.createDataFrame([("p", day(6), (70.0, 6, 0))], schema)))
+    assert sorted((r.name, r.fetched_at.day) for r in late.collect()) == [("p", 5), ("p", 6), ("q", 1)]
+
+
+def test_upserted_rows_are_the_newest_of_each_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(J, "WHOLE_EVERY", 3)
+    schema, want = "k string, v int", {}
+    for batch in range(8):
+        rows = {k: batch for k in ("a", None, f"k{batch}", f"k{batch - 2}")} | {"gone": None}
+        want |= rows
+        J.upsert_batch(spark, scratch, spark.createDataFrame(list(rows.items()), schema), batch, ["k"], schema)
+        assert dict(map(tuple, J.upserted_rows(spark, scratch, ["k"], schema).collect())) == want
+
+
 def test_stream_hourly_counts_equal_batch_counts(spark, split_tables, scratch):
     got = J.run_stream_hourly_fetch_counts(spark, split_tables, scratch)
     meta = C.fetch_meta(H.read_search_pages(spark, split_tables))
