@@ -10,8 +10,9 @@ within them first: the same rows always give the same model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -190,3 +191,43 @@ def cv_tuning(train_rows: DataFrame, num_trees=(20, 50), max_depths=(5, 8), fold
     fitted = cv.fit(data)
     points = [(pm[forest.numTrees], pm[forest.maxDepth]) for pm in grid]
     return list(zip(points, fitted.avgMetrics))
+
+
+def backtest(rows: DataFrame, fit=forest_fit) -> DataFrame:
+    """Per ``week`` of rows: how well a model trained on all earlier weeks predicts its ratings, and how well their mean does.
+
+    One model a week is fitted, in order, so ``rows`` should be saved ones.  Without earlier
+    rows both errors are null.
+    """
+    weeks = rows.groupBy("week").agg(F.count("*").alias("n"), F.sum(LABEL).alias("stars")).orderBy("week").collect()
+    results, n_train, stars = [], 0, 0.0
+    for week in weeks:
+        errors = (None, None)
+        if n_train:
+            scored = fit(rows.where(F.col("week") < week.week)).transform(rows.where(F.col("week") == week.week))
+            errors = scored.agg(*(F.sqrt(F.avg(F.pow(F.col(LABEL) - guess, 2))) for guess in (F.col("prediction"), F.lit(stars / n_train)))).first()
+        results.append((week.week, n_train, week.n, *errors))
+        n_train, stars = n_train + week.n, stars + week.stars
+    return rows.sparkSession.createDataFrame(results, "week date, n_train long, n_test long, rmse double, mean_rmse double")
+
+
+# What the segment classifier reads: the title's words and word pairs, and the other inputs as words of their own.
+SEGMENT_CLUES = r"""
+SELECT *, concat(words, zip_with(words, slice(words, 2, size(words)), (a, b) -> coalesce(a || ' ' || b, '')),
+  array('rating=' || coalesce(string(rating), ''), 'ram=' || coalesce(string(ram_gb), ''), 'storage=' || coalesce(string(storage_gb), ''))) AS clues
+FROM (SELECT *, split(lower(name), '[^\\p{L}\\p{N}+]+') AS words FROM __THIS__)
+"""
+
+
+def fit_segments(priced: DataFrame) -> PipelineModel:
+    """A classifier of price segments by name, rating, ``ram_gb`` and ``storage_gb``; fitting no rows is an error.
+
+    Naive Bayes over hashed clues: one pass over the rows, however many there are.
+    """
+    data = priced.select("segment", "name", "rating", "ram_gb", "storage_gb")
+    if data.isEmpty():
+        raise ValueError("no training rows: the segment classifier cannot be fitted on an empty set")
+    segments = StringIndexer(inputCol="segment", outputCol="label").fit(data)
+    stages = [SQLTransformer(statement=SEGMENT_CLUES), HashingTF(inputCol="clues", outputCol="features", numFeatures=1 << 18, binary=True),
+              NaiveBayes(), IndexToString(inputCol="prediction", outputCol="predicted", labels=segments.labels)]
+    return Pipeline(stages=stages).fit(segments.transform(data))

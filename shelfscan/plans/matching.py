@@ -1,8 +1,8 @@
 """Cluster listing titles from both shops (and the exports) that name the same phone.
 
-Titles are linked through shared model keys (the model part of the title,
-normalised several ways: case, spacing, the network suffix such as '5G',
-'+' versus 'plus').  Clusters are the connected components of that title-key
+Titles are linked when the model parts of their titles are alike: the same but for case,
+spacing, punctuation and '+' for 'plus', or one letter apart in a longer word.  Numbers and
+network types ('5G') must agree.  Each title gets keys that alike titles share.  Clusters are the connected components of that title-key
 graph, found by label propagation: every title starts with its smallest key as
 its label, each round a key takes the smallest label among its titles and each
 title the smallest label among its keys, until no label changes.  Each round is one
@@ -20,6 +20,8 @@ from shelfscan.plans import harvest as H
 from shelfscan.sources.tables import read_export, read_search_pages, read_selectors
 
 CHECKPOINT_EVERY = 3
+#: Words may differ by one letter if the longer one has this many.
+SLIP_LETTERS = 5
 
 
 def model_core(title="title"):
@@ -28,12 +30,37 @@ def model_core(title="title"):
     return F.trim(F.regexp_replace(head, r"[\s\p{Z}]+", " "))
 
 
+def _joined(words):
+    """Words run together; a space stays between two digits, so that numbers don't merge."""
+    return F.regexp_replace(F.array_join(words, " "), r"(?<![0-9]) | (?![0-9])", "")
+
+
+def _slips(words):
+    """The joined words with one letter of a longer word left open: spellings that share one differ by one letter there.
+
+    Words with digits name the model or the network ("M24", "5G"), and short ones variants, so those stay exact.
+    """
+    def of_word(word, i):
+        before, after = _joined(F.slice(words, F.lit(1), i)), _joined(F.slice(words, i + 2, F.size(words)))
+        missing = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda p: F.concat(
+            before, F.substring(word, F.lit(1), p - 1), F.lit("?"), F.substring(word, p, F.length(word)), after))
+        wrong = F.transform(F.sequence(F.lit(1), F.length(word)), lambda p: F.concat(
+            before, F.substring(word, F.lit(1), p - 1), F.lit("?"), F.substring(word, p + 1, F.length(word)), after))
+        letters = F.when(word.rlike(r"^\p{L}+\z"), F.length(word)).otherwise(0)
+        return F.when(letters >= SLIP_LETTERS, F.concat(missing, wrong)).when(letters == SLIP_LETTERS - 1, missing).otherwise(
+            F.array().cast("array<string>"))
+    return F.flatten(F.transform(words, of_word))
+
+
 def title_keys(titles: DataFrame) -> DataFrame:
-    """(title, key) for every linking key of each title; "5G" and the like tell models apart."""
-    core = model_core()
-    plus_spelled = F.trim(F.regexp_replace(F.regexp_replace(core, r"\+", " plus"), r"\s+", " "))
-    keys = F.array_distinct(F.array(core, plus_spelled))
-    return titles.select("title", F.explode(keys).alias("key")).filter(F.length("key") > 0)
+    """(title, key) for every linking key of each title: its joined spelling, and the one-letter slips it shares with another spelling."""
+    words = F.filter(F.split(F.regexp_replace(model_core(), r"\+", " plus "), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    forms = titles.select("title", words.alias("words")).withColumn("spelling", _joined(F.col("words"))).filter(F.length("spelling") > 0)
+    slips = forms.select("spelling", "words").distinct().select("spelling", F.explode(_slips(F.col("words"))).alias("key"))
+    # A key's spellings differ in one letter, so they are no more than there are letters.
+    shared = slips.groupBy("key").agg(F.collect_set("spelling").alias("spellings")).filter(F.size("spellings") > 1)
+    links = shared.select("key", F.explode("spellings").alias("spelling"))
+    return forms.select("title", F.col("spelling").alias("key")).unionByName(forms.join(links, "spelling").select("title", "key"))
 
 
 def connected_titles(spark: SparkSession, edges: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from shelfscan.operators import clean as CL
 from shelfscan.operators import model as MD
 from shelfscan.plans import harvest as H
 from shelfscan.plans import listings as LS
+from shelfscan.plans import recrawl as RC
 from shelfscan.schemas import LISTING_EXPORT
 from shelfscan.sources import snapshots
-from shelfscan.sources.tables import read_requests
+from shelfscan.sources.tables import read_requests, read_search_pages, read_selectors
 
 REPORT_COLUMNS = ["n_train", "n_test", "rmse", "r2"]
 
@@ -257,3 +258,49 @@ def pages_to_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(tables_dir, "shop_selectors.parquet"),
         workspace.job_dir(spark, tables_dir, "pages_to_rating_report"),
     )
+
+
+# -- predictions over time, and of segments ---------------------------------------------
+
+def rows_by_week(listings: DataFrame) -> DataFrame:
+    """Harvested rows cleaned like exported ones, those the budget model can train on, with the Monday (UTC) of their page's week."""
+    fetched = listings.select((F.col("page_id") * 1000 + F.col("slot")).alias("row_id"), F.trunc(RC.utc_day(), "week").alias("week"))
+    cleaned = CL.trainable(CL.clean_listings(harvest_as_export(listings)))
+    return cleaned.join(fetched.distinct(), "row_id")
+
+
+def backtest_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the budget model would have predicted each week's new listings from the weeks before."""
+    pages, root = read_search_pages(spark, tables_dir), workspace.job_dir(spark, tables_dir, "backtest")
+    listings = snapshots.publish(RC.harvest_with_time(pages, read_selectors(spark, tables_dir)), os.path.join(root, "listings"))
+    return MD.backtest(snapshots.publish(rows_by_week(listings), os.path.join(root, "rows")))
+
+
+# A segment prediction is finished once its predictions are written.
+PREDICTED_MARKER = "predictions/_SUCCESS"
+
+
+def _predict_segments(rows: DataFrame, path: str) -> None:
+    model = MD.fit_segments(rows.where("split = 'train' AND segment IS NOT NULL"))
+    model.save(os.path.join(path, "model"))
+    asked = rows.where("split = 'test' OR segment IS NULL")
+    model.transform(asked).select("row_id", "segment", "predicted").write.parquet(os.path.join(path, "predictions"))
+
+
+def predict_segments(listings: DataFrame, output_dir: str) -> DataFrame:
+    """Segments of cleaned listings without a price, and of the held-out priced ones to judge them by.
+
+    The classifier and its predictions are published as a new version under ``output_dir``.
+    """
+    spark = listings.sparkSession
+    segment = F.when(F.col("price").isNotNull(), CL.segment_name())
+    rows = MD.train_test_split(listings.where("name IS NOT NULL").withColumn("segment", segment)).drop("price")
+    path = snapshots.write_attempt(spark, output_dir, snapshots.next_version(spark, output_dir),
+                                   lambda p: _predict_segments(rows, p), marker=PREDICTED_MARKER)
+    return spark.read.parquet(os.path.join(path, "predictions"))
+
+
+def predict_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the price segment of exported listings without a readable price."""
+    listings = snapshots.publish(LS.cleaned(spark, tables_dir), workspace.job_dir(spark, tables_dir, "segment_listings"))
+    return predict_segments(listings, workspace.job_dir(spark, tables_dir, "price_segment_predictions"))

@@ -129,27 +129,22 @@ def stream_harvest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_latest_upsert(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Keep each url's latest usable listings from the page stream; returns the table."""
-    selectors = read_selectors(spark, tables_dir)
-    state_root, table_root = os.path.join(root, "state"), os.path.join(root, "listings")
+    selectors, table_root = read_selectors(spark, tables_dir), os.path.join(root, "pages")
+    fetch = "url string, page_id long, fetched_at timestamp"
+    listing = "slot: int, layout: string, name: string, price: string, rating: string, ram_gb: string, storage_gb: string"
+    schema = f"{fetch}, listings array<struct<{listing}>>"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        base = snapshots.latest(spark, state_root, before=version)
-        state = current = None
-        fetches, pages = RC.usable_fetches(batch), batch
-        if base is not None:
-            state = snapshots.read_version(spark, state_root, base)
-            current = snapshots.read_version(spark, table_root, base)
-            fetches, pages = RC.newer_fetches(fetches, batch, state)
-        new_state, table = RC.merge_latest(state, current, fetches, RC.harvest_with_time(pages, selectors))
-        snapshots.write_version(table, table_root, version)
-        snapshots.write_version(new_state, state_root, version)
+        known = upserted_rows(spark, table_root, ["url"], fetch, before=batch_id + 1)
+        newer, pages = RC.newer_fetches(C.newest_usable(batch), batch, known)
+        columns = [c for c in RC.CURRENT_COLUMNS if c not in ("url", "page_id", "fetched_at")]
+        found = RC.harvest_with_time(pages, selectors).groupBy("page_id").agg(F.collect_list(F.struct(*columns)).alias("listings"))
+        upsert_batch(spark, table_root, newer.join(found, "page_id", "left").select("url", "page_id", "fetched_at", "listings"), batch_id, ["url"], schema)
 
     drain(read_stream(spark, tables_dir, "search_pages").writeStream.foreachBatch(apply_batch),
           os.path.join(root, "checkpoint"))
-    schema = ("url string, slot int, page_id long, fetched_at timestamp, layout string, "
-              "name string, price string, rating string, ram_gb string, storage_gb string")
-    return snapshots.read_latest(spark, table_root, schema).select(*RC.CURRENT_COLUMNS)
+    pages = upserted_rows(spark, table_root, ["url"], schema)
+    return pages.select("url", "page_id", "fetched_at", F.inline("listings")).select(*RC.CURRENT_COLUMNS)
 
 
 def stream_latest_page_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

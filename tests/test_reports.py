@@ -90,6 +90,17 @@ def test_model_clusters_are_connected_components(spark):
     assert labels["Nuvora Z5 (Slate, 128 GB)"] != labels["NUVORA Z5 5G | Dual SIM"]
 
 
+def test_titles_one_letter_apart_are_linked(spark):
+    # Titles made up for the test.  A whole line names one phone.
+    phones = [["Okapi M24", "Okapii M24 (8GB RAM)", "Okappi m24", "Okpi  M24"], ["Okapi M24 5G", "Okapy M24 5G | blue"], ["Okapi M25"], ["Okapi M2 45G"],
+              ["Tapir Prime G Pro+", "Tapir PrimeG ProPlus", "Tapor Prime G Pro Plus"], ["Tapir Prime E Pro+"], ["Tapir Prime G Pro"]]
+    titles = spark.createDataFrame([(t,) for phone in phones for t in phone] + [("",), ("(x)",)], "title string")
+    found = {}
+    for r in MT.connected_titles(spark, MT.title_keys(titles)).collect():
+        found.setdefault(r.label, set()).add(r.title)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, phones))
+
+
 def test_price_history_equals_a_brute_force(spark, sf001):
     rows = RC.harvest_with_time(RC.read_search_pages(spark, sf001), RC.read_selectors(spark, sf001)).collect()
     want = {}
