@@ -1,6 +1,7 @@
 """Toxic spans and toxicity scores of texts, from a linear-chain conditional random field.
 
-The field has two states a word, clean and toxic.  It learns from tokens: in texts
+The field has two states a word, clean and toxic.  It sees a word's spelling, beginning,
+end and shape and its neighbours.  It learns from tokens: in texts
 labelled as toxic, the words that are much commoner there than in clean texts count as
 toxic.  Forward-backward marginals then tag the words of any text, and a text's score
 comes from its marginals.
@@ -16,28 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import ALNUM_FOLDED, Words, blocks, split, text_buffers
+from shelfscan.llm.words import ALNUM_FOLDED, BASES, Words, blocks, span_hashes, split, text_buffers
 
 #: Labelled texts that the model is fitted on, at most, of each label.
 TRAINING_TEXTS = 2000
+#: A word's features: itself, how it begins and ends, its shape, and the words before and after it.
+FEATURES = 6
 WORD_BITS = 18
+#: Bytes of a word's beginning and end.
+AFFIX = 4
 #: A chain ends with its line, or after so many words.
 CHAIN = 128
 #: A word is toxic in a toxic text if it is in so many of them (and this share), and so many times as common as in clean ones.
 LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 3, 0.01, 6.0
-#: Weight of words that the labelled texts say nothing about.
+#: Weight of words of which the labelled texts say nothing at all.
 UNKNOWN = -7.0
 
 
 @dataclass
 class Model:
-    words: np.ndarray  # weight of the toxic state by hashed word
+    words: np.ndarray  # what each hashed feature of a word adds to the weight of its toxic state
     moves: np.ndarray  # weights of the moves between states; its first entry is 0
     document: np.ndarray  # weights of a text's features
 
 
-def _cells(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+def _cells(words: Words, place: np.ndarray) -> np.ndarray:
+    """The features of each word, one row a feature; the first is the word itself."""
+    starts, ends, data = words.starts, words.ends, words.data
+    codes = ALNUM_FOLDED.codes[data]
+    begins = span_hashes(codes, starts, np.minimum(starts + AFFIX, ends), BASES[0])
+    finishes = span_hashes(codes, np.maximum(ends - AFFIX, starts), ends, BASES[0])
+    own = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    # A word's shape: whether it begins and ends with a digit, capital, small letter or other character, and whether it is long.
+    first, last = (np.searchsorted([58, 91, 128], data[at], side="right") for at in (starts, ends - 1))
+    before, after = np.zeros_like(own), np.zeros_like(own)
+    inner = np.flatnonzero(place[1:] > 0)
+    before[inner + 1], after[inner] = own[inner], own[inner + 1]
+    affixes = [(h >> np.uint64(64 - WORD_BITS)).astype(np.int64) for h in (begins, finishes)]
+    return np.stack([own, *affixes, 8 * first + 2 * last + (ends - starts > AFFIX), before, after], dtype=np.int32, casting="unsafe") + (np.arange(FEATURES, dtype=np.int32) << WORD_BITS)[:, None]
+
+
+def _weights(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return UNKNOWN + sum(table[feature].astype(float) for feature in cells)
 
 
 def _chains(words: Words) -> np.ndarray:
@@ -110,34 +131,35 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> Model:
     toxic text everything counts as clean.
     """
     if not (toxic == 1).any():
-        return Model(np.full(1 << WORD_BITS, UNKNOWN, np.float32), np.zeros((2, 2)), np.array([UNKNOWN, 0.0, 0.0, 0.0]))
+        return Model(np.zeros(FEATURES << WORD_BITS, np.float32), np.zeros((2, 2)), np.array([UNKNOWN, 0.0, 0.0, 0.0]))
     parts = []
     for start in range(0, len(texts), 100):  # only the words' numbers and places are kept
         words = split(texts.slice(start, 100), ALNUM_FOLDED)
-        parts.append((_cells(words), _chains(words), words.counts))
-    (cells, place, counts), size = (np.concatenate(p) for p in zip(*parts, strict=True)), 1 << WORD_BITS
+        place = _chains(words)
+        parts.append((_cells(words, place), place, words.counts))
+    (cells, place, counts), size = (np.concatenate(p, axis=-1) for p in zip(*parts, strict=True)), FEATURES << WORD_BITS
     rows, bounds = np.repeat(np.arange(len(toxic)), counts), np.concatenate(([0], np.cumsum(counts)))
     field = np.random.default_rng(0).permutation(len(toxic)) % 2 == 0
-    seen = np.divmod(np.unique(rows[field[rows]] * size + cells[field[rows]]), size)
+    seen = np.divmod(np.unique(rows[field[rows]] * size + cells[0, field[rows]]), size)
     bad, good = (np.bincount(seen[1][toxic[seen[0]] == label], minlength=size) for label in (1, 0))
     ratio = (bad / max((toxic[field] == 1).sum(), 1)) / ((good + 0.5) / max((toxic[field] == 0).sum(), 1))
     least = max(LEAST_TEXTS, LEAST_SHARE * (toxic[field] == 1).sum())
-    state = ((bad >= least) & (ratio >= LEAST_RATIO))[cells] & (toxic[rows] == 1)
+    state = ((bad >= least) & (ratio >= LEAST_RATIO))[cells[0]] & (toxic[rows] == 1)
 
     own = field[rows]
-    x, p, y = cells[own], place[own], state[own].astype(float)
+    x, p, y = cells[:, own], place[own], state[own].astype(float)
     inner = np.flatnonzero(p[1:] > 0)
     true_moves = np.bincount((2 * y[inner] + y[inner + 1]).astype(int), minlength=4).reshape(2, 2)
-    weights, moves = np.full(size, UNKNOWN), np.zeros((2, 2))
-    speed, total = np.full(size, 1e-8), max(len(x), 1)
-    for _ in range(40):  # gradient steps scaled by each word's own history
-        found, expected = marginals(weights[x], p, moves)
-        slope = np.bincount(x, weights=y - found, minlength=size) - 0.01 * (weights - UNKNOWN)
+    weights, moves = np.zeros(size), np.zeros((2, 2))
+    speed, total = np.full(size, 1e-8), max(len(p), 1)
+    for _ in range(40):  # gradient steps scaled by each feature's own history
+        found, expected = marginals(_weights(weights, x), p, moves)
+        slope = sum(np.bincount(feature, weights=y - found, minlength=size) for feature in x) - 0.01 * weights
         speed += slope**2
         weights += slope / np.sqrt(speed)
         moves += 4 * (true_moves - expected) / total
         moves -= moves[0, 0]
-    found, _ = marginals(weights[cells], place, moves)
+    found, _ = marginals(_weights(weights, cells), place, moves)
     features, rest = _features(found, bounds), ~field
     balance = np.where(toxic == 1, share / max(toxic[rest].mean(), 1e-9), (1 - share) / max(1 - toxic[rest].mean(), 1e-9))
     return Model(weights.astype(np.float32), moves, _logistic(features[rest], toxic[rest], balance[rest]))
@@ -147,13 +169,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   label_column: str = "toxic") -> Model:
     """Fit on at most 2,000 toxic and 2,000 clean texts of ``docs``, chosen by a hash of their ids.
 
-    Null labels are left out.
+    Null labels are left out.  Where ids repeat, any 4,000 of the rows with the chosen ids are taken.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
     share = known.agg(F.avg("label")).first()[0] or 0.0
     some = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS) for label in (0, 1)]
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = texts.join(F.broadcast(some[0].union(some[1])), "id").toArrow().combine_chunks()
+    rows = texts.join(F.broadcast(some[0].union(some[1])), "id").limit(2 * TRAINING_TEXTS).toArrow().combine_chunks()
     rows = rows.sort_by("id")
     return fit(rows["text"], rows["label"].to_numpy(), share)
 
@@ -172,7 +194,8 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
         fitted = shared.value
         for block in blocks(batches, "text"):
             words = split(block["text"], ALNUM_FOLDED)
-            toxic, _ = marginals(fitted.words[_cells(words)].astype(float), _chains(words), fitted.moves)
+            place = _chains(words)
+            toxic, _ = marginals(_weights(fitted.words, _cells(words, place)), place, fitted.moves)
             values = 1 / (1 + np.exp(-np.clip(_features(toxic, words.bounds) @ fitted.document, -30, 30)))
             yield pa.record_batch({"id": block["id"], "score": values, "spans": _spans(block["text"], words, toxic >= 0.5)})
 

@@ -6,8 +6,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from shelfscan.llm import toxicity
+from shelfscan.llm.words import ALNUM_FOLDED, split
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -54,3 +56,15 @@ def test_empty_tables(spark):
     model = toxicity.fit_on_labels(none, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_texts(none, model).count() == 0
     assert toxicity.score_texts(spark.createDataFrame([(1, "a b", "")], SCHEMA), model).first().score < 0.5
+
+
+def test_unseen_forms_of_toxic_words_weigh_more_than_unseen_clean_words():
+    rng = random.Random(4)  # made-up texts; "snarkl..." stands for insults
+    def text(toxic):
+        words = [f"{rng.choice('abcdefg')}on{rng.randrange(300)}" for _ in range(40)]
+        return " ".join([*words[:20], *([f"snarkl{rng.randrange(12)}x"] if toxic else []), *words[20:]])
+    toxic = np.arange(1200) % 2
+    model = toxicity.fit(pa.array([text(t) for t in toxic]), toxic, 0.5)
+    words = split(pa.array(["snarkl77x bon977"]), ALNUM_FOLDED)
+    insult, clean = toxicity._weights(model.words, toxicity._cells(words, np.zeros(2, int)))
+    assert insult > clean + 2
