@@ -9,6 +9,7 @@ the term is; the searched phrases travel to the segments, in blocks of bounded s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
@@ -69,6 +70,16 @@ def _segment(ids: list[pa.Array], counts: list[np.ndarray], hashes: list[np.ndar
     })
 
 
+@dataclass
+class Phrases:
+    """Phrases of one length: the words of some items, and where in them each phrase begins and whose it is."""
+
+    length: int
+    words: np.ndarray
+    firsts: np.ndarray
+    items: np.ndarray
+
+
 class Segment:
     """The postings of one segment, with keys of term number and position in ascending order."""
 
@@ -97,27 +108,28 @@ class Segment:
         within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return order, phrase, self.positions[self.firsts[rarest][phrase] + within]
 
-    def exact(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of ``phrases`` (word fingerprints, all of one length) and the positions where they start.
+    def exact(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the phrases that the segment has, and the positions where they start.
 
         The rarest term's postings, moved back by its offset, are intersected with those
         of the next rarest, and so on.
         """
-        terms = self.numbers(phrases)
-        possible = np.flatnonzero((terms >= 0).all(axis=1))
-        terms = terms[possible]
-        if not len(terms):
+        numbers, length = self.numbers(phrases.words), phrases.length  # every word once, however many phrases overlap in it
+        missing = np.concatenate(([0], np.cumsum(numbers < 0)))
+        possible = np.flatnonzero(missing[phrases.firsts + length] == missing[phrases.firsts])
+        if not len(possible):
             return possible, possible
+        terms = numbers[phrases.firsts[possible, None] + np.arange(length)]
         order, phrase, start = self._rarest(terms)
         start = start - order[phrase, 0]
-        for column in range(1, terms.shape[1]):
+        for column in range(1, length):
             offset = order[phrase, column]
             wanted = (terms[phrase, offset] << 32) | np.maximum(start + offset, 0)
             at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
             same = (self.keys[at] == wanted) & (start >= 0)
             phrase, start = phrase[same], start[same]
         doc = np.searchsorted(self.bounds, start, side="right")
-        inside = start + terms.shape[1] <= self.bounds[doc]
+        inside = start + length <= self.bounds[doc]
         return possible[phrase[inside]], start[inside]
 
     def near(self, words: np.ndarray, within: int) -> np.ndarray:
@@ -135,26 +147,35 @@ class Segment:
         return at[good]
 
 
-def _phrase_blocks(items: DataFrame, passage: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """Passages of the items, by length: word fingerprints and item ids.  Read and returned in blocks of bounded size."""
+def _phrase_blocks(items: DataFrame, passage: int) -> Iterator[list[Phrases]]:
+    """Passages of the items, by length, in blocks of bounded size.  Tasks split the texts; only word fingerprints arrive here."""
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            words = split(block["text"], ALNUM_FOLDED)
+            own = [words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            yield pa.record_batch({"id": block["id"], "words": pa.array(own, pa.binary())})
+
     found, held = [], 0
-    for row in items.toLocalIterator(prefetchPartitions=True):
-        words = split(pa.array([row["text"]], pa.string()), ALNUM_FOLDED).hashes
-        if len(words):
-            windows = np.lib.stride_tricks.sliding_window_view(words, min(passage, len(words)))
-            found.append((windows, row["id"]))
-            held += len(words)
+    for row in items.mapInArrow(fingerprints, "id string, words binary").where("octet_length(words) > 0").toLocalIterator(prefetchPartitions=True):
+        found.append((np.frombuffer(row["words"], dtype=np.uint64), row["id"]))
+        held += len(found[-1][0])
         if held >= BLOCK_WORDS:
-            yield _by_length(found)
+            yield _by_length(found, passage)
             found, held = [], 0
-    yield _by_length(found)
+    yield _by_length(found, passage)
 
 
-def _by_length(found: list) -> list[tuple[np.ndarray, np.ndarray]]:
+def _by_length(found: list[tuple[np.ndarray, str | None]], passage: int) -> list[Phrases]:
     groups: dict[int, list] = {}
-    for windows, item in found:
-        groups.setdefault(windows.shape[1], []).append((windows, [item] * len(windows)))
-    return [(np.concatenate([w for w, _ in g]), np.array([i for _, own in g for i in own], dtype=object)) for g in groups.values()]
+    for words, item in found:
+        groups.setdefault(min(passage, len(words)), []).append((words, item))
+    result = []
+    for length, own in groups.items():
+        sizes = np.array([len(words) for words, _ in own])
+        firsts = [start + np.arange(size - length + 1) for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True)]
+        items = np.repeat(np.array([item for _, item in own], dtype=object), sizes - length + 1)
+        result.append(Phrases(length, np.concatenate([words for words, _ in own]), np.concatenate(firsts), items))
+    return result
 
 
 def find_near(index: DataFrame, text: str, within: int) -> DataFrame:
@@ -194,7 +215,7 @@ def find_copied_passages(index: DataFrame, items: DataFrame, id_column: str = "i
     kind = index.schema["ids"].dataType.elementType.simpleString()
     schema = f"segment string, doc int, id {kind}, n_words long, hits array<struct<first:int, last:int>>, items array<string>"
 
-    def searched(phrases: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def searched(phrases: list[Phrases]) -> DataFrame:
         shared = index.sparkSession.sparkContext.broadcast(phrases)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,14 +244,15 @@ def _merged(ranges: str) -> Column:
             F.array(F.struct(F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["last"], new["last"]).alias("last"))),
         )).otherwise(F.concat(done, F.array(new))))
 
-def _found(segment: Segment, phrases: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+
+def _found(segment: Segment, phrases: list[Phrases]) -> pa.RecordBatch:
     n_words, n_docs = segment.bounds[-1], len(segment.ids)
     depth, items = np.zeros(n_words + 1, dtype=np.int64), [set() for _ in range(n_docs)]
-    for windows, names in phrases:
-        which, start = segment.exact(windows)
+    for group in phrases:
+        which, start = segment.exact(group)
         np.add.at(depth, start, 1)
-        np.add.at(depth, start + windows.shape[1], -1)
-        for doc, name in zip(np.searchsorted(segment.bounds, start, side="right") - 1, names[which], strict=True):
+        np.add.at(depth, start + group.length, -1)
+        for doc, name in zip(np.searchsorted(segment.bounds, start, side="right") - 1, group.items[which], strict=True):
             if name is not None:
                 items[doc].add(name)
     inside = np.cumsum(depth[:-1]) > 0
