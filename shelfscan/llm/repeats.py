@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from shelfscan.llm.words import Windows, blocks
 
-#: Windows that a task combines and packs at once (about 24 bytes each, and as much to sort them).
+#: Windows that a task combines and packs at once (about 24 bytes each, and as much to sort them).  It settles as many
+#: received ones at once, or one bucket.
 PACKED_WINDOWS = 2_000_000
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("hashes", pa.binary()), ("found", pa.bool_())])
@@ -115,17 +116,25 @@ def rewrite_repeats(
         if held:
             yield from send(ids, hashes)
 
+    def settle(ids: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
+        return _packed_rows(own[state == 1], values[state == 1], own[state == 1] % homes, True)
+
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, hashes = [], []
+        ids, hashes, held, last = [], [], 0, None
         for batch in batches:
             found = batch["found"]
             yield batch.filter(found)
-            for packed, values in zip(*(batch.filter(pc.invert(found))[c].to_pylist() for c in ("ids", "hashes")), strict=True):
-                ids.append(unpack_steps(packed))
-                hashes.append(np.frombuffer(values, dtype=np.uint64))
+            rest = batch.filter(pc.invert(found))
+            for bucket, packed, values in zip(*(rest[c] for c in ("bucket", "ids", "hashes")), strict=True):
+                if held >= PACKED_WINDOWS and bucket.as_py() != last:  # buckets arrive one after the other
+                    yield settle(ids, hashes)
+                    ids, hashes, held = [], [], 0
+                ids.append(unpack_steps(packed.as_py()))
+                hashes.append(np.frombuffer(values.as_py(), dtype=np.uint64))
+                held, last = held + len(hashes[-1]), bucket.as_py()
         if ids:
-            own, values, state = _split_found(np.concatenate(ids), np.concatenate(hashes))
-            yield _packed_rows(own[state == 1], values[state == 1], own[state == 1] % homes, True)
+            yield settle(ids, hashes)
 
     def apply(rows: pa.Table, packed: pa.Table) -> pa.Table:
         ids = np.concatenate([np.empty(0, np.int64), *map(unpack_steps, packed["ids"].to_pylist())])
@@ -142,7 +151,7 @@ def rewrite_repeats(
         return pa.concat_tables(results) if results else rewrite(rows, [])
 
     packed = texts.where("id is not null").select("id", "text").mapInArrow(combine, _PACKED_DDL)
-    seen = packed.repartition("bucket").mapInArrow(decide, _PACKED_DDL)
+    seen = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(decide, _PACKED_DDL)
     home = F.coalesce(F.pmod("id", F.lit(homes)), F.pmod(F.octet_length("text"), F.lit(homes)), F.lit(0))
     return (texts.withColumn("bucket", home.cast("long")).groupBy("bucket")
             .cogroup(seen.groupBy("bucket")).applyInArrow(apply, schema))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from shelfscan.llm import repeats
 from shelfscan.llm.substrings import remove_repeated_substrings
 
 SCHEMA = "doc_id long, text string, id string, seen int"
@@ -32,7 +35,9 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_matches_a_dictionary_of_windows(spark):
+@pytest.mark.parametrize("held", [2_000_000, 50])
+def test_matches_a_dictionary_of_windows(spark, monkeypatch, held):
+    monkeypatch.setattr(repeats, "PACKED_WINDOWS", held)
     # Made-up texts: few different words, so that windows repeat within and across documents.
     rng = random.Random(5)
     docs = [(rng.randrange(10**12), " ".join(rng.choice("aé b c d ee").strip() or "x" for _ in range(rng.choice([0, 3, 12, 13, 60, 400]))))
