@@ -3,8 +3,8 @@
 Simple rules vote on every text: good, bad, or no opinion.  Expectation-maximisation
 over the votes of the whole corpus estimates how far each rule can be trusted, and so
 how likely each combination of votes means a bad text.  With these likelihoods as
-labels a linear scorer is trained on what the characters of a text look like; it also
-judges texts on which no rule has an opinion.
+labels a linear scorer is trained on hashed words and word pairs and on what the
+characters of a text look like; it also judges texts on which no rule has an opinion.
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfscan.llm.words import SPACED, Words, blocks, split, text_buffers
+from shelfscan.llm.words import SPACED, Words, blocks, mix, split, text_buffers
 
 #: Texts that the scorer is trained on, at most.
 TRAINING_TEXTS = 4000
-#: A feature: three characters in a row, each as its kind.  Letters and digits have one kind each, ASCII symbols their own.
+#: A text's features are of three families: hashed words, hashed pairs of neighbouring words, and three characters in a row.
+FAMILIES = 3
+CELL_BITS = 18
+FEATURES = FAMILIES << CELL_BITS
+#: Features in fewer training texts share one weight a family, which unseen ones get too.
+LEAST_TEXTS = 5
+#: A character stands for its kind.  Letters and digits have one kind each, ASCII symbols their own.
 _KINDS = np.arange(256) % 64
 _KINDS[[*range(97, 123)]], _KINDS[[*range(65, 91)]], _KINDS[[*range(48, 58)]], _KINDS[128:] = 1, 2, 3, 1
 _KINDS[[*range(33)]] = 0
-FEATURES = 1 << 18
 
 
 def _shares(words: Words, marked: np.ndarray) -> np.ndarray:
@@ -79,18 +84,35 @@ def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bad
 
 
-def _features(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features at all positions of some texts, and the text of each."""
+def _hashed(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of fingerprints, each once a text, and their texts."""
+    return np.divmod(np.unique((rows << CELL_BITS) | (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)), 1 << CELL_BITS)[::-1]
+
+
+def _features(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of some texts: cell, text and value.
+
+    Values are shares of a text's words or characters.  A word that is repeated counts
+    once, or one common word, repeated all over a text, would make it a good one.
+    """
+    texts = np.arange(len(bounds) - 1)
+    owner = np.repeat(texts, words.counts)
+    inner = np.flatnonzero(owner[1:] == owner[:-1])
+    pairs = mix(words.hashes[inner] * np.uint64(3) + words.hashes[inner + 1])
     kinds = _KINDS[words.data]
-    cells = (kinds[:-2] << 12) | (kinds[1:-1] << 6) | kinds[2:] if len(kinds) > 2 else np.empty(0, np.int64)
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(cells)]
-    inside = np.arange(len(cells)) + 3 <= bounds[rows + 1]
-    return cells[inside], rows[inside]
+    threes = (kinds[:-2] << 12) | (kinds[1:-1] << 6) | kinds[2:] if len(kinds) > 2 else np.empty(0, np.int64)
+    rows = np.repeat(texts, np.diff(bounds))[: len(threes)]
+    inside = np.arange(len(threes)) + 3 <= bounds[rows + 1]
+    families = [(*_hashed(words.hashes, owner), words.counts), (*_hashed(pairs, owner[inner]), words.counts),
+                (threes[inside], rows[inside], np.diff(bounds) - 2)]
+    found = [((f << CELL_BITS) | cells, rows, 1 / sizes[rows]) for f, (cells, rows, sizes) in enumerate(families)]
+    cells, rows, values = (np.concatenate(part) for part in zip(*found, strict=True))
+    return cells, rows, values
 
 
 @dataclass
 class Scorer:
-    """Weights of three-character features, whose mean counts, and of each measure's tenths."""
+    """Weights of the features and of each measure's tenths."""
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
     tenths: np.ndarray = field(default_factory=lambda: np.zeros((5, 11)))
@@ -102,9 +124,9 @@ class Scorer:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Quality from 0 to 1; texts without words get 0."""
         words, bounds = split(texts, SPACED), text_buffers(texts)[1]
-        cells, rows = _features(words, bounds)
-        mean = np.bincount(rows, self.weights[cells], len(texts)) / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
-        return np.where(words.counts > 0, self._sum(mean, _tenths(measures(words))), 0.0)
+        cells, rows, values = _features(words, bounds)
+        found = np.bincount(rows, self.weights[cells] * values, len(texts))
+        return np.where(words.counts > 0, self._sum(found, _tenths(measures(words))), 0.0)
 
 
 def _tenths(measured: np.ndarray) -> np.ndarray:
@@ -113,16 +135,20 @@ def _tenths(measured: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, good: np.ndarray) -> Scorer:
     """Logistic regression on likelihoods as labels, by gradient steps scaled by each weight's own history."""
-    n, keys, counts, measured = len(texts), [], [], []
-    for start in range(0, n, 100):  # only distinct features and their numbers are kept
+    n, keys, values, measured = len(texts), [], [], []
+    for start in range(0, n, 100):  # only distinct features and their values are kept
         few = texts.slice(start, 100)
         words = split(few, SPACED)
-        cells, rows = _features(words, text_buffers(few)[1])
-        key, count = np.unique((rows + start) * FEATURES + cells, return_counts=True)
-        keys, counts, measured = [*keys, key], [*counts, count], [*measured, measures(words)]
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    rows, cells = keys // FEATURES, keys % FEATURES
-    value = counts / np.maximum(np.bincount(rows, counts, n), 1)[rows]
+        cells, rows, value = _features(words, text_buffers(few)[1])
+        key, place = np.unique((rows + start) * FEATURES + cells, return_inverse=True)
+        keys, values, measured = [*keys, key], [*values, np.bincount(place, value)], [*measured, measures(words)]
+    cells = np.concatenate([key % FEATURES for key in keys], dtype=np.int32, casting="unsafe")
+    rows = np.concatenate([key // FEATURES for key in keys], dtype=np.int32, casting="unsafe")
+    value = np.concatenate(values)
+    del keys, values
+    own = np.arange(FEATURES, dtype=np.int32)
+    shared = np.where(np.bincount(cells, minlength=FEATURES) >= LEAST_TEXTS, own, own >> CELL_BITS << CELL_BITS)
+    cells = shared[cells]
     levels, scorer = _tenths(np.concatenate(measured)), Scorer()
     speed, speed_tenths = np.full(FEATURES, 1e-9), np.full((5, 11), 1e-9)
     for _ in range(60):
@@ -133,11 +159,15 @@ def train(texts: pa.Array, good: np.ndarray) -> Scorer:
         slope = np.stack([np.bincount(level, error, 11) for level in levels.T])
         speed_tenths += slope**2
         scorer.tenths += 0.3 * slope / np.sqrt(speed_tenths)
+    scorer.weights = scorer.weights[shared]
     return scorer
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Scorer:
-    """Learn from the votes on all texts of ``docs``; the scorer from up to 4,000 of them, chosen by a hash of their ids."""
+    """Learn from the votes on all texts of ``docs``; the scorer from up to 4,000 of them, chosen by a hash of their ids.
+
+    Where ids repeat, any 4,000 of the rows with the chosen ids are taken.
+    """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +180,7 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     patterns = np.array([r["votes"] for r in found])
     bad = dict(zip(map(tuple, patterns.tolist()), estimate(patterns, np.array([r["count"] for r in found], float)).tolist(), strict=True))
     chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).distinct()
-    sample = texts.join(F.broadcast(chosen), "id").select("text").toArrow()["text"].combine_chunks()
+    sample = texts.join(F.broadcast(chosen), "id").select("text").limit(TRAINING_TEXTS).toArrow()["text"].combine_chunks()
     voted = [v for i in range(0, len(sample), 100) for v in votes(measures(split(sample.slice(i, 100), SPACED))).tolist()]
     return train(sample, np.array([1 - bad.get(tuple(v), 0.5) for v in voted]))
 
