@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
 )
 
 #: Different pieces of text, and pairs of tokens, that a worker remembers before it starts afresh.
-KEPT_PIECES, KEPT_PAIRS = 300_000, 400_000
+KEPT_PIECES, KEPT_PAIRS = 100_000, 200_000
 #: Bytes of a long piece that are read before its settled tokens are emitted.
 LOOKAHEAD = 1 << 16
 
