@@ -73,7 +73,16 @@ def _name(version: int, attempt: int) -> str:
 
 def committed(spark: SparkSession, root: str, marker: str = MARKER) -> list[int]:
     """Finished versions, ascending."""
-    return sorted({v for v, _a, done in _attempts(spark, root, marker) if done})
+    return list(committed_paths(spark, root, marker))
+
+
+def committed_paths(spark: SparkSession, root: str, marker: str = MARKER) -> dict[int, str]:
+    """The folder of each finished version, ascending, from one listing."""
+    paths: dict[int, str] = {}
+    for version, attempt, done in _attempts(spark, root, marker):
+        if done:
+            paths.setdefault(version, f"{root.rstrip('/')}/{_name(version, attempt)}")
+    return paths
 
 
 def latest(spark: SparkSession, root: str, before: int | None = None, marker: str = MARKER) -> int | None:

@@ -28,6 +28,7 @@ from shelfscan import workspace
 from shelfscan.functions import text as T
 from shelfscan.operators import clean as CL
 from shelfscan.operators import crawl as C
+from shelfscan.operators import markup as M
 from shelfscan.plans import harvest as H
 from shelfscan.plans import rating as R
 from shelfscan.plans import recrawl as RC
@@ -40,16 +41,19 @@ from shelfscan.sources.tables import read_selectors, table_path
 FETCH_LATENESS = REQUEST_LATENESS = "36500 days"
 # An upserted table is written as changes, and as a whole once in so many batches.
 WHOLE_EVERY = 20
+# Files that a micro-batch takes together, in bytes (one file at least).  Every batch has its own cost for
+# state and commits, so the number of batches must follow the amount of data, not the number of files.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table read as a stream of its files, in storage order, with its fixed schema.
 
     A table stored as a folder is streamed as that folder; a table stored as a
     single file is streamed from its parent folder, filtered to that file.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if snapshots.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -66,11 +70,11 @@ def drain(writer, checkpoint: str) -> None:
 def upserted_rows(spark: SparkSession, root: str, keys, schema: str, before: int | None = None) -> DataFrame:
     """The table that ``upsert_batch`` keeps at ``root`` (below version ``before``): per ``keys`` its newest row."""
     columns = spark.createDataFrame([], schema).columns
-    versions = [v for v in snapshots.committed(spark, root) if before is None or v < before]
+    versions = {v: path for v, path in snapshots.committed_paths(spark, root).items() if before is None or v < before}
     if not versions:
         return spark.createDataFrame([], schema)
     whole = max((v for v in versions if v % WHOLE_EVERY == 0), default=0)
-    changes = spark.read.schema(f"{schema}, version long").parquet(*[snapshots.version_path(spark, root, v) for v in versions if v >= whole])
+    changes = spark.read.schema(f"{schema}, version long").parquet(*[path for v, path in versions.items() if v >= whole])
     values = [c for c in columns if c not in keys]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("row"))
     return newest.select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in columns])
@@ -111,7 +115,8 @@ def run_stream_harvest(spark: SparkSession, tables_dir: str, root: str) -> DataF
     """
     selectors = read_selectors(spark, tables_dir)
     runs_root = os.path.join(root, "runs")
-    pages = read_stream(spark, tables_dir, "search_pages").dropDuplicates(["page_id"])
+    # Only what can hold listings goes through the shuffle by page id.
+    pages = M.usable(read_stream(spark, tables_dir, "search_pages")).dropDuplicates(["page_id"])
 
     def harvest_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_version(H.harvest_rows(batch, selectors), runs_root, batch_id + 1)
@@ -136,10 +141,12 @@ def run_stream_latest_upsert(spark: SparkSession, tables_dir: str, root: str) ->
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         known = upserted_rows(spark, table_root, ["url"], fetch, before=batch_id + 1)
-        newer, pages = RC.newer_fetches(C.newest_usable(batch), batch, known)
+        newest = C.newest_usable(batch).persist()  # read several times below
+        newer, pages = RC.newer_fetches(newest, batch, known)
         columns = [c for c in RC.CURRENT_COLUMNS if c not in ("url", "page_id", "fetched_at")]
         found = RC.harvest_with_time(pages, selectors).groupBy("page_id").agg(F.collect_list(F.struct(*columns)).alias("listings"))
         upsert_batch(spark, table_root, newer.join(found, "page_id", "left").select("url", "page_id", "fetched_at", "listings"), batch_id, ["url"], schema)
+        newest.unpersist()
 
     drain(read_stream(spark, tables_dir, "search_pages").writeStream.foreachBatch(apply_batch),
           os.path.join(root, "checkpoint"))

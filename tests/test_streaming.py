@@ -19,6 +19,11 @@ from shelfscan.schemas import TABLES
 from shelfscan.streaming import jobs as J
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(J, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def split_tables(spark, sf001, tmp_path_factory):
     """The sf0.01 tables with each streamed table split into several files (in storage order)."""
@@ -56,6 +61,14 @@ def test_stream_upsert_equals_batch_merge(spark, split_tables, scratch):
     assert_same(got, want.toPandas())
 
 
+@pytest.mark.parametrize("run", [
+    J.run_stream_harvest])
+def test_small_files_share_a_batch(spark, split_tables, scratch, monkeypatch, run):
+    monkeypatch.setattr(J, "BATCH_BYTES", 1 << 30)
+    run(spark, split_tables, scratch)
+    assert [f for f in os.listdir(os.path.join(scratch, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
 def record_lows_by_sql(spark, tables):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
