@@ -62,11 +62,8 @@ def test_stream_upsert_equals_batch_merge(spark, split_tables, scratch):
 
 
 @pytest.mark.parametrize("run", [
-    J.run_stream_harvest,
-    J.run_stream_hourly_fetch_counts,
-    J.run_stream_record_lows,
-    J.run_stream_latest_upsert,
-    J.run_stream_request_volume])
+    J.run_stream_harvest, J.run_stream_hourly_fetch_counts, J.run_stream_record_lows,
+    J.run_stream_latest_upsert, J.run_stream_request_volume, J.run_stream_clean_exports])
 def test_small_files_share_a_batch(spark, split_tables, scratch, monkeypatch, run):
     monkeypatch.setattr(J, "BATCH_BYTES", 1 << 30)
     run(spark, split_tables, scratch)
