@@ -1,9 +1,8 @@
 """Field values to listing rows: positional pairing, anchor pairing, field counts.
 
 ``align_by_anchor`` is the intended pairing: each value belongs to the product
-name it follows on its page.  It needs one window per page and one aggregate per
-(page, slot), both on the page partitioning of the element scan, so it adds no
-shuffle.
+name it follows on its page.  The page scan already cuts each page into such slots,
+so pages need no sorting; one shuffle by page brings copies together.
 
 ``align_by_position`` pairs values the way padded per-field lists do: row n
 holds the n-th value of every field in one global order.  A global row number
@@ -50,26 +49,17 @@ def field_counts(fields: DataFrame) -> DataFrame:
     )
 
 
-def align_by_anchor(fields: DataFrame, anchor: str = "name", carry=("layout", "url")) -> DataFrame:
-    """One row per anchor value; other values join the latest anchor at or before them.
+def align_by_anchor(slots: DataFrame, carry=("layout", "url")) -> DataFrame:
+    """One row per slot, with the first value of each field in it.
 
-    ``carry`` names page-level columns copied to each row.
+    ``carry`` names page-level columns copied to each row.  Copies of a page give equal rows, of which one stays.
     """
-    page = Window.partitionBy("page_id").orderBy(
-        "elem_pos", F.when(F.col("field") == anchor, 0).otherwise(1)
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    attached = fields.withColumn(
-        "slot", F.max(F.when(F.col("field") == anchor, F.col("pos"))).over(page)
-    ).filter(F.col("slot").isNotNull())
-    picks = [
-        F.min(F.when(F.col("field") == f, F.struct("elem_pos", "pos", "value")))["value"].alias(f)
-        for f in LISTING_TEXT_COLUMNS
-    ]
-    return attached.groupBy("page_id", "slot").agg(
-        *[F.first(c).alias(c) for c in carry], *picks
-    ).select(
-        "page_id", F.col("slot").cast("int").alias("slot"), *carry, *LISTING_TEXT_COLUMNS
-    )
+    def first(field: str):
+        return F.get(F.filter("values", lambda v: v["field"] == field), F.lit(0))["value"].alias(field)
+
+    # A row of its own: filters on its values then don't repeat the field rules further down.
+    row = F.inline(F.array(F.struct(*map(first, LISTING_TEXT_COLUMNS))))
+    return slots.select("page_id", "slot", *carry, row).distinct()
 
 
 def _page_offsets(fields: DataFrame) -> DataFrame:

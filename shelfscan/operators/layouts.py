@@ -38,8 +38,7 @@ def _pair(field: str, value: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), value.alias("value"))
 
 
-def _layout_a_pairs(mode: str) -> list[Column]:
-    kind, text = F.col("field"), F.col("text")
+def _layout_a_pairs(mode: str, kind: Column, text: Column) -> list[Column]:
     if mode == LITERAL:
         rating = T.extract_rating(text, literal=True)
         ram = F.coalesce(F.col("_page_ram"), F.lit(T.DEFAULT_RAM))
@@ -57,8 +56,7 @@ def _layout_a_pairs(mode: str) -> list[Column]:
     ]
 
 
-def _layout_b_pairs(mode: str) -> list[Column]:
-    kind, text = F.col("field"), F.col("text")
+def _layout_b_pairs(mode: str, kind: Column, text: Column) -> list[Column]:
     if mode == LITERAL:
         price = T.extract_price(text, literal=True)
         ram = None
@@ -95,23 +93,27 @@ def _with_page_specs(elements: DataFrame) -> DataFrame:
     )
 
 
+def _emitted(layouts, mode: str, kind: Column, text: Column) -> Column:
+    """The (field, value) pairs that an element of selector field ``kind`` yields."""
+    rules = {"a": _layout_a_pairs, "b": _layout_b_pairs}
+    pairs = [F.when(F.col("layout") == layout, pair) for layout in rules if layout in layouts for pair in rules[layout](mode, kind, text)]
+    return F.filter(F.array(*pairs), lambda p: p.isNotNull() & p["value"].isNotNull())
+
+
+def slot_fields(slots: DataFrame, layouts=("a", "b")) -> DataFrame:
+    """Slots with the field ``values`` (field, value) of their elements under the intended rules, in document order."""
+    values = F.flatten(F.transform("elements", lambda e: _emitted(layouts, INTENDED, e["field"], e["text"])))
+    return slots.filter(F.col("layout").isin(list(layouts))).withColumn("values", values).drop("elements")
+
+
 def extract_fields(elements: DataFrame, layouts=("a", "b"), mode: str = INTENDED) -> DataFrame:
     """Field values of the given layouts: page_id, layout, url, field, pos, elem_pos, value."""
     elements = elements.filter(F.col("layout").isin(list(layouts)))
     if mode == LITERAL and "a" in layouts:
         elements = _with_page_specs(elements)
-    parts = []
-    if "a" in layouts:
-        parts.append((F.col("layout") == "a", _layout_a_pairs(mode)))
-    if "b" in layouts:
-        parts.append((F.col("layout") == "b", _layout_b_pairs(mode)))
-    pairs = []
-    for cond, candidates in parts:
-        pairs.extend(F.when(cond, c) for c in candidates)
-    emitted = F.filter(F.array(*pairs), lambda p: p.isNotNull() & p["value"].isNotNull())
     exploded = elements.select(
         "page_id", "layout", "url", "fetched_at", "elem_pos",
-        F.col("pos").alias("_elem_order"), F.explode(emitted).alias("p"),
+        F.col("pos").alias("_elem_order"), F.explode(_emitted(layouts, mode, F.col("field"), F.col("text"))).alias("p"),
     ).select(
         "page_id", "layout", "url", "fetched_at", "elem_pos", "_elem_order",
         F.col("p.field").alias("field"), F.col("p.value").alias("value"),

@@ -14,6 +14,7 @@ import functools
 import sys
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BROADCAST_SELECTORS = 10_000
 # Page ids (8 bytes each) are broadcast only up to this many.
 MAX_BROADCAST_PAGE_IDS = 2_000_000
+# HTML that a Python worker holds as objects at once.  A single longer page is still taken whole.
+PIECE_BYTES = 1 << 20
 
 ELEMENT_SCHEMA = (
     "page_id long, layout string, url string, fetched_at timestamp, selector_id long, "
@@ -64,6 +67,20 @@ def _selectors(listed) -> list[Selector]:
     return [Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "") for s in listed.as_py() or ()]
 
 
+def _pieces(batches):
+    """Cut Arrow batches of pages so that each piece has about ``PIECE_BYTES`` of HTML, or one page."""
+    for batch in batches:
+        start = size = 0
+        for i, length in enumerate(pc.binary_length(batch.column("html")).to_pylist()):
+            if i > start and size + (length or 0) > PIECE_BYTES:
+                yield batch.slice(start, i - start)
+                start, size = i, 0
+            size += length or 0
+        if start < batch.num_rows:
+            yield batch.slice(start)
+        del batch  # else it stays until the next one has been read
+
+
 def _scan_batches(batches, text_fields=None, first_only=False):
     """Arrow batches of pages -> Arrow batches of matches.
 
@@ -73,7 +90,7 @@ def _scan_batches(batches, text_fields=None, first_only=False):
     stored many times is parsed and emitted at most once per task.
     """
     seen: set[int] = set()
-    for batch in batches:
+    for batch in _pieces(batches):
         page_ids = batch.column("page_id").to_pylist()
         layouts = batch.column("layout").to_pylist()
         htmls = batch.column("html").to_pylist()
@@ -128,6 +145,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _selected_pages(pages: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Usable pages with their layout's selectors; pages of layouts without any are dropped."""
+    candidates = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
+    return candidates.join(selectors_by_layout(selectors), "layout").select(
+        "page_id", "layout", "url", "fetched_at", "html", "selectors")
+
+
 def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
                   first_only: bool = False) -> DataFrame:
     """Every selector match on every usable page (copies of a page not yet removed).
@@ -136,13 +160,9 @@ def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
     ``text`` is filled for the fields in ``text_fields`` (all when None), and with
     ``first_only`` only for each selector's first match on a page.
     """
-    candidates = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
-    joined = candidates.join(selectors_by_layout(selectors), "layout")
     wanted = None if text_fields is None else tuple(text_fields)
-    return joined.select(
-        "page_id", "layout", "url", "fetched_at", "html", "selectors"
-    ).mapInArrow(functools.partial(_scan_batches, text_fields=wanted, first_only=first_only),
-                 ELEMENT_SCHEMA)
+    return _selected_pages(pages, selectors).mapInArrow(
+        functools.partial(_scan_batches, text_fields=wanted, first_only=first_only), ELEMENT_SCHEMA)
 
 
 def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
@@ -158,9 +178,55 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
     return scan_elements(pages, selectors, text_fields, first_only).repartition("page_id").distinct()
 
 
+def _slot_batches(batches, text_fields, anchor):
+    """Arrow batches of pages -> one row per ``anchor`` match, with the matches up to the next one."""
+    seen: set[int] = set()
+    for batch in _pieces(batches):
+        string_type = batch.schema.field("layout").type
+        cache: dict[str, list] = {}
+        rows, slots, starts, fields, texts = [], [], [], [], []
+        for i, (page_id, layout) in enumerate(zip(batch.column("page_id").to_pylist(), batch.column("layout").to_pylist(), strict=True)):
+            if page_id in seen:  # a stored copy
+                continue
+            seen.add(page_id)
+            if layout not in cache:
+                cache[layout] = _selectors(batch.column("selectors")[i])
+            slot = -1
+            matches = find_matches(batch.column("html")[i].as_py(), cache[layout], text_fields)
+            # An element that is an anchor and more begins its own slot.
+            for m in sorted(matches, key=lambda m: (m.elem_pos, m.field != anchor, m.pos)):
+                if m.field == anchor:
+                    slot += 1
+                    rows.append(i)
+                    slots.append(slot)
+                    starts.append(len(fields))
+                if slot >= 0 and m.field in text_fields:
+                    fields.append(m.field)
+                    texts.append(m.text)
+        found = pa.StructArray.from_arrays([pa.array(fields, string_type), pa.array(texts, string_type)], names=["field", "text"])
+        index = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(index) for c in ("page_id", "layout", "url", "fetched_at")), pa.array(slots, pa.int32()),
+             pa.ListArray.from_arrays(pa.array([*starts, len(fields)], pa.int32()), found)],
+            names=["page_id", "layout", "url", "fetched_at", "slot", "elements"])
+
+
+def page_slots(pages: DataFrame, selectors: DataFrame, text_fields, anchor: str = "name") -> DataFrame:
+    """One row per ``anchor`` element of every usable page: ``slot`` (its number on the page) and the
+    ``elements`` of ``text_fields`` from it up to the next anchor, in document order.
+
+    A page is cut into slots where it is parsed, so no page has to be put together and sorted again.
+    Copies of a page that different tasks have read meet here, but are not yet removed.  A job that
+    needs the slots twice shares this shuffle, and so reads the pages once.
+    """
+    return _selected_pages(pages, selectors).mapInArrow(
+        functools.partial(_slot_batches, text_fields=tuple(text_fields), anchor=anchor),
+        "page_id long, layout string, url string, fetched_at timestamp, slot int, elements array<struct<field: string, text: string>>").repartition("page_id")
+
+
 def _kind_batches(batches):
     """Arrow batches of pages -> one row per page, tag, class value and text."""
-    for batch in batches:
+    for batch in _pieces(batches):
         found = [(page_id, layout, *kind, n) for page_id, layout, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
                  for kind, n in count_kinds(html).items()]
         columns = list(zip(*found, strict=True)) or [()] * 6
@@ -189,7 +255,7 @@ _PAGE_MATCHES = pa.list_(pa.struct([("selector_id", pa.int64()), ("text", pa.str
 
 def _page_batches(batches, text_fields, first_only):
     """Arrow batches of pages -> one row per page with its layout's selectors and all matches in document order."""
-    for batch in batches:
+    for batch in _pieces(batches):
         cache: dict[str, list] = {}
         matches = []
         for i, (layout, html) in enumerate(zip(batch.column("layout").to_pylist(), batch.column("html").to_pylist(), strict=True)):

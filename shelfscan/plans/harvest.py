@@ -52,10 +52,16 @@ def fields(spark: SparkSession, tables_dir: str, layouts=("a", "b"), mode: str =
 
 def harvest_rows(pages: DataFrame, selectors: DataFrame, literal: bool = False) -> DataFrame:
     """Listing texts from pages: anchor pairing, or global positional pairing when literal."""
-    el = M.page_elements(pages.filter(F.col("layout").isin("a", "b")), selectors, L.TEXT_FIELDS)
     if literal:
+        el = M.page_elements(pages.filter(F.col("layout").isin("a", "b")), selectors, L.TEXT_FIELDS)
         return A.align_by_position(L.extract_fields(el, ("a", "b"), L.LITERAL))
-    return A.align_by_anchor(L.extract_fields(el, ("a", "b"), L.INTENDED))
+    return anchored_rows(pages, selectors)
+
+
+def anchored_rows(pages: DataFrame, selectors: DataFrame, carry=("layout", "url")) -> DataFrame:
+    """Listing rows by anchor pairing, with the page's ``carry`` columns."""
+    slots = M.page_slots(pages.filter(F.col("layout").isin("a", "b")), selectors, L.TEXT_FIELDS)
+    return A.align_by_anchor(L.slot_fields(slots), carry)
 
 
 def run_harvest(spark: SparkSession, pages_path: str, selectors_path: str, output_dir: str,
@@ -163,7 +169,7 @@ def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_by_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing rows by attaching each value to the product name it follows on its page."""
-    return A.align_by_anchor(fields(spark, tables_dir, ("a", "b"), L.INTENDED))
+    return anchored_rows(read_search_pages(spark, tables_dir), read_selectors(spark, tables_dir))
 
 
 def extract_specs_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:

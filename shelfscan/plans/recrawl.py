@@ -33,9 +33,7 @@ def _harvest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def harvest_with_time(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Harvest rows plus the fetch time of their page."""
-    el = M.page_elements(pages.filter(F.col("layout").isin(*LAYOUTS)), selectors, H.L.TEXT_FIELDS)
-    return A.align_by_anchor(H.L.extract_fields(el, LAYOUTS, H.L.INTENDED),
-                             carry=("layout", "url", "fetched_at"))
+    return H.anchored_rows(pages, selectors, carry=("layout", "url", "fetched_at"))
 
 
 def usable_fetches(pages: DataFrame) -> DataFrame:
@@ -128,9 +126,9 @@ def harvest_increment(spark: SparkSession, pages: DataFrame, selectors: DataFram
     skipped.  Rewriting the same version (a retry) replaces it.
     """
     todo = pages.filter(F.col("layout").isin(*LAYOUTS))
-    earlier = [v for v in snapshots.committed(spark, runs_root) if v < version]
+    earlier = [path for v, path in snapshots.committed_paths(spark, runs_root).items() if v < version]
     if earlier:
-        done = spark.read.parquet(*[snapshots.version_path(spark, runs_root, v) for v in earlier]).filter(
+        done = spark.read.parquet(*earlier).filter(
             F.col("slot") < 0).select("page_id")
         # Pages still to do are found on ids alone; when they are few (the usual
         # rerun) they are broadcast, so page bodies are not shuffled for the filter.
@@ -149,10 +147,10 @@ def harvest_increment(spark: SparkSession, pages: DataFrame, selectors: DataFram
 
 def harvested_rows(spark: SparkSession, runs_root: str) -> DataFrame:
     """All listing rows of the committed versions under ``runs_root``."""
-    finished = snapshots.committed(spark, runs_root)
+    finished = snapshots.committed_paths(spark, runs_root).values()
     if not finished:
         return spark.createDataFrame([], H.harvest_schema())
-    return spark.read.parquet(*[snapshots.version_path(spark, runs_root, v) for v in finished]).filter(
+    return spark.read.parquet(*finished).filter(
         F.col("slot") >= 0).select(*H.LISTING_ROW_COLUMNS)
 
 

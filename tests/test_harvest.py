@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +203,21 @@ def test_a_page_stored_many_times_is_parsed_once_per_task(spark):
     assert per_page[1] % 7 == 0 and per_page[1] <= 7 * tasks
     rows = H.harvest_rows(pages, selectors)
     assert rows.filter("page_id = 1").count() == 3
+
+
+def test_pages_are_parsed_a_piece_at_a_time(monkeypatch):
+    # Made-up pages: a batch is cut by its HTML, so a worker never holds all of a batch's pages as objects.
+    monkeypatch.setattr(M, "PIECE_BYTES", 20)
+    selectors = [[{"selector_id": 1, "field": "name", "tag": "b", "class_attr": "t"}]] * 4
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": [1, 2, 3, 4], "layout": ["a"] * 4, "url": ["u"] * 4, "fetched_at": [T0] * 4,
+        "html": ["<b class=t>x</b>", None, "<b class=t>long enough</b>", "<b class=t>y</b>"], "selectors": selectors})
+    for scan in (M._scan_batches, lambda b: M._slot_batches(b, ("name",), "name")):
+        found = list(scan(iter([batch])))
+        assert [b.column("page_id").to_pylist() for b in found] == [[1], [3], [4]]
+
+
+def test_listing_rows_are_made_without_sorting_pages(spark):
+    rows = H.harvest_rows(sample_pages(spark), spark.createDataFrame(SELECTORS, SHOP_SELECTORS))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
