@@ -104,4 +104,5 @@ def fair_prices(listings: DataFrame) -> DataFrame:
     by_size = F.col("ram_gb_effect") + F.col("storage_gb_effect")
     brands = cells.groupBy("brand").agg((F.sum(F.col("total") - F.col("n") * by_size) / F.sum("n")).alias("brand_effect"))
     expected = cells.join(brands, "brand").select("brand", *sizes, F.exp(F.col("brand_effect") + by_size).alias("expected_price"))
-    return rows.join(expected, ["brand", *sizes]).select("url", "slot", "name", "brand", "price", "expected_price")
+    # Every row has its cell, so nothing is added; as the left side, the listings are never sent to all tasks.
+    return rows.join(expected, ["brand", *sizes], "left").select("url", "slot", "name", "brand", "price", "expected_price")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import duckdb
 import numpy as np
@@ -78,6 +79,12 @@ def test_a_brand_of_its_own_keeps_its_price(spark):
     assert got == {0: pytest.approx(7000), 1: pytest.approx(6000), 2: pytest.approx(6000)}
 
 
+def test_fair_prices_are_sent_to_the_listings(spark, scratch):
+    made_up(spark, 900).write.parquet(f"{scratch}/listings")
+    plan = M.fair_prices(spark.read.parquet(f"{scratch}/listings"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Join \[brand#\d+, .*BuildLeft", plan)
+
+
 def test_nothing_on_sale(spark):
     empty = spark.createDataFrame([], LISTINGS)
     assert M.catalogue(empty).count() == M.brand_report(empty).count() == M.fair_prices(empty).count() == 0
