@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscan import workspace
 from shelfscan.functions import text as T
 from shelfscan.operators import crawl as C
 from shelfscan.operators import markup as M
@@ -63,8 +64,9 @@ def price_index(listings: DataFrame) -> DataFrame:
 
     Names that come or go don't move the index.  Prices are averaged as logarithms, per name first.
     """
+    workspace.shared_dir(listings.sparkSession)
     price = T.parse_price("price")
-    daily = listings.where(price > 0).groupBy("layout", "name", utc_day().alias("day")).agg(F.avg(F.log(price)).alias("level"))
+    daily = listings.where(price > 0).groupBy("layout", "name", utc_day().alias("day")).agg(F.avg(F.log(price)).alias("level")).checkpoint()  # read several times below
     following = F.lead("day").over(Window.partitionBy("layout").orderBy("day"))
     days = daily.select("layout", "day").distinct().select("layout", "day", following.alias("next"))
     before = daily.join(F.broadcast(days), ["layout", "day"]).select("layout", "name", F.col("next").alias("day"), F.col("level").alias("before"))
