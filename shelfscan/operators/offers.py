@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan import workspace
+
 # Python workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -137,6 +139,8 @@ def best_value(offers: DataFrame) -> DataFrame:
     Only the cheapest price per rating and configuration can be unbeaten.  What is left is
     filtered in each task, and the survivors once more together.
     """
+    workspace.shared_dir(offers.sparkSession)
+    offers = offers.checkpoint()  # read twice below
     cheapest = offers.groupBy("rating", "ram_gb", "storage_gb").agg(F.min("price").alias("price")).select(*VALUES)
     schema = ", ".join(f"{c} double" for c in VALUES)
     front = cheapest.mapInArrow(_unbeaten, schema).coalesce(1).mapInArrow(_unbeaten, schema)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from shelfscan.plans import watch
+from shelfscan.plans import offers, watch
 
-REPORTS = [watch.shop_price_index]
+REPORTS = [watch.shop_price_index, offers.best_value_phones]
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
