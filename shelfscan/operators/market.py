@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan import workspace
 from shelfscan.operators.clean import segment_name
 
 
@@ -27,11 +28,12 @@ def catalogue(listings: DataFrame) -> DataFrame:
     A row that lacks RAM or storage counts for the only phone of its model that agrees with
     what it has.  With none or several such phones it counts for none.
     """
+    workspace.shared_dir(listings.sparkSession)
     spec = ["model", "ram_gb", "storage_gb"]
     found = listings.where("length(model) > 0").groupBy(*spec).agg(
         F.count("*").alias("n"), F.collect_set("layout").alias("layouts"),
         F.min(F.when(F.col("price").isNotNull(), F.struct("price", "url", "slot"))).alias("cheapest"),
-        F.sum("rating").alias("stars"), F.count("rating").alias("n_rated"))
+        F.sum("rating").alias("stars"), F.count("rating").alias("n_rated")).checkpoint()  # read twice below
     phones = found.dropna(subset=spec).select(*spec)
     # Everything a row of a phone can say about it: both sizes, one of them, or neither.
     none = F.lit(None).cast("double")

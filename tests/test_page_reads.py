@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from shelfscan.plans import offers, watch
+from shelfscan.operators.market import catalogue
+from shelfscan.plans import market, offers, watch
 
-REPORTS = [watch.shop_price_index, offers.best_value_phones]
+
+def current_catalogue(spark, tables):
+    return catalogue(market.listings_on_sale(spark, tables))
+
+
+REPORTS = [watch.shop_price_index, offers.best_value_phones, current_catalogue]
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
