@@ -34,6 +34,8 @@ MAX_BROADCAST_SELECTORS = 10_000
 MAX_BROADCAST_PAGE_IDS = 2_000_000
 # HTML that a Python worker holds as objects at once.  A single longer page is still taken whole.
 PIECE_BYTES = 1 << 20
+# Partitions that the finds of one parsing task are shuffled into, by page, when the session's usual number is lower.
+PARTITIONS_PER_TASK = 4
 
 ELEMENT_SCHEMA = (
     "page_id long, layout string, url string, fetched_at timestamp, selector_id long, "
@@ -132,24 +134,42 @@ def _scan_batches(batches, text_fields=None, first_only=False):
 ELEMENT_SCHEMA_COLUMNS = [part.split()[0] for part in ELEMENT_SCHEMA.split(", ")]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core.
+def spread(df: DataFrame) -> tuple[DataFrame, int]:
+    """Give parsing at least one task per core; returns the pages and the number of tasks.
 
     A large input already arrives in many splits and is left alone (page bodies
     are not shuffled); a table stored as a few large row groups is spread
     round-robin so parsing still uses the whole cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores, tasks = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if tasks < cores:
+        return df.repartition(cores), cores
+    return df, tasks
 
 
-def _selected_pages(pages: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Usable pages with their layout's selectors; pages of layouts without any are dropped."""
-    candidates = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
+def by_page(found: DataFrame, tasks: int) -> DataFrame:
+    """Bring together what ``tasks`` parsing tasks have found on each page.
+
+    A larger table is parsed in more tasks and so gets more partitions: what one task sorts and
+    compares afterwards doesn't grow with the table.
+    """
+    partitions = PARTITIONS_PER_TASK * tasks
+    if partitions > int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return found.repartition(partitions, "page_id")
+    return found.repartition("page_id")
+
+
+def _selected_pages(pages: DataFrame, selectors: DataFrame) -> tuple[DataFrame, int]:
+    """Usable pages with their layout's selectors, and the number of tasks; pages of layouts without any are dropped."""
+    candidates, tasks = spread(usable(pages).select("page_id", "layout", "url", "fetched_at", "html"))
     return candidates.join(selectors_by_layout(selectors), "layout").select(
-        "page_id", "layout", "url", "fetched_at", "html", "selectors")
+        "page_id", "layout", "url", "fetched_at", "html", "selectors"), tasks
+
+
+def _scanned(pages: DataFrame, selectors: DataFrame, text_fields, first_only: bool) -> tuple[DataFrame, int]:
+    wanted = None if text_fields is None else tuple(text_fields)
+    candidates, tasks = _selected_pages(pages, selectors)
+    return candidates.mapInArrow(functools.partial(_scan_batches, text_fields=wanted, first_only=first_only), ELEMENT_SCHEMA), tasks
 
 
 def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
@@ -160,9 +180,7 @@ def scan_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
     ``text`` is filled for the fields in ``text_fields`` (all when None), and with
     ``first_only`` only for each selector's first match on a page.
     """
-    wanted = None if text_fields is None else tuple(text_fields)
-    return _selected_pages(pages, selectors).mapInArrow(
-        functools.partial(_scan_batches, text_fields=wanted, first_only=first_only), ELEMENT_SCHEMA)
+    return _scanned(pages, selectors, text_fields, first_only)[0]
 
 
 def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
@@ -175,7 +193,7 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
     whole-row ``distinct`` (a hash aggregate on the page partitioning) removes
     exactly them.
     """
-    return scan_elements(pages, selectors, text_fields, first_only).repartition("page_id").distinct()
+    return by_page(*_scanned(pages, selectors, text_fields, first_only)).distinct()
 
 
 def _slot_batches(batches, text_fields, anchor):
@@ -219,9 +237,10 @@ def page_slots(pages: DataFrame, selectors: DataFrame, text_fields, anchor: str
     Copies of a page that different tasks have read meet here, but are not yet removed.  A job that
     needs the slots twice shares this shuffle, and so reads the pages once.
     """
-    return _selected_pages(pages, selectors).mapInArrow(
+    candidates, tasks = _selected_pages(pages, selectors)
+    return by_page(candidates.mapInArrow(
         functools.partial(_slot_batches, text_fields=tuple(text_fields), anchor=anchor),
-        "page_id long, layout string, url string, fetched_at timestamp, slot int, elements array<struct<field: string, text: string>>").repartition("page_id")
+        "page_id long, layout string, url string, fetched_at timestamp, slot int, elements array<struct<field: string, text: string>>"), tasks)
 
 
 def _kind_batches(batches):
@@ -237,9 +256,10 @@ def _kind_batches(batches):
 
 def page_kinds(pages: DataFrame) -> DataFrame:
     """All elements of all usable pages, selected or not, counted by page, tag, class value and text (null if elements are inside)."""
-    scanned = spread(usable(pages).select("page_id", "layout", "html")).mapInArrow(
+    candidates, tasks = spread(usable(pages).select("page_id", "layout", "html"))
+    scanned = candidates.mapInArrow(
         _kind_batches, "page_id long, layout string, tag string, class_attr string, text string, n long")
-    return scanned.repartition("page_id").distinct()
+    return by_page(scanned, tasks).distinct()
 
 
 def html_select_all(elements: DataFrame) -> DataFrame:
@@ -269,11 +289,11 @@ def _page_batches(batches, text_fields, first_only):
 
 def page_matches(pages: DataFrame, selectors: DataFrame, text_fields=None, first_only: bool = False) -> DataFrame:
     """One row per distinct usable page, also without matches: ``selector_ids`` of its layout and ``matches`` (selector and text)."""
-    candidates = spread(usable(pages).select("page_id", "layout", "html"))
+    candidates, tasks = spread(usable(pages).select("page_id", "layout", "html"))
     joined = candidates.join(selectors_by_layout(selectors), "layout", "left").select("page_id", "layout", "html", "selectors")
-    return joined.mapInArrow(
+    return by_page(joined.mapInArrow(
         functools.partial(_page_batches, text_fields=text_fields, first_only=first_only),
-        "page_id long, selector_ids array<long>, matches array<struct<selector_id:long,text:string>>").repartition("page_id").distinct()
+        "page_id long, selector_ids array<long>, matches array<struct<selector_id:long,text:string>>"), tasks).distinct()
 
 
 def html_select_first(pages: DataFrame, selectors: DataFrame) -> DataFrame:

@@ -221,3 +221,11 @@ def test_listing_rows_are_made_without_sorting_pages(spark):
     rows = H.harvest_rows(sample_pages(spark), spark.createDataFrame(SELECTORS, SHOP_SELECTORS))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Sort" not in plan
+
+
+def test_more_parsing_tasks_share_their_pages_among_more_partitions(spark):
+    selectors = spark.createDataFrame(SELECTORS, SHOP_SELECTORS)
+    for tasks in (10, 20):
+        pages = sample_pages(spark).repartition(tasks)
+        for found in (M.page_slots(pages, selectors, L.TEXT_FIELDS), M.page_elements(pages, selectors)):
+            assert found.rdd.getNumPartitions() == M.PARTITIONS_PER_TASK * tasks
