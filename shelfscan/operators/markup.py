@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import markup as markup_helper
-from shelfscan.functions.markup import Selector, count_kinds, find_matches
+from shelfscan.functions.markup import PageReader, Selector, count_kinds
 
 # Python workers need not have this package installed: the page parser and the
 # batch function travel with the task, pickled by value.
@@ -65,8 +65,9 @@ def selectors_by_layout(selectors: DataFrame) -> DataFrame:
     return broadcast_if_small(grouped, selectors)
 
 
-def _selectors(listed) -> list[Selector]:
-    return [Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "") for s in listed.as_py() or ()]
+def _reader(listed, text_fields, first_only=False) -> PageReader:
+    selectors = [Selector(int(s["selector_id"]), s["field"], s["tag"], s["class_attr"] or "") for s in listed.as_py() or ()]
+    return PageReader(selectors, text_fields, first_only)
 
 
 def _pieces(batches):
@@ -92,22 +93,21 @@ def _scan_batches(batches, text_fields=None, first_only=False):
     stored many times is parsed and emitted at most once per task.
     """
     seen: set[int] = set()
+    readers: dict[str, PageReader] = {}
     for batch in _pieces(batches):
         page_ids = batch.column("page_id").to_pylist()
         layouts = batch.column("layout").to_pylist()
         htmls = batch.column("html").to_pylist()
         selector_lists = batch.column("selectors")
         string_type = batch.schema.field("layout").type
-        cache: dict[str, list] = {}
         rows, sids, fields, positions, elems, texts = [], [], [], [], [], []
         for i, (page_id, layout, html) in enumerate(zip(page_ids, layouts, htmls)):
             if page_id in seen:
                 continue
             seen.add(page_id)
-            selectors = cache.get(layout)
-            if selectors is None:
-                selectors = cache[layout] = _selectors(selector_lists[i])
-            for m in find_matches(html, selectors, text_fields, first_only):
+            if layout not in readers:
+                readers[layout] = _reader(selector_lists[i], text_fields, first_only)
+            for m in readers[layout].matches(html):
                 rows.append(i)
                 sids.append(m.selector_id)
                 fields.append(m.field)
@@ -199,18 +199,18 @@ def page_elements(pages: DataFrame, selectors: DataFrame, text_fields=None,
 def _slot_batches(batches, text_fields, anchor):
     """Arrow batches of pages -> one row per ``anchor`` match, with the matches up to the next one."""
     seen: set[int] = set()
+    readers: dict[str, PageReader] = {}
     for batch in _pieces(batches):
         string_type = batch.schema.field("layout").type
-        cache: dict[str, list] = {}
         rows, slots, starts, fields, texts = [], [], [], [], []
         for i, (page_id, layout) in enumerate(zip(batch.column("page_id").to_pylist(), batch.column("layout").to_pylist(), strict=True)):
             if page_id in seen:  # a stored copy
                 continue
             seen.add(page_id)
-            if layout not in cache:
-                cache[layout] = _selectors(batch.column("selectors")[i])
+            if layout not in readers:
+                readers[layout] = _reader(batch.column("selectors")[i], text_fields)
             slot = -1
-            matches = find_matches(batch.column("html")[i].as_py(), cache[layout], text_fields)
+            matches = readers[layout].matches(batch.column("html")[i].as_py())
             # An element that is an anchor and more begins its own slot.
             for m in sorted(matches, key=lambda m: (m.elem_pos, m.field != anchor, m.pos)):
                 if m.field == anchor:
@@ -275,15 +275,15 @@ _PAGE_MATCHES = pa.list_(pa.struct([("selector_id", pa.int64()), ("text", pa.str
 
 def _page_batches(batches, text_fields, first_only):
     """Arrow batches of pages -> one row per page with its layout's selectors and all matches in document order."""
+    readers: dict[str, PageReader] = {}
     for batch in _pieces(batches):
-        cache: dict[str, list] = {}
         matches = []
         for i, (layout, html) in enumerate(zip(batch.column("layout").to_pylist(), batch.column("html").to_pylist(), strict=True)):
-            if layout not in cache:
-                cache[layout] = _selectors(batch.column("selectors")[i])
-            matches.append([{"selector_id": m.selector_id, "text": m.text} for m in find_matches(html, cache[layout], text_fields, first_only)])
+            if layout not in readers:
+                readers[layout] = _reader(batch.column("selectors")[i], text_fields, first_only)
+            matches.append([{"selector_id": m.selector_id, "text": m.text} for m in readers[layout].matches(html)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), pa.array([[s.selector_id for s in cache[layout]] for layout in batch.column("layout").to_pylist()], pa.list_(pa.int64())),
+            [batch.column("page_id"), pa.array([[s.selector_id for s in readers[layout].selectors] for layout in batch.column("layout").to_pylist()], pa.list_(pa.int64())),
              pa.array(matches, _PAGE_MATCHES)], names=["page_id", "selector_ids", "matches"])
 
 

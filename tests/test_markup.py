@@ -6,7 +6,8 @@ import time
 
 import pytest
 
-from shelfscan.functions.markup import Selector, find_matches
+from shelfscan.functions import markup
+from shelfscan.functions.markup import PageReader, Selector, find_matches
 
 NAME = Selector(1, "name", "span", "pt-title pt-base")
 STARS = Selector(2, "rating", "span", "stars")
@@ -98,3 +99,14 @@ def test_a_page_of_unclosed_tags_is_read_in_one_pass(piece):
     start = time.process_time()
     assert find_matches(page, [Selector(1, "name", "span", "t")])[0].text == "text"
     assert time.process_time() - start < 10
+
+
+def test_reader_reads_a_repeated_tag_once_and_forgets_the_page_before(monkeypatch):
+    read, class_value = [], markup._class_value
+    monkeypatch.setattr(markup, "_class_value", lambda attrs: read.append(attrs) or class_value(attrs))
+    reader = PageReader([Selector(1, "name", "span", "t"), Selector(2, "price", "span", "p")])
+    first = reader.matches('<span class="t">a</span><span class="p">1</span><span class="t">b</span><span class="t">cut')
+    second = reader.matches('x<span class="t">c</span>')
+    assert [(m.field, m.pos, m.elem_pos, m.text) for m in first] == [("name", 0, 0, "a"), ("price", 0, 1, "1"), ("name", 1, 2, "b"), ("name", 2, 3, "cut")]
+    assert [(m.field, m.pos, m.elem_pos, m.text) for m in second] == [("name", 0, 0, "c")]
+    assert read == [' class="t"', ' class="p"']
